@@ -3,6 +3,7 @@
 from simsight.functions.columns import (
     FAILED,
     SUCCESS,
+    event_time_sql,
     is_failed,
     is_success,
     model_key,
@@ -14,6 +15,7 @@ from simsight.functions.columns import (
 __all__ = [
     "FAILED",
     "SUCCESS",
+    "event_time_sql",
     "is_failed",
     "is_success",
     "model_key",

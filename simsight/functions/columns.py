@@ -35,6 +35,15 @@ def parse_event_time(c) -> Column:
     return F.when(text.rlike(EVENT_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def event_time_sql(column: str) -> str:
+    """DuckDB text of `parse_event_time`, for SQL statements of the same jobs."""
+    pattern = EVENT_TIME_PATTERN.strip("^$")
+    return (
+        f"CASE WHEN regexp_full_match({column}, '{pattern}') "
+        f"THEN TRY_CAST({column} AS TIMESTAMP) END"
+    )
+
+
 def is_success(status="status") -> Column:
     """True when the status is exactly 'SUCCESS' (case and spaces count)."""
     return F.coalesce(_col(status) == F.lit(SUCCESS), F.lit(False))

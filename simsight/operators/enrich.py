@@ -11,6 +11,7 @@ a broadcast at run time and splits skewed keys).
 
 from pyspark.sql import DataFrame, SparkSession
 
+from simsight.functions import event_time_sql
 from simsight.sources.raw import load_activations, load_orders, parse_activations, parse_orders
 
 
@@ -31,14 +32,10 @@ def enrich_orders(spark: SparkSession, root: str) -> DataFrame:
 
 # DuckDB text of the same enrichment, used by the tests as an independent
 # statement of the result (views esim_orders and esim_activations).
-ENRICHED_SQL = r"""
+ENRICHED_SQL = f"""
 SELECT o.order_id, o.customer_id, o.device_model, o.country,
-       CASE WHEN regexp_full_match(o.order_timestamp,
-            '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
-            THEN TRY_CAST(o.order_timestamp AS TIMESTAMP) END AS order_ts,
+       {event_time_sql('o.order_timestamp')} AS order_ts,
        a.iccid, a.smdp_address, a.status, a.failure_reason, a.provisioning_duration_sec,
-       CASE WHEN regexp_full_match(a.activation_timestamp,
-            '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
-            THEN TRY_CAST(a.activation_timestamp AS TIMESTAMP) END AS activation_ts
+       {event_time_sql('a.activation_timestamp')} AS activation_ts
 FROM esim_orders o LEFT JOIN esim_activations a ON o.order_id = a.order_id
 """

@@ -17,7 +17,7 @@ server, month, hour of day, or several of them.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simsight.functions import is_failed, is_success, percent, smdp_host
+from simsight.functions import event_time_sql, is_failed, is_success, percent, smdp_host
 from simsight.operators.enrich import ENRICHED_SQL, enrich_orders
 from simsight.sources.raw import load_activations, read_raw
 
@@ -319,10 +319,7 @@ FROM esim_activations GROUP BY 1
 
 HOURLY_ACTIVATION_LOAD_SQL = f"""
 WITH e AS (
-  SELECT status,
-         CASE WHEN regexp_full_match(activation_timestamp,
-              '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?')
-              THEN TRY_CAST(activation_timestamp AS TIMESTAMP) END AS ts
+  SELECT status, {event_time_sql('activation_timestamp')} AS ts
   FROM esim_activations)
 SELECT date_trunc('hour', ts) AS window_start,
        COUNT(*) AS attempts,

@@ -11,7 +11,7 @@ each side. NULL order_ids never join and are dropped up front.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from simsight.functions import FAILED, is_failed, is_success, parse_event_time
+from simsight.functions import event_time_sql, is_failed, is_success, parse_event_time
 from simsight.operators.enrich import ENRICHED_SQL, enrich_orders
 from simsight.operators.kpis import (
     DAILY_KPIS_SQL,
@@ -255,21 +255,14 @@ def device_share_by_month(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-_TS = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?'"
-
-
-def _parsed(col: str) -> str:
-    return f"CASE WHEN regexp_full_match({col}, {_TS}) THEN TRY_CAST({col} AS TIMESTAMP) END"
-
-
 # DuckDB statements of the order-grain views (views esim_orders, esim_activations).
 ORDER_OUTCOMES_SQL = f"""
-WITH o AS (SELECT DISTINCT order_id, device_model, {_parsed('order_timestamp')} AS order_ts
+WITH o AS (SELECT DISTINCT order_id, device_model, {event_time_sql('order_timestamp')} AS order_ts
            FROM esim_orders WHERE order_id IS NOT NULL),
 a AS (SELECT DISTINCT * FROM esim_activations WHERE order_id IS NOT NULL),
 p AS (SELECT order_id, COUNT(*) AS attempts,
              COUNT(*) FILTER (WHERE status = 'SUCCESS') AS successful_attempts,
-             MIN(CASE WHEN status = 'SUCCESS' THEN {_parsed('activation_timestamp')} END) AS first_success_ts
+             MIN(CASE WHEN status = 'SUCCESS' THEN {event_time_sql('activation_timestamp')} END) AS first_success_ts
       FROM a GROUP BY order_id)
 SELECT o.order_id, o.device_model, o.order_ts,
        COALESCE(p.attempts, 0) AS attempts, COALESCE(p.successful_attempts, 0) AS successful_attempts,
@@ -294,7 +287,7 @@ FROM x GROUP BY 1
 
 FIRST_ATTEMPT_SUCCESS_RATE_SQL = f"""
 WITH o AS (SELECT DISTINCT order_id, device_model FROM esim_orders WHERE order_id IS NOT NULL),
-a AS (SELECT order_id, status, {_parsed('activation_timestamp')} AS ts
+a AS (SELECT order_id, status, {event_time_sql('activation_timestamp')} AS ts
       FROM esim_activations WHERE order_id IS NOT NULL),
 f AS (SELECT order_id, MIN(ts) AS first_ts, bool_or(status = 'SUCCESS') AS eventual
       FROM a GROUP BY order_id HAVING MIN(ts) IS NOT NULL),
@@ -310,7 +303,7 @@ FROM ff JOIN o USING (order_id) GROUP BY o.device_model
 """
 
 UNACTIVATED_ORDERS_SQL = f"""
-SELECT DISTINCT order_id, customer_id, device_model, country, {_parsed('order_timestamp')} AS order_ts
+SELECT DISTINCT order_id, customer_id, device_model, country, {event_time_sql('order_timestamp')} AS order_ts
 FROM esim_orders o
 WHERE order_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM esim_activations a WHERE a.order_id = o.order_id)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StructType
 
 from simsight import schemas
-from simsight.functions import parse_event_time
+from simsight.functions import event_time_sql, parse_event_time
 
 
 def conform(df: DataFrame, schema: StructType, source: str = "input", strict: bool = True) -> DataFrame:
@@ -92,16 +92,42 @@ def parse_activations(activations: DataFrame) -> DataFrame:
     )
 
 
-def load_orders(spark: SparkSession, root: str) -> DataFrame:
+def read_feed(spark: SparkSession, root: str, name: str, format: str = "parquet") -> DataFrame:
+    """Raw feed `name` under `root` as Parquet (`<name>.parquet`) or headed CSV
+    (`<name>.csv`, one file or a folder of part files), typed by name."""
+    if format == "csv":
+        from simsight.sources.csv import read_csv
+
+        return read_csv(spark, f"{root.rstrip('/')}/{name}.csv", schemas.RAW[name])
+    return read_raw(spark, root, name)
+
+
+def load_orders(spark: SparkSession, root: str, format: str = "parquet") -> DataFrame:
     """Every raw order row, typed, with the order time parsed (NULL if bad)."""
-    return parse_orders(read_raw(spark, root, "esim_orders"))
+    return parse_orders(read_feed(spark, root, "esim_orders", format))
 
 
-def load_activations(spark: SparkSession, root: str) -> DataFrame:
+def load_activations(spark: SparkSession, root: str, format: str = "parquet") -> DataFrame:
     """Every raw attempt row, typed, with the attempt time parsed (NULL if bad)."""
-    return parse_activations(read_raw(spark, root, "esim_activations"))
+    return parse_activations(read_feed(spark, root, "esim_activations", format))
 
 
-def load_usage(spark: SparkSession, root: str) -> DataFrame:
+def load_usage(spark: SparkSession, root: str, format: str = "parquet") -> DataFrame:
     """Every raw usage session, typed (64-bit bytes, zone-less microsecond times)."""
-    return read_raw(spark, root, "esim_usage")
+    return read_feed(spark, root, "esim_usage", format)
+
+
+# DuckDB statements of the loaders (views esim_orders, esim_activations, esim_usage).
+LOAD_ORDERS_SQL = f"""
+SELECT order_id, customer_id, device_model, country,
+       {event_time_sql('order_timestamp')} AS order_ts
+FROM esim_orders
+"""
+
+LOAD_ACTIVATIONS_SQL = f"""
+SELECT order_id, iccid, smdp_address, status, failure_reason, provisioning_duration_sec,
+       {event_time_sql('activation_timestamp')} AS activation_ts
+FROM esim_activations
+"""
+
+LOAD_USAGE_SQL = "SELECT * FROM esim_usage"

@@ -3,7 +3,8 @@
 
 import pytest
 
-from simsight.operators import kpis, orders, reports
+from simsight.operators import kpis, orders, quality, reports, usage
+from simsight.sources import raw
 from simsight.operators.enrich import ENRICHED_SQL, enrich_orders
 from tests.compare import assert_same, duck
 
@@ -41,6 +42,26 @@ CASES = [
     ("top_failure_devices_per_country", orders.top_failure_devices_per_country,
      orders.TOP_FAILURE_DEVICES_PER_COUNTRY_SQL, False),
     ("device_share_by_month", orders.device_share_by_month, orders.DEVICE_SHARE_BY_MONTH_SQL, False),
+    ("load_orders", raw.load_orders, raw.LOAD_ORDERS_SQL, False),
+    ("load_activations", raw.load_activations, raw.LOAD_ACTIVATIONS_SQL, False),
+    ("load_usage", raw.load_usage, raw.LOAD_USAGE_SQL, False),
+    ("validate_orders", quality.validate_orders, quality.VALIDATE_ORDERS_SQL, False),
+    ("validate_activations", quality.validate_activations, quality.VALIDATE_ACTIVATIONS_SQL, False),
+    ("dedup_orders", quality.dedup_orders, quality.DEDUP_ORDERS_SQL, False),
+    ("dedup_usage_sessions", quality.dedup_usage_sessions, quality.DEDUP_USAGE_SESSIONS_SQL, False),
+    ("duplicate_row_audit", quality.duplicate_row_audit, quality.DUPLICATE_ROW_AUDIT_SQL, False),
+    ("data_quality_profile", quality.data_quality_profile, quality.DATA_QUALITY_PROFILE_SQL, False),
+    ("usage_daily_kpis", usage.usage_daily_kpis, usage.USAGE_DAILY_KPIS_SQL, False),
+    ("usage_per_customer", usage.usage_per_customer, usage.USAGE_PER_CUSTOMER_SQL, False),
+    ("heavy_users", usage.heavy_users, usage.HEAVY_USERS_SQL, True),
+    ("usage_sessionization", usage.usage_sessionization, usage.USAGE_SESSIONIZATION_SQL, False),
+    ("usage_by_device_asof", usage.usage_by_device_asof, usage.USAGE_BY_DEVICE_ASOF_SQL, False),
+    ("first_usage_after_activation", usage.first_usage_after_activation,
+     usage.FIRST_USAGE_AFTER_ACTIVATION_SQL, False),
+    ("activation_funnel", usage.activation_funnel, usage.ACTIVATION_FUNNEL_SQL, False),
+    ("customer_360", usage.customer_360, usage.CUSTOMER_360_SQL, False),
+    ("cohort_retention", usage.cohort_retention, usage.COHORT_RETENTION_SQL, False),
+    ("usage_anomaly_days", usage.usage_anomaly_days, usage.USAGE_ANOMALY_DAYS_SQL, False),
 ]
 
 
