@@ -3,6 +3,7 @@
 from simsight.functions.columns import (
     FAILED,
     SUCCESS,
+    descending_text,
     event_time_sql,
     is_failed,
     is_success,
@@ -15,6 +16,7 @@ from simsight.functions.columns import (
 __all__ = [
     "FAILED",
     "SUCCESS",
+    "descending_text",
     "event_time_sql",
     "is_failed",
     "is_success",

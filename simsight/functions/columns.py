@@ -80,3 +80,16 @@ def model_key(c="device_model") -> Column:
 def nfc(text: pd.Series) -> pd.Series:
     """Unicode NFC form of each string, NULL kept."""
     return text.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)
+
+
+def descending_text(c) -> Column:
+    """A sort key that orders strings in reverse (smaller text -> larger key)
+    and puts NULL below every string, for use inside max()/max_by() keys.
+
+    Each character becomes its negated code point, followed by a terminator
+    that is larger than any of them, so a prefix ranks above its extensions.
+    """
+    text = _col(c)
+    negated = F.transform(F.split(text, ""), lambda ch: -F.ascii(ch))
+    keyed = F.concat(F.when(text == "", F.array()).otherwise(negated), F.array(F.lit(1)))
+    return F.when(text.isNull(), F.array(F.lit(-(2**31)))).otherwise(keyed)
