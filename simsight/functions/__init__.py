@@ -3,6 +3,8 @@
 from simsight.functions.columns import (
     FAILED,
     SUCCESS,
+    as_instant,
+    as_wall_clock,
     descending_text,
     event_time_sql,
     is_failed,
@@ -16,6 +18,8 @@ from simsight.functions.columns import (
 __all__ = [
     "FAILED",
     "SUCCESS",
+    "as_instant",
+    "as_wall_clock",
     "descending_text",
     "event_time_sql",
     "is_failed",

@@ -93,3 +93,26 @@ def descending_text(c) -> Column:
     negated = F.transform(F.split(text, ""), lambda ch: -F.ascii(ch))
     keyed = F.concat(F.when(text == "", F.array()).otherwise(negated), F.array(F.lit(1)))
     return F.when(text.isNull(), F.array(F.lit(-(2**31)))).otherwise(keyed)
+
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def as_instant(c) -> Column:
+    """Zone-less timestamp -> instant (TIMESTAMP) reading the wall clock as UTC,
+    independent of the session time zone. Streaming watermarks and event-time
+    windows need instants."""
+    ts = _col(c)
+    micros = (
+        F.unix_date(F.to_date(ts)).cast("long") * _MICROS_PER_DAY
+        + F.hour(ts).cast("long") * 3_600_000_000
+        + F.minute(ts).cast("long") * 60_000_000
+        + F.second(ts).cast("long") * 1_000_000
+        + F.date_format(ts, "SSSSSS").cast("long")
+    )
+    return F.timestamp_micros(micros)
+
+
+def as_wall_clock(c) -> Column:
+    """Instant -> zone-less UTC wall-clock timestamp (inverse of `as_instant`)."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
