@@ -35,6 +35,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+# Folder under the shared folder that holds this library's job state; bump the
+# suffix when the layout of stored state changes incompatibly.
+STATE_FOLDER = "simsight-state-v2"
+
+
 def job_path(spark: SparkSession, *parts: str) -> str:
     """A location under the shared folder for one job's state or output."""
-    return "/".join([work_root(spark), *parts])
+    return "/".join([work_root(spark), STATE_FOLDER, *parts])

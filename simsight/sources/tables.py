@@ -31,7 +31,46 @@ def database_location(spark: SparkSession, database: str) -> str:
 
 
 def _new_version() -> str:
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    """Version folder names sort in write order (nanosecond clock first)."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_version(df: DataFrame, table_root: str, format: str = "parquet", **options: str) -> str:
+    """Write `df` as a new version folder `<table_root>/v=<version>`; return it.
+    A version is complete once Spark's commit has written it; readers use
+    `read_latest`, which only looks at committed versions."""
+    location = f"{table_root.rstrip('/')}/v={_new_version()}"
+    df.write.format(format).options(**options).mode("errorifexists").save(location)
+    return location
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def latest_version(spark: SparkSession, table_root: str) -> str | None:
+    """The newest committed version folder under `table_root`, if any."""
+    root, fs = _fs(spark, table_root)
+    if not fs.exists(root):
+        return None
+    jvm = spark.sparkContext._jvm
+    names = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                names.append(name)
+    return f"{table_root.rstrip('/')}/{max(names)}" if names else None
+
+
+def read_latest(spark: SparkSession, table_root: str, format: str = "parquet") -> DataFrame:
+    """The newest committed version of a versioned table folder."""
+    location = latest_version(spark, table_root)
+    if location is None:
+        raise FileNotFoundError(f"no committed version under {table_root}")
+    return spark.read.format(format).load(location)
 
 
 def overwrite_table(
@@ -50,8 +89,7 @@ def overwrite_table(
     """
     spark = df.sparkSession
     ensure_database(spark, database, warehouse)
-    location = f"{database_location(spark, database)}/{table}/v={_new_version()}"
-    df.write.format(format).options(**options).mode("errorifexists").save(location)
+    location = write_version(df, f"{database_location(spark, database)}/{table}", format, **options)
     name = f"{database}.{table}"
     if spark.catalog.tableExists(name) and _same_schema(spark.table(name), df):
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")

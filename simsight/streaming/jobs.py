@@ -25,10 +25,7 @@ from simsight.sources.raw import parse_activations
 from simsight.operators.kpis import DAILY_KPIS_SQL
 from simsight.plans.keyed import BUCKET, bucket_of
 from simsight.settings import job_path
-from simsight.sources.tables import overwrite_partitions, overwrite_table
-
-STREAM_DATABASE = "esim_streaming"
-
+from simsight.sources.tables import overwrite_partitions, read_latest, write_version
 
 def _tag(root: str) -> str:
     return hashlib.sha1(root.encode()).hexdigest()[:10]
@@ -184,21 +181,21 @@ def _alert_sink(base: str, min_attempts: int, threshold_pct: float):
         spark = batch.sparkSession
         rows = batch.select(
             as_wall_clock(F.col("window.start")).alias("window_start"),
-            F.to_date(as_wall_clock(F.col("window.start"))).alias("day"),
+            F.trunc(F.to_date(as_wall_clock(F.col("window.start"))), "month").alias("month"),
             "smdp_host",
             "attempts",
             "failures",
         )
-        days = rows.select("day").distinct()
+        months = rows.select("month").distinct()
         merged = rows
         if _exists(spark, store):
-            old = spark.read.parquet(store).join(days, "day", "left_semi")
+            old = spark.read.parquet(store).join(months, "month", "left_semi")
             keys = rows.select("window_start", "smdp_host")
             merged = old.join(keys, old["window_start"].eqNullSafe(keys["window_start"])
                               & old["smdp_host"].eqNullSafe(keys["smdp_host"]), "left_anti")
             merged = merged.unionByName(rows.select(*old.columns))
         merged = merged.checkpoint()
-        overwrite_partitions(merged, store, ["day"])
+        overwrite_partitions(merged, store, ["month"])
         # the window store holds one row per (window, host): small, so the
         # alert table is re-derived from all of it and replaced as one version
         flagged = (
@@ -207,7 +204,7 @@ def _alert_sink(base: str, min_attempts: int, threshold_pct: float):
             .where((F.col("attempts") >= min_attempts) & (F.col("failure_pct") > threshold_pct))
             .select("window_start", "smdp_host", "attempts", "failures", "failure_pct")
         )
-        overwrite_table(flagged, "failure_alerts_" + _tag(base), STREAM_DATABASE, f"{base}/warehouse")
+        write_version(flagged, f"{base}/alerts")
 
     return write
 
@@ -242,7 +239,7 @@ def start_failure_alerts(
 def stream_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
     base = job_path(spark, "streams", f"failure_alerts-{_tag(root)}")
     _run(start_failure_alerts(spark, root, base))
-    return spark.table(f"{STREAM_DATABASE}.failure_alerts_{_tag(base)}")
+    return read_latest(spark, f"{base}/alerts")
 
 
 # ---------------------------------------------------------------- enriched sink and live daily KPIs
@@ -311,7 +308,7 @@ def _order_attempt_sink(base: str, buckets: int, publish_daily: bool):
                 )
                 .withColumn("success_rate", percent("successful_activations", "total_orders"))
             )
-            overwrite_table(daily, "daily_kpis_" + _tag(base), STREAM_DATABASE, f"{base}/warehouse")
+            write_version(daily, f"{base}/daily_kpis")
 
     return write
 
@@ -344,7 +341,7 @@ def stream_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPIs kept current as orders and attempts stream in."""
     base = job_path(spark, "streams", f"daily_kpis-{_tag(root)}")
     _run(start_enriched_sink(spark, root, base, publish_daily=True))
-    return spark.table(f"{STREAM_DATABASE}.daily_kpis_{_tag(base)}")
+    return read_latest(spark, f"{base}/daily_kpis")
 
 
 # DuckDB statements of the final results (views of the raw tables).

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from simsight.operators import kpis
 from simsight.operators.enrich import ENRICHED_SQL
 from simsight.sources.raw import read_raw
+from simsight.sources.tables import read_latest
 from simsight.streaming import jobs
 from tests.compare import assert_same, duck
 
@@ -69,7 +70,7 @@ def test_order_activation_join_restart(spark, sf001, scratch_dir):
 
 def test_failure_alerts_restart(spark, sf001, scratch_dir):
     base = run_in_two_steps(spark, sf001, scratch_dir, jobs.start_failure_alerts)
-    got = spark.table(f"{jobs.STREAM_DATABASE}.failure_alerts_{jobs._tag(base)}")
+    got = read_latest(spark, f"{base}/alerts")
     assert_same(got, duck(sf001), jobs.STREAM_FAILURE_ALERTS_SQL)
 
 
@@ -79,7 +80,7 @@ def test_enriched_sink_and_daily_restart(spark, odd, scratch_dir):
 
     base = run_in_two_steps(spark, odd, scratch_dir, start)
     assert_same(spark.read.parquet(f"{base}/enriched").drop("_bucket"), duck(odd), ENRICHED_SQL)
-    daily = spark.table(f"{jobs.STREAM_DATABASE}.daily_kpis_{jobs._tag(base)}")
+    daily = read_latest(spark, f"{base}/daily_kpis")
     assert_same(daily, duck(odd), kpis.DAILY_KPIS_SQL)
 
 
