@@ -48,9 +48,10 @@ def approx_provisioning_quantiles(
 def approx_daily_active_customers(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Per date: exact distinct sessions and an HLL++ estimate of distinct
     customers (relative standard deviation `rsd`)."""
-    u = read_raw(spark, root, "esim_usage")
-    return u.groupBy(F.to_date("timestamp").alias("date")).agg(
-        F.count_distinct("session_id").alias("sessions"),
+    sessions = distinct_sessions(read_raw(spark, root, "esim_usage"))
+    # copies of a session repeat the whole row, so distinct rows are distinct sessions
+    return sessions.groupBy(F.to_date("timestamp").alias("date")).agg(
+        F.count(F.lit(1)).alias("sessions"),
         F.approx_count_distinct("customer_id", rsd).alias("active_customers_estimate"),
     )
 

@@ -77,21 +77,26 @@ def _hourly_sink(base: str):
         spark = batch.sparkSession
         rows = batch.select(
             as_wall_clock(F.col("window.start")).alias("window_start"), "customer_id", "sessions", "total_bytes"
-        )
-        hours = rows.select("window_start").distinct()
+        ).withColumn("day", F.to_date("window_start"))
+        days = rows.select("day").distinct()
         merged = rows
         if _exists(spark, store):
-            old = spark.read.parquet(store).join(hours, "window_start", "left_semi")
+            old = spark.read.parquet(store).join(days, "day", "left_semi")
             merged = old.join(rows.select("window_start", "customer_id"), ["window_start", "customer_id"], "left_anti")
-            merged = merged.unionByName(rows)
+            merged = merged.unionByName(rows.select(*old.columns))
         merged = merged.checkpoint()
-        overwrite_partitions(merged, store, ["window_start"])
-        summary = merged.groupBy("window_start").agg(
-            F.sum("sessions").alias("sessions"),
-            F.count(F.lit(1)).alias("active_customers"),
-            F.sum("total_bytes").cast("bigint").alias("total_bytes"),
+        overwrite_partitions(merged, store, ["day"])
+        # one row per hour: small enough to re-derive whole and publish as a new version
+        summary = (
+            spark.read.parquet(store)
+            .groupBy("window_start")
+            .agg(
+                F.sum("sessions").alias("sessions"),
+                F.count(F.lit(1)).alias("active_customers"),
+                F.sum("total_bytes").cast("bigint").alias("total_bytes"),
+            )
         )
-        overwrite_partitions(summary, hourly, ["window_start"])
+        write_version(summary, hourly)
 
     return write
 
@@ -102,7 +107,9 @@ def start_usage_hourly(spark: SparkSession, source: str, base: str, trigger: dic
 
     Sessions are de-duplicated within the watermark, then counted per (hour,
     customer) in Spark's state store; each micro-batch upserts the changed
-    (hour, customer) rows and rewrites the summary rows of those hours only.
+    (hour, customer) rows into a store partitioned by day (rewriting only
+    the touched days) and publishes the per-hour summary, one row per hour,
+    as a new table version.
     Rows later than the allowed lateness are dropped by the watermark.
     """
     from simsight.settings import ensure_checkpoint_dir
@@ -125,8 +132,7 @@ def start_usage_hourly(spark: SparkSession, source: str, base: str, trigger: dic
 def stream_usage_hourly(spark: SparkSession, root: str) -> DataFrame:
     base = job_path(spark, "streams", f"usage_hourly-{_tag(root)}")
     _run(start_usage_hourly(spark, root, base))
-    out = spark.read.parquet(f"{base}/hourly")
-    return out.select(F.col("window_start").cast("timestamp_ntz"), "sessions", "active_customers", "total_bytes")
+    return read_latest(spark, f"{base}/hourly")
 
 
 # ---------------------------------------------------------------- order/attempt pairing

@@ -58,8 +58,7 @@ def test_usage_dedup_restart(spark, sf001, scratch_dir):
 
 def test_usage_hourly_restart(spark, sf001, scratch_dir):
     base = run_in_two_steps(spark, sf001, scratch_dir, jobs.start_usage_hourly)
-    got = spark.read.parquet(f"{base}/hourly").select(
-        F.col("window_start").cast("timestamp_ntz"), "sessions", "active_customers", "total_bytes")
+    got = read_latest(spark, f"{base}/hourly")
     assert_same(got, duck(sf001), jobs.STREAM_USAGE_HOURLY_SQL)
 
 
