@@ -100,12 +100,15 @@ def approx_heavy_hitters(spark: SparkSession, root: str, share: float = 0.01, er
     k = max(1, math.ceil(1.0 / error) - 1)
     sessions = distinct_sessions(read_raw(spark, root, "esim_usage")).select("customer_id")
     summaries = sessions.mapInPandas(misra_gries_partition(k), SUMMARY_SCHEMA)
-    total = summaries.where(F.col("customer_id").isNull()).agg(F.sum("n").alias("total"))
-    estimates = (
-        summaries.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.sum("n").alias("sessions_estimate"))
+    # one aggregate gives both the per-customer sums and, under the NULL key,
+    # the session total; the two branches below share its shuffle
+    # (the marker flag is an aggregate output, so the filters stay above the
+    # shared aggregate instead of being pushed into two separate scans)
+    merged = summaries.groupBy("customer_id").agg(
+        F.sum("n").alias("sessions_estimate"), F.max(F.col("customer_id").isNull()).alias("is_total")
     )
+    total = merged.where(F.col("is_total")).select(F.col("sessions_estimate").alias("total"))
+    estimates = merged.where(~F.col("is_total"))
     return (
         estimates.join(F.broadcast(total), how="cross")
         .where(F.col("sessions_estimate") > (share * F.col("total") - F.col("total") / F.lit(k + 1)))
