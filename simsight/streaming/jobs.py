@@ -74,6 +74,8 @@ def _hourly_sink(base: str):
     store, hourly = f"{base}/hour_customer", f"{base}/hourly"
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         spark = batch.sparkSession
         rows = batch.select(
             as_wall_clock(F.col("window.start")).alias("window_start"), "customer_id", "sessions", "total_bytes"
@@ -84,7 +86,8 @@ def _hourly_sink(base: str):
             old = spark.read.parquet(store).join(days, "day", "left_semi")
             merged = old.join(rows.select("window_start", "customer_id"), ["window_start", "customer_id"], "left_anti")
             merged = merged.unionByName(rows.select(*old.columns))
-        merged = merged.checkpoint()
+        # one task per day writes that day's rows: one file per touched day
+        merged = merged.repartition("day").checkpoint()
         overwrite_partitions(merged, store, ["day"])
         # one row per hour: small enough to re-derive whole and publish as a new version
         summary = (
@@ -184,6 +187,8 @@ def _alert_sink(base: str, min_attempts: int, threshold_pct: float):
     store = f"{base}/windows"
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         spark = batch.sparkSession
         rows = batch.select(
             as_wall_clock(F.col("window.start")).alias("window_start"),
@@ -275,6 +280,8 @@ def _order_attempt_sink(base: str, buckets: int, publish_daily: bool):
     enriched_path, parts_path = f"{base}/enriched", f"{base}/daily_parts"
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         spark = batch.sparkSession
         tagged = batch.where(F.col("order_id").isNotNull() | (F.col("_kind") == "o")).withColumn(
             BUCKET, bucket_of("order_id", buckets)
