@@ -2,10 +2,11 @@
 
 Orders arrive repeated as exact copies, and the same attempt row may be
 delivered twice, so these jobs work on distinct orders and distinct
-attempts. Attempts are first reduced to one row per order_id (a hash
-aggregate keyed by order_id, whose shuffle the de-duplication reuses), and
-only then joined to the orders, so the join sees one small row per order on
-each side. NULL order_ids never join and are dropped up front.
+attempts. Attempts are first reduced to one row per order_id (hash
+aggregates that combine on the map side), and only then joined to the
+orders, so the join sees one small row per order on each side. The key side
+of every semi or anti join is de-duplicated first for the same reason.
+NULL order_ids never join and are dropped up front.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,11 +31,14 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
 
 
 def distinct_attempts(activations: DataFrame) -> DataFrame:
-    """Distinct attempt rows with a non-NULL order_id, hash-partitioned by
-    order_id so that per-order aggregates downstream need no second shuffle."""
+    """Distinct attempt rows with a non-NULL order_id.
+
+    De-duplication is a hash aggregate on all columns, which drops copies on
+    the map side before the shuffle, so even a group of copies holding a large
+    share of all rows never lands whole in one task.
+    """
     return (
         activations.where(F.col("order_id").isNotNull())
-        .repartition("order_id")
         .dropDuplicates()
         .withColumn("activation_ts", parse_event_time("activation_timestamp"))
     )
@@ -119,13 +123,15 @@ def daily_order_success(spark: SparkSession, root: str) -> DataFrame:
 
 def unactivated_orders(spark: SparkSession, root: str) -> DataFrame:
     """Distinct orders that no attempt names, whatever its status."""
-    attempts = read_raw(spark, root, "esim_activations").select("order_id").where(F.col("order_id").isNotNull())
+    attempts = (
+        read_raw(spark, root, "esim_activations").select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    )
     return distinct_orders(read_raw(spark, root, "esim_orders")).join(attempts, "order_id", "left_anti")
 
 
 def orphan_activations(spark: SparkSession, root: str) -> DataFrame:
     """Raw attempts the KPI join drops: NULL order_id or no matching order."""
-    orders = read_raw(spark, root, "esim_orders").select("order_id")
+    orders = read_raw(spark, root, "esim_orders").select("order_id").distinct()
     return read_raw(spark, root, "esim_activations").join(orders, "order_id", "left_anti")
 
 
