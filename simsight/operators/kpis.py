@@ -1,8 +1,9 @@
-"""Grouped outcome KPIs over the enriched order-attempt table.
+"""Grouped outcome KPIs of the enriched order-attempt rows.
 
-All KPI tables share one set of measures, computed in a single hash
-aggregate with a map-side partial step, so only one small row per group
-and partition crosses the shuffle:
+All KPI tables share one set of measures. The `*_of(enriched)` forms
+aggregate an enriched DataFrame directly; the `(spark, root)` jobs take the
+same sums from pre-aggregated orders and attempts (see `outcomes`), so the
+order-attempt join is never materialised:
 
 - total_orders: joined rows with a non-NULL order_id (an order with two
   attempts counts twice; repeated order rows count again),
@@ -18,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simsight.functions import event_time_sql, is_failed, is_success, percent, smdp_host
-from simsight.operators.enrich import ENRICHED_SQL, enrich_orders
-from simsight.sources.raw import load_activations, read_raw
+from simsight.operators.enrich import ENRICHED_SQL
+from simsight.operators.outcomes import mean_duration, outcome_parts
+from simsight.sources.raw import load_activations, load_orders, read_raw
 
 
 def outcome_measures(with_duration: bool = True) -> list[Column]:
@@ -66,89 +68,75 @@ def device_stats_of(enriched: DataFrame) -> DataFrame:
     )
 
 
+def _parts(spark: SparkSession, root: str, keys: dict, orders_filter=None) -> DataFrame:
+    orders = load_orders(spark, root)
+    if orders_filter is not None:
+        orders = orders.where(orders_filter)
+    return outcome_parts(orders, read_raw(spark, root, "esim_activations"), keys)
+
+
+def daily_kpis_from_parts(parts: DataFrame) -> DataFrame:
+    return parts.select(
+        "date", "total_orders", "successful_activations", mean_duration(), success_rate()
+    )
+
+
+def device_stats_from_parts(parts: DataFrame) -> DataFrame:
+    return parts.select("device_model", "total_orders", "successful_activations", failure_rate())
+
+
 def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return daily_kpis_of(enrich_orders(spark, root))
+    """Per calendar date of the order time (NULL date its own row)."""
+    return daily_kpis_from_parts(_parts(spark, root, {"date": F.to_date("order_ts")}))
 
 
 def device_stats(spark: SparkSession, root: str) -> DataFrame:
-    return device_stats_of(enrich_orders(spark, root))
+    """Per device_model as stored (NULL its own row)."""
+    return device_stats_from_parts(_parts(spark, root, {"device_model": F.col("device_model")}))
 
 
 def country_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Per market as stored ('fr' and 'FR' are different rows)."""
-    return (
-        enrich_orders(spark, root)
-        .groupBy("country")
-        .agg(*outcome_measures())
-        .select(
-            "country",
-            "total_orders",
-            "successful_activations",
-            success_rate(),
-            "avg_provisioning_time_sec",
-        )
+    return _parts(spark, root, {"country": F.col("country")}).select(
+        "country", "total_orders", "successful_activations", success_rate(), mean_duration()
     )
 
 
 def daily_device_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Per (order date, device model) pair that occurs."""
-    return (
-        enrich_orders(spark, root)
-        .groupBy(F.to_date("order_ts").alias("date"), "device_model")
-        .agg(*outcome_measures())
-        .select(
-            "date",
-            "device_model",
-            "total_orders",
-            "successful_activations",
-            "avg_provisioning_time_sec",
-            success_rate(),
-        )
+    keys = {"date": F.to_date("order_ts"), "device_model": F.col("device_model")}
+    return _parts(spark, root, keys).select(
+        "date", "device_model", "total_orders", "successful_activations", mean_duration(), success_rate()
     )
 
 
 def monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily measures rolled up to the first day of the order month; the mean
     is over the month's rows, not a mean of daily means."""
-    return (
-        enrich_orders(spark, root)
-        .groupBy(F.trunc(F.to_date("order_ts"), "month").alias("month"))
-        .agg(*outcome_measures())
-        .select(
-            "month",
-            "total_orders",
-            "successful_activations",
-            "avg_provisioning_time_sec",
-            success_rate(),
-        )
+    keys = {"month": F.trunc(F.to_date("order_ts"), "month")}
+    return _parts(spark, root, keys).select(
+        "month", "total_orders", "successful_activations", mean_duration(), success_rate()
     )
 
 
 def success_rate_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
     """Per hour of day (0-23) of the order time, across all dates."""
-    return (
-        enrich_orders(spark, root)
-        .where(F.col("order_ts").isNotNull())
-        .groupBy(F.hour("order_ts").alias("hour_of_day"))
-        .agg(*outcome_measures())
-        .select(
-            "hour_of_day",
-            "total_orders",
-            "successful_activations",
-            success_rate(),
-            "avg_provisioning_time_sec",
-        )
-    )
+    parts = _parts(spark, root, {"hour_of_day": F.hour("order_ts")}, F.col("order_ts").isNotNull())
+    return parts.select("hour_of_day", "total_orders", "successful_activations", success_rate(), mean_duration())
 
 
 def device_country_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """(device, country) pairs, device subtotals and a grand total in one
-    ROLLUP aggregate; the level column tells subtotals from NULL values."""
+    """(device, country) pairs, device subtotals and a grand total: a ROLLUP
+    over the per-pair parts; the level column tells subtotals from NULLs."""
+    parts = _parts(spark, root, {"device_model": F.col("device_model"), "country": F.col("country")})
     gid = F.grouping_id("device_model", "country")
     return (
-        enrich_orders(spark, root)
-        .rollup("device_model", "country")
-        .agg(*outcome_measures(with_duration=False), gid.alias("gid"))
+        parts.rollup("device_model", "country")
+        .agg(
+            F.sum("total_orders").alias("total_orders"),
+            F.sum("successful_activations").alias("successful_activations"),
+            gid.alias("gid"),
+        )
         .select(
             F.when(F.col("gid") == 0, "device_country")
             .when(F.col("gid") == 1, "device")
@@ -220,11 +208,7 @@ def device_stats_normalized(spark: SparkSession, root: str) -> DataFrame:
     counts then add up per folded key."""
     from simsight.functions import model_key
 
-    per_spelling = (
-        enrich_orders(spark, root)
-        .groupBy("device_model")
-        .agg(*outcome_measures(with_duration=False))
-    )
+    per_spelling = _parts(spark, root, {"device_model": F.col("device_model")})
     return (
         per_spelling.groupBy(model_key("device_model").alias("model_key"))
         .agg(

@@ -14,15 +14,9 @@ from pyspark.sql import functions as F
 
 from simsight.functions import event_time_sql, is_failed, is_success, parse_event_time
 from simsight.operators.enrich import ENRICHED_SQL, enrich_orders
-from simsight.operators.kpis import (
-    DAILY_KPIS_SQL,
-    DEVICE_STATS_SQL,
-    daily_kpis_of,
-    device_stats_of,
-    failure_rate,
-    outcome_measures,
-)
-from simsight.sources.raw import parse_orders, read_raw
+from simsight.operators.kpis import DAILY_KPIS_SQL, DEVICE_STATS_SQL, failure_rate
+from simsight.operators.outcomes import outcome_parts
+from simsight.sources.raw import load_orders, parse_orders, read_raw
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
@@ -203,17 +197,16 @@ def device_failure_reason_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_consistency_check(spark: SparkSession, root: str) -> DataFrame:
-    """One row comparing totals of the enriched table and both KPI tables.
+    """One row comparing totals of the enriched table with both published KPI
+    tables, which are computed by a different path (pre-aggregated orders
+    and attempts), so the check compares two independent computations."""
+    from simsight.operators.kpis import daily_kpis, device_stats
 
-    The three branches share the same scans and join; Spark reuses their
-    shuffle output instead of repeating it.
-    """
-    enriched = enrich_orders(spark, root)
-    e = enriched.agg(F.count("order_id").alias("enriched_rows"))
-    d = daily_kpis_of(enriched).agg(
+    e = enrich_orders(spark, root).agg(F.count("order_id").alias("enriched_rows"))
+    d = daily_kpis(spark, root).agg(
         F.sum("total_orders").alias("daily_total"), F.sum("successful_activations").alias("daily_successes")
     )
-    m = device_stats_of(enriched).agg(
+    m = device_stats(spark, root).agg(
         F.sum("total_orders").alias("device_total"), F.sum("successful_activations").alias("device_successes")
     )
     row = e.crossJoin(d).crossJoin(m)
@@ -233,10 +226,9 @@ def kpi_consistency_check(spark: SparkSession, root: str) -> DataFrame:
 
 def top_failure_devices_per_country(spark: SparkSession, root: str, more_than: int = 10, k: int = 3) -> DataFrame:
     """Per market, the k models with the highest failure rate (> 10 orders)."""
+    keys = {"country": F.col("country"), "device_model": F.col("device_model")}
     pairs = (
-        enrich_orders(spark, root)
-        .groupBy("country", "device_model")
-        .agg(*outcome_measures(with_duration=False))
+        outcome_parts(load_orders(spark, root), read_raw(spark, root, "esim_activations"), keys)
         .where(F.col("total_orders") > more_than)
         .select("country", "device_model", "total_orders", failure_rate())
     )
@@ -250,11 +242,10 @@ def top_failure_devices_per_country(spark: SparkSession, root: str, more_than: i
 
 def device_share_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Each model's share of the month's joined orders (2 decimals)."""
-    counts = (
-        enrich_orders(spark, root)
-        .where(F.col("order_id").isNotNull() & F.col("order_ts").isNotNull())
-        .groupBy(F.trunc(F.to_date("order_ts"), "month").alias("month"), "device_model")
-        .agg(F.count(F.lit(1)).alias("total_orders"))
+    orders = load_orders(spark, root).where(F.col("order_id").isNotNull() & F.col("order_ts").isNotNull())
+    keys = {"month": F.trunc(F.to_date("order_ts"), "month"), "device_model": F.col("device_model")}
+    counts = outcome_parts(orders, read_raw(spark, root, "esim_activations"), keys).select(
+        "month", "device_model", "total_orders"
     )
     return counts.withColumn("month_total", F.sum("total_orders").over(Window.partitionBy("month"))).withColumn(
         "share_pct", F.round(F.col("total_orders") / F.col("month_total") * 100, 2)

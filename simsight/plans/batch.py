@@ -2,11 +2,12 @@
 
     python -m simsight.plans.batch <input_root> <database> [--format csv|parquet] [--warehouse PATH]
 
-The join runs once: enriched rows are reduced to one small row per (order
-date, device model), which is kept in memory (recomputed from lineage if an
-executor is lost) and both KPI tables are derived from it, so the raw tables
-are scanned and shuffled once instead of once per table and action. Each
-table is then replaced whole (see `overwrite_table`).
+The raw tables are scanned and shuffled once: pre-aggregated orders and
+attempts (see `outcomes`) are reduced to one small row per (order date,
+device model), which is kept in memory (recomputed from lineage if an
+executor is lost), and both KPI tables are derived from it rather than from
+one pass per table and action. Each table is then replaced whole (see
+`overwrite_table`).
 """
 
 import sys
@@ -14,8 +15,8 @@ import sys
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from simsight.functions import is_success, percent
-from simsight.operators.enrich import enrich
+from simsight.functions import percent
+from simsight.operators.outcomes import outcome_parts
 from simsight.operators.kpis import DAILY_KPIS_SQL, DEVICE_STATS_SQL
 from simsight.settings import work_root
 from simsight.sources.raw import load_activations, load_orders
@@ -25,15 +26,10 @@ DEFAULT_DATABASE = "esim_analytics"
 USAGE = "usage: simsight-kpi-job <input_root> <database> [--format csv|parquet] [--warehouse PATH]"
 
 
-def kpi_rollup(enriched: DataFrame) -> DataFrame:
+def kpi_rollup(orders: DataFrame, activations: DataFrame) -> DataFrame:
     """Additive KPI parts per (order date, device model)."""
-    d = F.col("provisioning_duration_sec")
-    return enriched.groupBy(F.to_date("order_ts").alias("date"), "device_model").agg(
-        F.count("order_id").alias("total_orders"),
-        F.count_if(is_success()).alias("successful_activations"),
-        F.sum(d).alias("duration_sum"),
-        F.count(d).alias("duration_n"),
-    )
+    keys = {"date": F.to_date("order_ts"), "device_model": F.col("device_model")}
+    return outcome_parts(orders, activations, keys)
 
 
 def daily_from_rollup(rollup: DataFrame) -> DataFrame:
@@ -67,7 +63,7 @@ def devices_from_rollup(rollup: DataFrame) -> DataFrame:
 def compute_kpis(orders: DataFrame, activations: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(daily_kpis, device_stats, rollup) from parsed orders and attempts; the
     rollup is persisted and should be unpersisted by the caller."""
-    rollup = kpi_rollup(enrich(orders, activations)).persist()
+    rollup = kpi_rollup(orders, activations).persist()
     return daily_from_rollup(rollup), devices_from_rollup(rollup), rollup
 
 
