@@ -62,3 +62,13 @@ def test_same_seed_same_rows_any_partitioning(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     c = generators.generate_orders(spark, n=5000, seed=12)
     assert a.exceptAll(c).count() > 0
+
+
+def test_generators_sized_from_tables(spark, sf001):
+    from simsight.operators import building_blocks
+
+    raw_orders = spark.read.parquet(f"{sf001}/esim_orders.parquet")
+    raw_usage = spark.read.parquet(f"{sf001}/esim_usage.parquet")
+    assert building_blocks.generate_orders(spark, sf001).count() == raw_orders.count()
+    assert building_blocks.generate_usage(spark, sf001).count() == raw_usage.count()
+    assert building_blocks.generate_orders(spark, sf001).columns == raw_orders.columns

@@ -3,6 +3,7 @@
 
 import pytest
 
+from simsight.operators import building_blocks as bb
 from simsight.operators import kpis, orders, quality, reports, usage
 from simsight.sources import raw
 from simsight.operators.enrich import ENRICHED_SQL, enrich_orders
@@ -62,6 +63,16 @@ CASES = [
     ("customer_360", usage.customer_360, usage.CUSTOMER_360_SQL, False),
     ("cohort_retention", usage.cohort_retention, usage.COHORT_RETENTION_SQL, False),
     ("usage_anomaly_days", usage.usage_anomaly_days, usage.USAGE_ANOMALY_DAYS_SQL, False),
+    ("scan_orders_csv", bb.scan_orders_csv, bb.SCAN_ORDERS_CSV_SQL, False),
+    ("scan_activations_csv", bb.scan_activations_csv, bb.SCAN_ACTIVATIONS_CSV_SQL, False),
+    ("write_daily_kpis", bb.write_daily_kpis, bb.WRITE_DAILY_KPIS_SQL, False),
+    ("write_device_stats", bb.write_device_stats, bb.WRITE_DEVICE_STATS_SQL, False),
+    ("status_equals", bb.status_equals, bb.STATUS_EQUALS_SQL, False),
+    ("success_flag", bb.success_flag, bb.SUCCESS_FLAG_SQL, False),
+    ("latency_label", bb.latency_label, bb.LATENCY_LABEL_SQL, False),
+    ("grand_total_window", bb.grand_total_window, bb.GRAND_TOTAL_WINDOW_SQL, False),
+    ("round_share", bb.round_share, bb.ROUND_SHARE_SQL, False),
+    ("parse_timestamp", bb.parse_timestamp, bb.PARSE_TIMESTAMP_SQL, False),
 ]
 
 
