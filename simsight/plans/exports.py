@@ -41,6 +41,8 @@ def write_enriched_by_date(enriched: DataFrame, path: str) -> None:
     """Replace `path` with the enriched rows partitioned by order_date."""
     (
         enriched.withColumn("order_date", F.to_date("order_ts"))
+        # cluster by date (splitting oversized dates) so each folder gets few files
+        .hint("rebalance", "order_date")
         .write.mode("overwrite")
         .partitionBy("order_date")
         .parquet(path)

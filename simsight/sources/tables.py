@@ -115,9 +115,15 @@ def read_table(spark: SparkSession, name_or_path: str, format: str = "parquet")
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions of the folder table at `path` that `df`
-    holds rows for; other partitions keep their files untouched."""
+    holds rows for; other partitions keep their files untouched.
+
+    Rows are first rebalanced on the partition columns (an AQE hint that
+    clusters equal values but splits oversized ones), so each partition is
+    written as a few files of reasonable size rather than one file per task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

@@ -25,7 +25,7 @@ from simsight.sources.raw import parse_activations
 from simsight.operators.kpis import DAILY_KPIS_SQL
 from simsight.plans.keyed import BUCKET, bucket_of
 from simsight.settings import job_path
-from simsight.sources.tables import overwrite_partitions, read_latest, write_version
+from simsight.sources.tables import latest_version, overwrite_partitions, read_latest, write_version
 
 def _tag(root: str) -> str:
     return hashlib.sha1(root.encode()).hexdigest()[:10]
@@ -86,8 +86,7 @@ def _hourly_sink(base: str):
             old = spark.read.parquet(store).join(days, "day", "left_semi")
             merged = old.join(rows.select("window_start", "customer_id"), ["window_start", "customer_id"], "left_anti")
             merged = merged.unionByName(rows.select(*old.columns))
-        # one task per day writes that day's rows: one file per touched day
-        merged = merged.repartition("day").checkpoint()
+        merged = merged.checkpoint()
         overwrite_partitions(merged, store, ["day"])
         # one row per hour: small enough to re-derive whole and publish as a new version
         summary = (
@@ -265,10 +264,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return exists(spark, path)
 
 
-def _order_attempt_sink(base: str, buckets: int, publish_daily: bool):
+def _order_attempt_sink(base: str, buckets: int):
     """foreachBatch body: keep raw order and attempt rows (repeats included)
-    in stores partitioned by order_id bucket and micro-batch id, rebuild the
-    enriched rows of the touched buckets, and (optionally) the daily KPIs.
+    in stores partitioned by order_id bucket and micro-batch id, and rebuild
+    the enriched rows of the touched buckets.
 
     Rows of micro-batch N are written to their own `_batch=N` partitions, so
     a replayed batch replaces exactly what it wrote before. The enriched
@@ -277,7 +276,7 @@ def _order_attempt_sink(base: str, buckets: int, publish_daily: bool):
     date, so small) and is replaced whole as a new table version.
     """
     orders_store, attempts_store = f"{base}/store/orders", f"{base}/store/attempts"
-    enriched_path, parts_path = f"{base}/enriched", f"{base}/daily_parts"
+    enriched_path = f"{base}/enriched"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -303,26 +302,6 @@ def _order_attempt_sink(base: str, buckets: int, publish_daily: bool):
         enriched = enrich(orders_parsed, parse_activations(a_all.select(*ATTEMPT_COLS)))
         enriched = enriched.select(*schemas.ENRICHED.fieldNames(), BUCKET).checkpoint()
         overwrite_partitions(enriched, enriched_path, [BUCKET])
-        if publish_daily:
-            parts = enriched.groupBy(BUCKET, F.to_date("order_ts").alias("date")).agg(
-                F.count("order_id").alias("total_orders"),
-                F.count_if(is_success()).alias("successful_activations"),
-                F.sum("provisioning_duration_sec").alias("duration_sum"),
-                F.count("provisioning_duration_sec").alias("duration_n"),
-            )
-            overwrite_partitions(parts, parts_path, [BUCKET])
-            daily = (
-                spark.read.parquet(parts_path)
-                .groupBy("date")
-                .agg(
-                    F.sum("total_orders").alias("total_orders"),
-                    F.sum("successful_activations").alias("successful_activations"),
-                    F.try_divide(F.sum("duration_sum"), F.sum("duration_n")).alias("avg_provisioning_time_sec"),
-                )
-                .withColumn("success_rate", percent("successful_activations", "total_orders"))
-            )
-            write_version(daily, f"{base}/daily_kpis")
-
     return write
 
 
@@ -333,13 +312,13 @@ def _order_attempt_stream(spark: SparkSession, source: str) -> DataFrame:
 
 
 def start_enriched_sink(spark: SparkSession, source: str, base: str, trigger: dict | None = None,
-                        buckets: int = 64, publish_daily: bool = False) -> StreamingQuery:
+                        buckets: int = 64) -> StreamingQuery:
     """Keep `<base>/enriched` equal to the enrichment of everything read so far."""
     from simsight.settings import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
     writer = _order_attempt_stream(spark, source).writeStream.foreachBatch(
-        _order_attempt_sink(base, buckets, publish_daily)
+        _order_attempt_sink(base, buckets)
     )
     return _start(writer, base, trigger).start()
 
@@ -350,11 +329,117 @@ def stream_enriched_sink(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/enriched").drop(BUCKET)
 
 
+def _daily_sink(base: str):
+    """foreachBatch body for the live daily KPIs.
+
+    Each input row is one changed per-order state (absolute values). The
+    rows are upserted into a mirror partitioned by order date (orders not
+    seen yet wait in a 'pending' slot), and the KPI rows of exactly the
+    touched dates are recomputed from the mirror and replaced in a new
+    version of the published table. Replaying a micro-batch writes the same
+    values again.
+    """
+    mirror, published = f"{base}/order_state", f"{base}/daily_kpis"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        spark = batch.sparkSession
+        rows = batch.withColumn(
+            "slot",
+            F.when(F.col("copies") == 0, F.lit("pending"))
+            .when(F.col("date").isNull(), F.lit("none"))
+            .otherwise(F.col("date").cast("string")),
+        )
+        slots = rows.select("slot").unionByName(spark.range(1).select(F.lit("pending").alias("slot"))).distinct()
+        merged = rows
+        if _exists(spark, mirror):
+            old = spark.read.parquet(mirror).join(slots, "slot", "left_semi")
+            keys = rows.select(F.col("order_id").alias("_k"))
+            old = old.join(keys, old["order_id"].eqNullSafe(keys["_k"]), "left_anti")
+            merged = old.unionByName(rows.select(*old.columns))
+        merged = merged.checkpoint()
+        overwrite_partitions(merged, mirror, ["slot"])
+        c = F.col("copies")
+        per_copy = F.when(F.col("order_id").isNull(), F.lit(0)).otherwise(F.greatest(F.col("a_rows"), F.lit(1)))
+        daily = (
+            merged.where(F.col("slot") != "pending")
+            .groupBy("date")
+            .agg(
+                F.sum(c * per_copy).alias("total_orders"),
+                F.sum(c * F.col("a_ok")).alias("successful_activations"),
+                F.try_divide(F.sum(c * F.col("a_dsum")), F.sum(c * F.col("a_dn"))).alias("avg_provisioning_time_sec"),
+            )
+            .withColumn("success_rate", percent("successful_activations", "total_orders"))
+        )
+        # the published table has one row per date: small, so each micro-batch
+        # writes a whole new version with the touched dates replaced
+        previous = latest_version(spark, published)
+        if previous is not None:
+            kept = spark.read.parquet(previous)
+            kept = kept.join(daily.select(F.col("date").alias("_d")), kept["date"].eqNullSafe(F.col("_d")), "left_anti")
+            daily = kept.unionByName(daily)
+        write_version(daily, published)
+
+    return write
+
+
+def start_daily_kpis(spark: SparkSession, source: str, base: str, trigger: dict | None = None) -> StreamingQuery:
+    """Daily KPIs kept current as orders and attempts stream in, in any order.
+
+    Spark's state store keeps one additive row per order_id: copies of the
+    order row, its order date, and the attempt rows, successes and duration
+    sum and count seen so far. An order row with k attempt rows stands for
+    max(1, k) joined rows, so the daily sums follow from these rows without
+    joining raw rows. Attempts may come long before or after their order, so
+    the state has no watermark: it holds one row per order (keep it in the
+    RocksDB state store provider at scale). Cost per micro-batch follows the
+    orders it changes and the dates they fall on, not the stored history.
+    """
+    from simsight.settings import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    o = raw_stream(spark, source, "esim_orders").select(
+        "order_id",
+        F.lit("o").alias("_kind"),
+        F.to_date(parse_event_time("order_timestamp")).alias("date"),
+        F.lit(None).cast("string").alias("status"),
+        F.lit(None).cast("double").alias("provisioning_duration_sec"),
+    )
+    a = (
+        raw_stream(spark, source, "esim_activations")
+        .where(F.col("order_id").isNotNull())
+        .select(
+            "order_id",
+            F.lit("a").alias("_kind"),
+            F.lit(None).cast("date").alias("date"),
+            "status",
+            "provisioning_duration_sec",
+        )
+    )
+    is_order, is_attempt = F.col("_kind") == "o", F.col("_kind") == "a"
+    d = F.col("provisioning_duration_sec")
+    state = o.unionByName(a).groupBy("order_id").agg(
+        F.count_if(is_order).alias("copies"),
+        F.max(F.when(is_order, F.col("date"))).alias("date"),
+        F.count_if(is_attempt).alias("a_rows"),
+        F.count_if(is_attempt & is_success()).alias("a_ok"),
+        F.sum(F.when(is_attempt, d)).alias("a_dsum"),
+        F.count(F.when(is_attempt, d)).alias("a_dn"),
+    )
+    writer = state.writeStream.outputMode("update").foreachBatch(_daily_sink(base))
+    return _start(writer, base, trigger).start()
+
+
+def read_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
+    return read_latest(spark, f"{base}/daily_kpis")
+
+
 def stream_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPIs kept current as orders and attempts stream in."""
     base = job_path(spark, "streams", f"daily_kpis-{_tag(root)}")
-    _run(start_enriched_sink(spark, root, base, publish_daily=True))
-    return read_latest(spark, f"{base}/daily_kpis")
+    _run(start_daily_kpis(spark, root, base))
+    return read_daily_kpis(spark, base)
 
 
 # DuckDB statements of the final results (views of the raw tables).

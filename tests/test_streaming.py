@@ -73,14 +73,18 @@ def test_failure_alerts_restart(spark, sf001, scratch_dir):
     assert_same(got, duck(sf001), jobs.STREAM_FAILURE_ALERTS_SQL)
 
 
-def test_enriched_sink_and_daily_restart(spark, odd, scratch_dir):
+def test_enriched_sink_restart(spark, odd, scratch_dir):
     def start(s, src, base, trig):
-        return jobs.start_enriched_sink(s, src, base, trig, buckets=8, publish_daily=True)
+        return jobs.start_enriched_sink(s, src, base, trig, buckets=8)
 
     base = run_in_two_steps(spark, odd, scratch_dir, start)
     assert_same(spark.read.parquet(f"{base}/enriched").drop("_bucket"), duck(odd), ENRICHED_SQL)
-    daily = read_latest(spark, f"{base}/daily_kpis")
-    assert_same(daily, duck(odd), kpis.DAILY_KPIS_SQL)
+
+
+def test_daily_kpis_restart_any_arrival_order(spark, odd, scratch_dir):
+    # the odd tables are shuffled: attempts often arrive before their orders
+    base = run_in_two_steps(spark, odd, scratch_dir, jobs.start_daily_kpis)
+    assert_same(jobs.read_daily_kpis(spark, base), duck(odd), kpis.DAILY_KPIS_SQL)
 
 
 @pytest.mark.parametrize("name", ["stream_usage_dedup", "stream_daily_kpis"])
