@@ -44,3 +44,15 @@ def test_parts_equal_exploded_join(spark):
 
     assert sorted(rows(by_day.collect()), key=key) == sorted(rows(daily_kpis_of(enriched).collect()), key=key)
     assert sorted(rows(by_model.collect()), key=key) == sorted(rows(device_stats_of(enriched).collect()), key=key)
+
+
+def test_split_join_equals_plain_join(spark):
+    from simsight.operators.enrich import enrich, enrich_split_hot_keys
+    from simsight.sources.raw import parse_activations
+
+    o, a = made_up_tables(spark)
+    po, pa = parse_orders(o), parse_activations(a)
+    plain = rows(enrich(po, pa).collect())
+    for per_task in (1, 2, 7, 1000):
+        split = rows(enrich_split_hot_keys(po, pa, rows_per_task=per_task).collect())
+        assert sorted(split, key=str) == sorted(plain, key=str), per_task
