@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from simsight.functions import descending_text, event_time_sql, is_success, parse_event_time
 from simsight.operators.enrich import enrich, enrich_raw
 from simsight.operators.kpis import DAILY_KPIS_SQL, daily_kpis_of
-from simsight.plans.keyed import BUCKET, _exists, bucket_of, upsert_by_bucket
+from simsight.plans.keyed import BUCKET, _exists, upsert_by_bucket
 from simsight.settings import job_path
 from simsight.sources.raw import parse_activations, parse_orders, read_raw
 from simsight.sources.tables import overwrite_partitions
