@@ -479,3 +479,40 @@ FROM c WHERE attempts >= 10 AND failures / attempts * 100 > 30
 STREAM_ENRICHED_SINK_SQL = ENRICHED_SQL
 
 STREAM_DAILY_KPIS_SQL = DAILY_KPIS_SQL
+
+
+STARTERS = {
+    "usage_dedup": start_usage_dedup,
+    "usage_hourly": start_usage_hourly,
+    "order_activation_join": start_order_activation_join,
+    "failure_alerts": start_failure_alerts,
+    "enriched_sink": start_enriched_sink,
+    "daily_kpis": start_daily_kpis,
+}
+
+STREAM_USAGE = (
+    "usage: python -m simsight.streaming.jobs <job> <source_folder> <state_folder> [--every SECONDS]\n"
+    f"jobs: {', '.join(STARTERS)}"
+)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run one streaming job: until stopped with --every, else over the
+    files present now (available-now trigger)."""
+    import sys
+
+    args = list(sys.argv[1:] if argv is None else argv)
+    trigger = None
+    if "--every" in args:
+        i = args.index("--every")
+        trigger = {"processingTime": f"{int(args[i + 1])} seconds"}
+        del args[i : i + 2]
+    if len(args) != 3 or args[0] not in STARTERS:
+        print(STREAM_USAGE, file=sys.stderr)
+        raise SystemExit(1)
+    spark = SparkSession.builder.appName(f"simsight-stream-{args[0]}").getOrCreate()
+    STARTERS[args[0]](spark, args[1], args[2], trigger).awaitTermination()
+
+
+if __name__ == "__main__":
+    main()
