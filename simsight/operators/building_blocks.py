@@ -92,7 +92,8 @@ def grand_total_window(spark: SparkSession, root: str) -> DataFrame:
     """Every device row with the total of all rows beside it. The device table
     has one row per model, so the whole-table window acts on a small input."""
     d = device_stats(spark, root)
-    return d.select("device_model", "total_orders", F.sum("total_orders").over(Window.partitionBy()).alias("grand_total"))
+    total = F.sum("total_orders").over(Window.partitionBy())
+    return d.select("device_model", "total_orders", total.alias("grand_total"))
 
 
 def round_share(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,8 @@ def export_csv_tables(spark: SparkSession, root: str, target: str) -> DataFrame:
         path = f"{target.rstrip('/')}/{name}.csv"
         write_csv(read_raw(spark, root, name), path)
         back = read_csv(spark, path, schemas.RAW[name])
-        counts.append(back.agg(F.count(F.lit(1)).alias("rows_written")).select(F.lit(name).alias("table_name"), "rows_written"))
+        written = back.agg(F.count(F.lit(1)).alias("rows_written"))
+        counts.append(written.select(F.lit(name).alias("table_name"), "rows_written"))
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from simsight.functions import descending_text, event_time_sql, is_success, parse_event_time
 from simsight.operators.enrich import enrich, enrich_raw
 from simsight.operators.kpis import DAILY_KPIS_SQL, daily_kpis_of
-from simsight.plans.keyed import BUCKET, _exists, upsert_by_bucket
+from simsight.plans.keyed import BUCKET, upsert_by_bucket
 from simsight.settings import job_path
 from simsight.sources.raw import parse_activations, parse_orders, read_raw
-from simsight.sources.tables import overwrite_partitions
+from simsight.sources.tables import overwrite_partitions, path_exists
 
 
 def _tag(root: str) -> str:
@@ -98,7 +98,7 @@ def backfill_daily_kpis_range(
     path = job_path(spark, "tables", f"daily_kpis_by_date-{_tag(root)}")
     orders = read_raw(spark, root, "esim_orders")
     attempts = read_raw(spark, root, "esim_activations")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         daily_kpis_of(enrich_raw(orders, attempts)).write.partitionBy("date").parquet(path)
     backfill_range(path, orders, attempts, start, end)
     stored = _read_dated(spark, path)

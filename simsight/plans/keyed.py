@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simsight.settings import ensure_checkpoint_dir
-from simsight.sources.tables import overwrite_partitions
+from simsight.sources.tables import overwrite_partitions, path_exists
 
 BUCKET = "_bucket"
 
@@ -25,13 +25,6 @@ def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def upsert_by_bucket(
     batch: DataFrame,
     key: str,
@@ -48,9 +41,9 @@ def upsert_by_bucket(
     # the touched buckets are at most `buckets` small integers
     touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
     if not touched:
-        return spark.read.parquet(state_path).drop(BUCKET) if _exists(spark, state_path) else None
+        return spark.read.parquet(state_path).drop(BUCKET) if path_exists(spark, state_path) else None
     merged = tagged
-    if _exists(spark, store_path):
+    if path_exists(spark, store_path):
         stored = spark.read.parquet(store_path).where(F.col(BUCKET).isin(touched))
         merged = stored.unionByName(tagged.select(*stored.columns))
     merged = merged.dropDuplicates().checkpoint()

@@ -50,6 +50,12 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists on its (Hadoop-compatible) file system."""
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
 def latest_version(spark: SparkSession, table_root: str) -> str | None:
     """The newest committed version folder under `table_root`, if any."""
     root, fs = _fs(spark, table_root)

@@ -19,13 +19,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from simsight import schemas
-from simsight.functions import event_time_sql, as_instant, as_wall_clock, is_failed, is_success, parse_event_time, percent, smdp_host
+from simsight.functions import (
+    as_instant,
+    as_wall_clock,
+    event_time_sql,
+    is_failed,
+    is_success,
+    parse_event_time,
+    percent,
+    smdp_host,
+)
 from simsight.operators.enrich import ENRICHED_SQL, enrich
-from simsight.sources.raw import parse_activations
 from simsight.operators.kpis import DAILY_KPIS_SQL
 from simsight.plans.keyed import BUCKET, bucket_of
 from simsight.settings import job_path
-from simsight.sources.tables import latest_version, overwrite_partitions, read_latest, write_version
+from simsight.sources.raw import parse_activations
+from simsight.sources.tables import (
+    latest_version,
+    overwrite_partitions,
+    path_exists,
+    read_latest,
+    write_version,
+)
+
 
 def _tag(root: str) -> str:
     return hashlib.sha1(root.encode()).hexdigest()[:10]
@@ -82,7 +98,7 @@ def _hourly_sink(base: str):
         ).withColumn("day", F.to_date("window_start"))
         days = rows.select("day").distinct()
         merged = rows
-        if _exists(spark, store):
+        if path_exists(spark, store):
             old = spark.read.parquet(store).join(days, "day", "left_semi")
             merged = old.join(rows.select("window_start", "customer_id"), ["window_start", "customer_id"], "left_anti")
             merged = merged.unionByName(rows.select(*old.columns))
@@ -198,7 +214,7 @@ def _alert_sink(base: str, min_attempts: int, threshold_pct: float):
         )
         months = rows.select("month").distinct()
         merged = rows
-        if _exists(spark, store):
+        if path_exists(spark, store):
             old = spark.read.parquet(store).join(months, "month", "left_semi")
             keys = rows.select("window_start", "smdp_host")
             merged = old.join(keys, old["window_start"].eqNullSafe(keys["window_start"])
@@ -258,12 +274,6 @@ ORDER_COLS = schemas.ORDERS.fieldNames()
 ATTEMPT_COLS = schemas.ACTIVATIONS.fieldNames()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    from simsight.plans.keyed import _exists as exists
-
-    return exists(spark, path)
-
-
 def _order_attempt_sink(base: str, buckets: int):
     """foreachBatch body: keep raw order and attempt rows (repeats included)
     in stores partitioned by order_id bucket and micro-batch id, and rebuild
@@ -293,7 +303,7 @@ def _order_attempt_sink(base: str, buckets: int):
         o_all = spark.read.parquet(orders_store).join(touched, BUCKET, "left_semi")
         a_all = (
             spark.read.parquet(attempts_store).join(touched, BUCKET, "left_semi").drop(BUCKET)
-            if _exists(spark, attempts_store)
+            if path_exists(spark, attempts_store)
             else spark.createDataFrame([], schemas.ACTIVATIONS)
         )
         orders_parsed = o_all.select(
@@ -353,7 +363,7 @@ def _daily_sink(base: str):
         )
         slots = rows.select("slot").unionByName(spark.range(1).select(F.lit("pending").alias("slot"))).distinct()
         merged = rows
-        if _exists(spark, mirror):
+        if path_exists(spark, mirror):
             old = spark.read.parquet(mirror).join(slots, "slot", "left_semi")
             keys = rows.select(F.col("order_id").alias("_k"))
             old = old.join(keys, old["order_id"].eqNullSafe(keys["_k"]), "left_anti")
