@@ -163,3 +163,99 @@ def generate_usage(
         uniform_int(uniform(seed, "minutes", i), 1, 120).cast("int").alias("session_duration_min"),
         _uniform_time(uniform(seed, "usage_time", i), start, end).alias("timestamp"),
     )
+
+
+def _u_sql(seed: int, column: str, key: str) -> str:
+    return f"(('0x' || substr(md5('{seed}:{column}:' || CAST({key} AS VARCHAR)), 1, 13))::BIGINT / 4503599627370496.0)"
+
+
+def _int_sql(u: str, lo: int, hi: int) -> str:
+    return f"({lo} + CAST(floor({u} * {hi - lo + 1}) AS BIGINT))"
+
+
+def _activations_sql(seed: int = 42, success_probability: float = 0.9) -> str:
+    from simsight.functions import event_time_sql
+
+    ok = f"({_u_sql(seed, 'status', 'order_id')} < {success_probability})"
+    reasons = ", ".join(f"'{r}'" for r in FAILURE_REASONS)
+    return f"""
+WITH o AS (SELECT DISTINCT order_id, {event_time_sql('order_timestamp')} AS order_ts FROM esim_orders),
+b AS (SELECT * FROM o WHERE order_id IS NOT NULL AND order_ts IS NOT NULL)
+SELECT order_id,
+       '{ICCID_PREFIX}' || CAST({_int_sql(_u_sql(seed, 'iccid', 'order_id'), 10**12, 10**13 - 1)} AS VARCHAR) AS iccid,
+       '{SMDP_HOST}' AS smdp_address,
+       CASE WHEN {ok} THEN 'SUCCESS' ELSE 'FAILED' END AS status,
+       CASE WHEN NOT {ok} THEN [{reasons}][CAST(floor({_u_sql(seed, 'reason', 'order_id')} * 4) AS INTEGER) + 1] END
+           AS failure_reason,
+       CAST(CASE WHEN {ok} THEN {_int_sql(_u_sql(seed, 'duration', 'order_id'), 5, 120)}
+                 ELSE {_int_sql(_u_sql(seed, 'duration', 'order_id'), 120, 300)} END AS DOUBLE)
+           AS provisioning_duration_sec,
+       order_ts + to_seconds({_int_sql(_u_sql(seed, 'delay', 'order_id'), 10, 600)}) AS activation_timestamp
+FROM b
+"""
+
+
+# DuckDB statement of `generate_activations` over the view esim_orders (seed 42).
+GENERATE_ACTIVATIONS_SQL = _activations_sql()
+
+
+def _uuid_sql(seed: int, entity: str, index: str) -> str:
+    h = f"md5('{seed}:{entity}:' || CAST({index} AS VARCHAR))"
+    return (
+        f"(substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-' || substr({h}, 13, 4) || '-' || "
+        f"substr({h}, 17, 4) || '-' || substr({h}, 21, 12))"
+    )
+
+
+def _time_sql(u: str, start: dt.datetime, end: dt.datetime) -> str:
+    span = int((end - start).total_seconds())
+    return f"(TIMESTAMP '{start.isoformat(sep=' ')}' + to_seconds(CAST(floor({u} * {span + 1}) AS BIGINT)))"
+
+
+def _weighted_sql(u: str, weights: list[tuple[str, float]]) -> str:
+    total = sum(w for _, w in weights)
+    acc, parts = 0.0, []
+    for value, w in weights[:-1]:
+        acc += w / total
+        parts.append(f"WHEN {u} < {acc!r} THEN '{value}'")
+    return f"(CASE {' '.join(parts)} ELSE '{weights[-1][0]}' END)"
+
+
+def _orders_sql(seed: int = 42) -> str:
+    start, end = dt.datetime(2025, 1, 1), dt.datetime(2025, 12, 31)
+    countries = ", ".join(f"'{c}'" for c in COUNTRIES)
+    def u(col: str) -> str:
+        return _u_sql(seed, col, "i")
+
+    return f"""
+WITH p AS (SELECT COUNT(*) AS n, GREATEST(COUNT(DISTINCT customer_id), 1) AS customers FROM esim_orders),
+r AS (SELECT range AS i, customers FROM p, range(p.n))
+SELECT {_uuid_sql(seed, 'order', 'i')} AS order_id,
+       {_uuid_sql(seed, 'customer', f"CAST(floor({u('customer')} * customers) AS BIGINT)")} AS customer_id,
+       {_weighted_sql(u('device'), DEVICE_WEIGHTS)} AS device_model,
+       [{countries}][CAST(floor({u('country')} * {len(COUNTRIES)}) AS INTEGER) + 1] AS country,
+       strftime({_time_sql(u('order_time'), start, end)}, '%Y-%m-%dT%H:%M:%S') AS order_timestamp
+FROM r
+"""
+
+
+def _usage_sql(seed: int = 42, mean_mib: float = 500.0) -> str:
+    start, end = dt.datetime(2025, 1, 1), dt.datetime(2025, 12, 31)
+    def u(col: str) -> str:
+        return _u_sql(seed, col, "i")
+
+    return f"""
+WITH p AS (SELECT COUNT(*) AS n, GREATEST(COUNT(DISTINCT customer_id), 1) AS customers FROM esim_usage),
+r AS (SELECT range AS i, customers FROM p, range(p.n))
+SELECT {_uuid_sql(seed, 'customer', f"CAST(floor({u('usage_customer')} * customers) AS BIGINT)")} AS customer_id,
+       {_uuid_sql(seed, 'session', 'i')} AS session_id,
+       CAST(floor(-ln(1 - {u('bytes')}) * {mean_mib * 1048576!r}) AS BIGINT) AS bytes_consumed,
+       CAST({_int_sql(u('minutes'), 1, 120)} AS INTEGER) AS session_duration_min,
+       {_time_sql(u('usage_time'), start, end)} AS timestamp
+FROM r
+"""
+
+
+# DuckDB statements of the table-sized generators (seed 42).
+GENERATE_ORDERS_SQL = _orders_sql()
+GENERATE_USAGE_SQL = _usage_sql()

@@ -262,3 +262,15 @@ WITH d AS ({DAILY_KPIS_SQL}), b AS (
 SELECT date, success_rate, baseline_mean, baseline_std FROM b
 WHERE n >= 14 AND baseline_std > 0 AND success_rate < baseline_mean - 3 * baseline_std
 """
+
+EWMA_PROVISIONING_TIME_SQL = f"""
+WITH RECURSIVE d AS ({DAILY_KPIS_SQL}),
+s AS (SELECT date, avg_provisioning_time_sec AS x, row_number() OVER (ORDER BY date) AS rn
+      FROM d WHERE date IS NOT NULL),
+r AS (SELECT rn, date, x, x AS sm FROM s WHERE rn = 1
+      UNION ALL
+      SELECT s.rn, s.date, s.x,
+             CASE WHEN s.x IS NULL THEN r.sm WHEN r.sm IS NULL THEN s.x ELSE 0.3 * s.x + 0.7 * r.sm END
+      FROM r JOIN s ON s.rn = r.rn + 1)
+SELECT date, x AS avg_provisioning_time_sec, sm AS smoothed_provisioning_time_sec FROM r
+"""

@@ -4,7 +4,7 @@
 import pytest
 
 from simsight.operators import building_blocks as bb
-from simsight.operators import kpis, orders, quality, reports, usage
+from simsight.operators import generators, kpis, orders, quality, reports, usage
 from simsight.sources import raw
 from simsight.operators.enrich import ENRICHED_SQL, enrich_orders
 from tests.compare import assert_same, duck
@@ -63,6 +63,10 @@ CASES = [
     ("customer_360", usage.customer_360, usage.CUSTOMER_360_SQL, False),
     ("cohort_retention", usage.cohort_retention, usage.COHORT_RETENTION_SQL, False),
     ("usage_anomaly_days", usage.usage_anomaly_days, usage.USAGE_ANOMALY_DAYS_SQL, False),
+    ("ewma_provisioning_time", reports.ewma_provisioning_time, reports.EWMA_PROVISIONING_TIME_SQL, False),
+    ("generate_activations", generators.generate_activations, generators.GENERATE_ACTIVATIONS_SQL, False),
+    ("generate_orders", bb.generate_orders, generators.GENERATE_ORDERS_SQL, False),
+    ("generate_usage", bb.generate_usage, generators.GENERATE_USAGE_SQL, False),
     ("scan_orders_csv", bb.scan_orders_csv, bb.SCAN_ORDERS_CSV_SQL, False),
     ("scan_activations_csv", bb.scan_activations_csv, bb.SCAN_ACTIVATIONS_CSV_SQL, False),
     ("write_daily_kpis", bb.write_daily_kpis, bb.WRITE_DAILY_KPIS_SQL, False),
