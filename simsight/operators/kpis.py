@@ -319,3 +319,13 @@ SELECT CAST(floor(provisioning_duration_sec / 10) * 10 AS DOUBLE) AS bucket_star
        COUNT(*) FILTER (WHERE status = 'FAILED') AS failures
 FROM esim_activations WHERE provisioning_duration_sec IS NOT NULL GROUP BY 1
 """
+
+DEVICE_STATS_NORMALIZED_SQL = f"""
+WITH d AS ({DEVICE_STATS_SQL}),
+k AS (SELECT NULLIF(lower(trim(regexp_replace(nfc_normalize(device_model), '\\s+', ' ', 'g'))), '') AS model_key,
+             total_orders, successful_activations FROM d)
+SELECT model_key, CAST(SUM(total_orders) AS BIGINT) AS total_orders,
+       CAST(SUM(successful_activations) AS BIGINT) AS successful_activations,
+       (SUM(total_orders) - SUM(successful_activations)) / NULLIF(SUM(total_orders), 0) * 100 AS failure_rate
+FROM k GROUP BY 1
+"""

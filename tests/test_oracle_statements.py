@@ -67,6 +67,7 @@ CASES = [
     ("generate_activations", generators.generate_activations, generators.GENERATE_ACTIVATIONS_SQL, False),
     ("generate_orders", bb.generate_orders, generators.GENERATE_ORDERS_SQL, False),
     ("generate_usage", bb.generate_usage, generators.GENERATE_USAGE_SQL, False),
+    ("device_stats_normalized", kpis.device_stats_normalized, kpis.DEVICE_STATS_NORMALIZED_SQL, False),
     ("scan_orders_csv", bb.scan_orders_csv, bb.SCAN_ORDERS_CSV_SQL, False),
     ("scan_activations_csv", bb.scan_activations_csv, bb.SCAN_ACTIVATIONS_CSV_SQL, False),
     ("write_daily_kpis", bb.write_daily_kpis, bb.WRITE_DAILY_KPIS_SQL, False),
