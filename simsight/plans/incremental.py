@@ -48,7 +48,8 @@ def merge_daily_kpis(
     fresh = daily_kpis_of(enrich_raw(orders_all, attempts_all))
     # null-safe match, so the NULL-date row is replaced like any other date
     changed = fresh.join(touched, fresh["date"].eqNullSafe(touched["touched"]), "left_semi")
-    overwrite_partitions(changed, table_path, ["date"])
+    # one row per date, already grouped by date
+    overwrite_partitions(changed, table_path, ["date"], rebalance=False)
 
 
 def incremental_daily_kpis_merge(spark: SparkSession, root: str, split: str = "2025-07-01 00:00:00") -> DataFrame:
@@ -86,7 +87,8 @@ def backfill_range(table_path: str, orders: DataFrame, attempts: DataFrame, star
     o = parse_orders(orders)
     o = o.where(F.to_date("order_ts").between(lo, hi))
     fresh = daily_kpis_of(enrich(o, parse_activations(attempts)))
-    overwrite_partitions(fresh, table_path, ["date"])
+    # one row per date, already grouped by date
+    overwrite_partitions(fresh, table_path, ["date"], rebalance=False)
 
 
 def backfill_daily_kpis_range(

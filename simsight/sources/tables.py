@@ -119,17 +119,20 @@ def read_table(spark: SparkSession, name_or_path: str, format: str = "parquet")
     return spark.table(name_or_path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], rebalance: bool = True) -> None:
     """Replace only the partitions of the folder table at `path` that `df`
     holds rows for; other partitions keep their files untouched.
 
     Rows are first rebalanced on the partition columns (an AQE hint that
     clusters equal values but splits oversized ones), so each partition is
     written as a few files of reasonable size rather than one file per task.
+    Pass `rebalance=False` when `df` is already clustered by those columns,
+    such as the output of an aggregate grouped by them.
     """
+    if rebalance:
+        df = df.hint("rebalance", *partition_by)
     (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
