@@ -75,8 +75,8 @@ def usage_per_customer(spark: SparkSession, root: str) -> DataFrame:
 def heavy_users(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The k customers with the most bytes (ties by customer_id), ranked.
 
-    The top-k runs as a per-partition top-k merged on the driver side of the
-    plan (TakeOrderedAndProject); only then are the k rows numbered.
+    The top-k runs as a per-partition top-k whose k-row results are merged in
+    one task (TakeOrderedAndProject); only then are the k rows numbered.
     """
     top = (
         usage_per_customer(spark, root)
