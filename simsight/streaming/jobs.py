@@ -60,6 +60,16 @@ def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A child session for a bounded run: it shares the SparkContext and
+    catalog, and sets its own number of state partitions to the cluster's
+    default parallelism (one per core) without touching the caller's
+    settings. A restart keeps the count recorded in its checkpoint."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    return session
+
+
 def _start(writer, base: str, trigger: dict | None):
     writer = writer.option("checkpointLocation", f"{base}/checkpoint")
     return writer.trigger(**(trigger or {"availableNow": True}))
@@ -79,7 +89,7 @@ def start_usage_dedup(spark: SparkSession, source: str, base: str, trigger: dict
 
 def stream_usage_dedup(spark: SparkSession, root: str) -> DataFrame:
     base = job_path(spark, "streams", f"usage_dedup-{_tag(root)}")
-    _run(start_usage_dedup(spark, root, base))
+    _run(start_usage_dedup(_stream_session(spark), root, base))
     return spark.read.schema(schemas.USAGE).parquet(f"{base}/out")
 
 
@@ -149,7 +159,7 @@ def start_usage_hourly(spark: SparkSession, source: str, base: str, trigger: dic
 
 def stream_usage_hourly(spark: SparkSession, root: str) -> DataFrame:
     base = job_path(spark, "streams", f"usage_hourly-{_tag(root)}")
-    _run(start_usage_hourly(spark, root, base))
+    _run(start_usage_hourly(_stream_session(spark), root, base))
     return read_latest(spark, f"{base}/hourly")
 
 
@@ -191,7 +201,7 @@ def start_order_activation_join(
 
 def stream_order_activation_join(spark: SparkSession, root: str) -> DataFrame:
     base = job_path(spark, "streams", f"order_activation_join-{_tag(root)}")
-    _run(start_order_activation_join(spark, root, base))
+    _run(start_order_activation_join(_stream_session(spark), root, base))
     return spark.read.parquet(f"{base}/out")
 
 
@@ -264,7 +274,7 @@ def start_failure_alerts(
 
 def stream_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
     base = job_path(spark, "streams", f"failure_alerts-{_tag(root)}")
-    _run(start_failure_alerts(spark, root, base))
+    _run(start_failure_alerts(_stream_session(spark), root, base))
     return read_latest(spark, f"{base}/alerts")
 
 
@@ -335,7 +345,7 @@ def start_enriched_sink(spark: SparkSession, source: str, base: str, trigger: di
 
 def stream_enriched_sink(spark: SparkSession, root: str) -> DataFrame:
     base = job_path(spark, "streams", f"enriched_sink-{_tag(root)}")
-    _run(start_enriched_sink(spark, root, base))
+    _run(start_enriched_sink(_stream_session(spark), root, base))
     return spark.read.parquet(f"{base}/enriched").drop(BUCKET)
 
 
@@ -448,7 +458,7 @@ def read_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
 def stream_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPIs kept current as orders and attempts stream in."""
     base = job_path(spark, "streams", f"daily_kpis-{_tag(root)}")
-    _run(start_daily_kpis(spark, root, base))
+    _run(start_daily_kpis(_stream_session(spark), root, base))
     return read_daily_kpis(spark, base)
 
 
