@@ -37,7 +37,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 # Folder under the shared folder that holds this library's job state; bump the
 # suffix when the layout of stored state changes incompatibly.
-STATE_FOLDER = "simsight-state-v5"
+STATE_FOLDER = "simsight-state-v6"
 
 
 def job_path(spark: SparkSession, *parts: str) -> str:

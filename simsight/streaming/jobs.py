@@ -114,17 +114,20 @@ def _hourly_sink(base: str):
             merged = merged.unionByName(rows.select(*old.columns))
         merged = merged.checkpoint()
         overwrite_partitions(merged, store, ["day"])
-        # one row per hour: small enough to re-derive whole and publish as a new version
-        summary = (
-            spark.read.parquet(store)
-            .groupBy("window_start")
-            .agg(
-                F.sum("sessions").alias("sessions"),
-                F.count(F.lit(1)).alias("active_customers"),
-                F.sum("total_bytes").cast("bigint").alias("total_bytes"),
-            )
+        # the touched days are complete in `merged`: recompute their hours and
+        # carry the other hours over from the previous version (one row per hour)
+        fresh = merged.groupBy("window_start").agg(
+            F.sum("sessions").alias("sessions"),
+            F.count(F.lit(1)).alias("active_customers"),
+            F.sum("total_bytes").cast("bigint").alias("total_bytes"),
         )
-        write_version(summary, hourly)
+        previous = latest_version(spark, hourly)
+        if previous is not None:
+            kept = spark.read.parquet(previous).join(
+                days, F.to_date(F.col("window_start")) == F.col("day"), "left_anti"
+            )
+            fresh = kept.unionByName(fresh)
+        write_version(fresh, hourly)
 
     return write
 
@@ -136,8 +139,8 @@ def start_usage_hourly(spark: SparkSession, source: str, base: str, trigger: dic
     Sessions are de-duplicated within the watermark, then counted per (hour,
     customer) in Spark's state store; each micro-batch upserts the changed
     (hour, customer) rows into a store partitioned by day (rewriting only
-    the touched days) and publishes the per-hour summary, one row per hour,
-    as a new table version.
+    the touched days) and publishes a new version of the per-hour summary in
+    which only the hours of those days are recomputed.
     Rows later than the allowed lateness are dropped by the watermark.
     """
     from simsight.settings import ensure_checkpoint_dir
