@@ -3,6 +3,8 @@ error each job states."""
 
 import math
 
+import pytest
+
 from simsight.operators import approx
 from tests.compare import duck
 
@@ -33,9 +35,11 @@ def test_quantiles_within_rank_error(spark, sf001):
             assert lo - slack <= q * n <= hi + slack, (model, name, v)
 
 
-def test_daily_active_customers_within_error(spark, sf001):
-    got = {r["date"]: r for r in approx.approx_daily_active_customers(spark, sf001).collect()}
-    con = duck(sf001)
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_daily_active_customers_within_error(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    got = {r["date"]: r for r in approx.approx_daily_active_customers(spark, folder).collect()}
+    con = duck(folder)
     exact = con.execute(
         "SELECT CAST(timestamp AS DATE), COUNT(DISTINCT session_id), COUNT(DISTINCT customer_id) "
         "FROM esim_usage GROUP BY 1"
@@ -48,9 +52,11 @@ def test_daily_active_customers_within_error(spark, sf001):
         assert abs(row["active_customers_estimate"] - customers) <= tol
 
 
-def test_heavy_hitters_bounds(spark, sf001):
-    got = {r["customer_id"]: r["sessions_estimate"] for r in approx.approx_heavy_hitters(spark, sf001).collect()}
-    con = duck(sf001)
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_heavy_hitters_bounds(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    got = {r["customer_id"]: r["sessions_estimate"] for r in approx.approx_heavy_hitters(spark, folder).collect()}
+    con = duck(folder)
     counts = dict(
         con.execute("SELECT customer_id, COUNT(*) FROM (SELECT DISTINCT * FROM esim_usage) GROUP BY 1").fetchall()
     )
