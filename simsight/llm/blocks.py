@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,6 +102,38 @@ def ask_again(blocks: DataFrame, replies: DataFrame, question: Callable[[pa.Tabl
     return finish(blocks, replies, run, MESSAGE)
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of at most about BLOCK_CHARS bytes of text, or one document."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < batch.num_rows:
+        before = ends[at - 1] if at else 0
+        upto = max(at + 1, int(np.searchsorted(ends, before + BLOCK_CHARS, "right")))
+        yield batch.slice(at, upto - at)
+        at = upto
+
+
+def survey(docs: DataFrame, count: Callable[[pa.RecordBatch], Keyed], segments: int) -> DataFrame:
+    """Sends what `count` makes of the documents to the segments, for questions that need no reply to them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield from messages(-1, count(part), segments).to_batches()
+
+    return docs.mapInArrow(run, MESSAGE)
+
+
+def summarise(asked: DataFrame, reduce: np.ufunc, work: Callable[[int, Keyed], pa.Table], schema: str) -> DataFrame:
+    """What `work` makes of each segment's number, distinct keys and their values, reduced over all messages."""
+
+    def run(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+        sent = list(unpack(table))
+        return work(key[0].as_py(), distinct(np.concatenate([k for _, k, _ in sent]), np.concatenate([v for _, _, v in sent]), reduce))
+
+    return asked.groupBy("segment").applyInArrow(run, schema)
+
+
 def reply(asked: DataFrame, reduce: np.ufunc, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """Reduces each key's values over all blocks and tells the blocks the result.
 

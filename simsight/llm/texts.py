@@ -14,17 +14,14 @@ def read_table(spark: SparkSession, root: str, name: str, *columns: str) -> Data
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").select(*columns)
 
 
-def lower_ascii(text: bytes) -> bytes:
-    """A-Z in lower case, every other byte unchanged."""
-    return text.lower()
-
-
-def words(text: str | None) -> list[bytes]:
+def words(text: str | None, lower: bool = False) -> list[bytes]:
     """Words in UTF-8: maximal runs of characters other than space and the controls 9 to 13.
 
-    `bytes.split` separates at exactly these six characters.
+    `bytes.split` separates at exactly these six characters, and `bytes.lower`
+    changes A-Z alone.
     """
-    return text.encode("utf-8", "surrogatepass").split() if text else []
+    raw = text.encode() if text else b""
+    return raw.lower().split() if lower else raw.split()
 
 
 def fingerprints(tokens: list[bytes]) -> np.ndarray:
