@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BLOCK_CHARS = 8_000_000
 LEAST_BLOCKS = 64
@@ -155,7 +156,7 @@ def reply(asked: DataFrame, reduce: np.ufunc, wanted: Callable[[np.ndarray, np.n
     return asked.groupBy("segment").applyInArrow(run, MESSAGE)
 
 
-def finish(blocks: DataFrame, replies: DataFrame, work: Callable[[pa.Table, Keyed], pa.Table], schema: str) -> DataFrame:
+def finish(blocks: DataFrame, replies: DataFrame, work: Callable[[pa.Table, Keyed], pa.Table], schema: str | StructType) -> DataFrame:
     """Brings the replies to their blocks' documents and returns what `work` makes of both."""
 
     def run(documents: pa.Table, told: pa.Table) -> pa.Table:

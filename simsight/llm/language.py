@@ -51,6 +51,25 @@ def fit(labelled: DataFrame) -> dict[str, bytes]:
     return {lang: b" ".join(of_lang) for lang, of_lang in sorted(texts.items())}
 
 
+class Identifier:
+    """One zstandard encoder per language."""
+
+    def __init__(self, dictionaries: dict[str, bytes]):
+        content = {lang: zstandard.ZstdCompressionDict(c, dict_type=zstandard.DICT_TYPE_RAWCONTENT) for lang, c in dictionaries.items()}
+        self.encoders = {lang: zstandard.ZstdCompressor(level=3, dict_data=c, write_content_size=False) for lang, c in content.items()}
+
+    def __call__(self, text: str | None) -> tuple[str, float, bool]:
+        """Language, score, and whether the prediction is rejected."""
+        letters = plain(text)
+        if not letters or not self.encoders:
+            return UNKNOWN, 0.0, True
+        sizes = sorted((len(encoder.compress(letters)), lang) for lang, encoder in self.encoders.items())
+        if len(sizes) == 1:
+            return sizes[0][1], 1.0, False
+        lead = 1 - sizes[0][0] / sizes[1][0]
+        return sizes[0][1], lead / (lead + 0.05), lead < LEAST_LEAD
+
+
 def identify(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
     """The language of each text: doc_id, lang_pred, score, rejected.
 
@@ -61,27 +80,9 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coders = {
-            lang: zstandard.ZstdCompressor(
-                level=3,
-                dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
-                write_content_size=False,
-            )
-            for lang, content in dictionaries.items()
-        }
-
-        def predict(text: str | None) -> tuple[str, float, bool]:
-            letters = plain(text)
-            if not letters or not coders:
-                return UNKNOWN, 0.0, True
-            sizes = sorted((len(coder.compress(letters)), lang) for lang, coder in coders.items())
-            if len(sizes) == 1:
-                return sizes[0][1], 1.0, False
-            lead = 1 - sizes[0][0] / sizes[1][0]
-            return sizes[0][1], lead / (lead + 0.05), lead < LEAST_LEAD
-
+        identifier = Identifier(dictionaries)
         for batch in batches:
-            found = [predict(text.as_py()) for text in batch.column("text")]
+            found = [identifier(text.as_py()) for text in batch.column("text")]
             langs, scores, rejected = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())],
@@ -91,6 +92,17 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double, rejected boolean")
 
 
+def accepted(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
+    """The rows, with all their columns, whose language `identify` doesn't reject."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        identifier = Identifier(dictionaries)
+        for batch in batches:
+            yield batch.filter(pa.array([not identifier(text.as_py())[2] for text in batch.column("text")], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def is_held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document stays out of training, to measure accuracy on it."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))

@@ -174,6 +174,12 @@ def group(docs: DataFrame) -> DataFrame:
     )
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows, with all their columns, of one document per group; of equal rows one stays."""
+    copies = group(docs).where("NOT kept").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns).distinct()
+
+
 def grouped_documents(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document; the smallest doc_id of each group is kept."""
     return group(read_table(spark, root, "documents", "doc_id", "text"))

@@ -22,9 +22,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from simsight.llm import blocks
-from simsight.llm.texts import U64, combine, fingerprints, read_table, scramble, sliding, words
+from simsight.llm.texts import U64, combine, fingerprints, read_table, scramble, sliding, with_text, words
 
 WINDOW_WORDS = 13
 ROUNDS = 6
@@ -167,19 +168,19 @@ def _rest(text: str | None, of_text: list[bytes], covered: np.ndarray, keep_spac
     return margin + b"".join(compress(_WORD_AND_SPACE.findall(raw), ~covered))
 
 
-def without_repeats(docs: DataFrame, size: int = WINDOW_WORDS, keep_spacing: bool = True) -> DataFrame:
+def without_repeats(docs: DataFrame, size: int = WINDOW_WORDS, keep_spacing: bool = True, *also: str) -> DataFrame:
     """Each document without the words that a window shared with an earlier document covers.
 
     Takes doc_id and text. A window is `size` consecutive words of one document;
     it repeats when the same words also stand in a document with a smaller
-    doc_id. Returns one row per input row: doc_id, n_words, n_removed and
-    kept_text. That is the text without the removed words and the white space
+    doc_id. Returns one row per input row: doc_id, n_words, n_removed,
+    kept_text and the columns named in `also`. kept_text is the text without the removed words and the white space
     after them or, without `keep_spacing`, the words that stay joined by single
     spaces. A null text has no words and stays null. Rows with one doc_id never
     count as earlier than each other, so repeated rows get equal results. Null
     doc_ids come after all others. An empty table gives an empty one.
     """
-    dealt, count = blocks.in_blocks(docs, "doc_id", "text")
+    dealt, count = blocks.in_blocks(docs, "doc_id", "text", *also)
     symbols = blocks.reply(
         blocks.ask(dealt, lambda table: _ask_symbols(table, size), count), np.add, lambda sent, result: result > 1
     )
@@ -195,10 +196,18 @@ def without_repeats(docs: DataFrame, size: int = WINDOW_WORDS, keep_spacing: boo
                 "n_words": pa.array(map(len, w.words), pa.int64()),
                 "n_removed": pa.array([int(c.sum()) for c in covered], pa.int64()),
                 "kept_text": pa.array([_rest(*x, keep_spacing) for x in zip(texts, w.words, covered)], pa.string()),
+                **{name: table.column(name) for name in also},
             }
         )
 
-    return blocks.finish(dealt, earlier, remove, "doc_id long, n_words long, n_removed long, kept_text string")
+    schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, kept_text string")
+    return blocks.finish(dealt, earlier, remove, StructType(schema.fields + [docs.schema[name] for name in also]))
+
+
+def shortened(docs: DataFrame) -> DataFrame:
+    """The rows with all their columns, `text` without what repeats an earlier document."""
+    rest = without_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")), WINDOW_WORDS, True, "row")
+    return with_text(rest, F.col("kept_text"), "row")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

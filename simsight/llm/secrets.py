@@ -14,7 +14,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simsight.llm.texts import read_table
+from simsight.llm.texts import read_table, with_text
 
 # Kind, pattern, the group whose length counts, and its least length; in the order that breaks ties.
 PATTERNS = [
@@ -137,14 +137,14 @@ def random_spans(text: Column, known: Column, ratios: list[float]) -> Column:
     return F.filter(found, apart)
 
 
-def scan(docs: DataFrame, ratios: list[float]) -> DataFrame:
-    """The secrets of each text: doc_id, text, known (by pattern) and spans (all).
+def scan(docs: DataFrame, ratios: list[float], key: str = "doc_id") -> DataFrame:
+    """The secrets of each text: the key column, text, known (by pattern) and spans (all).
 
     Spans are structs of start, kind (a place in KINDS) and end, in characters,
     the end exclusive, sorted by start and then kind. A null text counts as
     empty and has none. One row comes back for each input row.
     """
-    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    found = docs.select(key, F.coalesce("text", F.lit("")).alias("text"))
     found = found.withColumn("known", pattern_spans(F.col("text")))
     return found.withColumn("spans", F.array_sort(F.concat("known", random_spans(F.col("text"), F.col("known"), ratios))))
 
@@ -163,6 +163,12 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
 
 
+def without_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
+    """The rows with all their columns, each secret in `text` replaced by a mark; a null text stays null."""
+    found = scan(docs.select(F.struct("*").alias("row"), "text"), ratios, "row")
+    return with_text(found, F.when(F.col("row.text").isNotNull(), redact(F.col("text"), F.col("spans"))), "row")
+
+
 def _written(spans: Column) -> Column:
     """kind:start:end of each span, comma-joined."""
     kinds = F.array(*map(F.lit, KINDS))

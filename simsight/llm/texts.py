@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 U64 = np.uint64
@@ -14,6 +15,12 @@ def read_table(spark: SparkSession, root: str, name: str, *columns: str) -> Data
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").select(*columns)
 
 
+def with_text(docs: DataFrame, text: Column, row: str) -> DataFrame:
+    """The struct column `row` as columns again, in their order, with the text replaced and n_chars, if there, its length."""
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return docs.select(*(changed.get(name, F.col(row)[name]).alias(name) for name in docs.schema[row].dataType.names))
+
+
 def words(text: str | None, lower: bool = False) -> list[bytes]:
     """Words in UTF-8: maximal runs of characters other than space and the controls 9 to 13.
 
