@@ -5,9 +5,12 @@ a class and are handled as one. Signatures put similar classes into a common
 band with near certainty; every link is then confirmed on the full sets.
 
 Groups of copies can be large, so a band doesn't pair all its members: each is
-first compared with the band's smallest doc_id. Only bands whose members are
-then still in different groups compare the members across these groups, as
-further links inside a group would change nothing.
+first compared with the member that has most company in all its bands, as the
+original of many copies has. Further links inside a group would change nothing.
+So only bands whose members are then still in different groups compare their
+members' signatures across these groups, in blocks, and pass on the pairs that
+could be similar enough: at first each member's best ones, which joins most
+groups, and then all pairs that are left.
 """
 
 from __future__ import annotations
@@ -29,6 +32,12 @@ LEAST_PERCENT = 75
 BANDS, BAND_RANKS = 40, 5
 SIGNATURE = BANDS * BAND_RANKS
 CHUNK = 4096
+# Signatures of sets with similarity 0.75 agree in fewer places than this once in about 1,000 times.
+LEAST_AGREEMENT = 0.66
+# Members of one band that are compared with as many others at once.
+BLOCK_MEMBERS = 1_000
+# How many of its likeliest partners in a block each member is compared with at first.
+BEST_PARTNERS = 3
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -77,20 +86,23 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, set_hash (equal for equal sets) and bands of each document."""
+    """doc_id, n_shingles, set_hash (equal for equal sets), bands, and marks (a byte for each rank) of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, hashes, bands = [], [], []
+            counts, hashes, bands, marks = [], [], [], []
             for text in batch.column("text"):
                 found = shingles(text.as_py())
                 counts.append(len(found))
                 hashes.append(int(scramble(found).sum().view(np.int64)) if len(found) else None)
-                bands.append(band_keys(super_min_hash(found)).view(np.int64) if len(found) else None)
-            arrays = [pa.array(counts, pa.int64()), pa.array(hashes, pa.int64()), pa.array(bands, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", "n_shingles", "set_hash", "bands"])
+                signature = super_min_hash(found) if len(found) else None
+                bands.append(None if signature is None else band_keys(signature).view(np.int64))
+                marks.append(None if signature is None else (scramble(signature.view(U64)) >> U64(56)).astype(np.uint8).tobytes())
+            arrays = [pa.array(counts, pa.int64()), pa.array(hashes, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", "n_shingles", "set_hash", "bands", "marks"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_hash long, bands array<long>")
+    schema = "doc_id long, n_shingles long, set_hash long, bands array<long>, marks binary"
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -119,13 +131,57 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of doc_ids that are linked."""
-    # Only a set's size decides whether two sets can be similar, so only documents in pairs are read in full.
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    involved = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct()
     sets = shingle_sets(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"))
     both = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b")
     return both.select("a", "b", "one", "other").mapInArrow(_similar, "a long, b long")
 
 
+def _likely(table: pa.Table, best: int | None) -> pa.Table:
+    """Pairs of a band's members in different groups whose signatures agree well enough; all, or each member's best.
+
+    The table has whole blocks: band, one and two name a block, and its rows have
+    `chunk` one or two.
+    """
+    order = table.sort_by([("band", "ascending"), ("one", "ascending"), ("two", "ascending")])
+    band, one, two, chunk, ids, groups = (order.column(c).to_numpy() for c in ("band", "one", "two", "chunk", "doc_id", "component"))
+    marks = np.frombuffer(b"".join(order.column("marks").to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+    new = (band[1:] != band[:-1]) | (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+    pairs = []
+    for low, high in zip(np.append(0, np.flatnonzero(new) + 1), np.append(np.flatnonzero(new) + 1, len(band))):
+        rows = np.arange(low, high)
+        first, second = rows[chunk[low:high] == one[low]], rows[chunk[low:high] == two[low]]
+        for x in first:
+            others = second[groups[second] != groups[x]]
+            if one[low] == two[low]:
+                others = others[others > x]
+            agreement = (marks[others] == marks[x]).sum(axis=1)
+            likeliest = np.argsort(-agreement, kind="stable")[:best]
+            alike = others[likeliest[agreement[likeliest] >= LEAST_AGREEMENT * SIGNATURE]]
+            pairs.append(np.stack([np.minimum(ids[x], ids[alike]), np.maximum(ids[x], ids[alike])]))
+    found = np.unique(np.hstack(pairs), axis=1) if pairs else np.empty((2, 0), np.int64)
+    return pa.table({"a": found[0], "b": found[1]})
+
+
+def across_groups(members: DataFrame, best: int | None) -> DataFrame:
+    """Pairs (a, b) of likely similar documents that share a band but not a component.
+
+    Takes band, doc_id, component and marks. Large bands are cut into chunks, and
+    each pair of chunks is a block; small blocks share a task.
+    """
+    bands = members.groupBy("band").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.ceil(F.count("*") / BLOCK_MEMBERS).alias("chunks")
+    )
+    mixed = members.join(bands.where("x < y").select("band", "chunks"), "band")
+    mixed = mixed.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), "chunks")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
+    )
+    blocks = mixed.withColumns({"one": F.least("chunk", "other"), "two": F.greatest("chunk", "other")}).checkpoint()
+    tasks = -(-blocks.count() // (4 * BLOCK_MEMBERS)) or 1
+    blocks = blocks.withColumn("task", F.pmod(F.xxhash64("band", "one", "two"), F.lit(tasks)))
+    return blocks.groupBy("task").applyInArrow(lambda table: _likely(table, best), "a long, b long").distinct()
+
+
 def group(docs: DataFrame) -> DataFrame:
     """Groups of near-duplicate documents: doc_id, n_shingles, component_id, kept.
 
@@ -140,32 +196,29 @@ def group(docs: DataFrame) -> DataFrame:
     usable = signed.where("set_hash IS NOT NULL AND doc_id IS NOT NULL")
     classes = usable.groupBy("set_hash").agg(F.min("doc_id").alias("first"))
     same = usable.join(classes, "set_hash").where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    firsts = usable.join(classes, "set_hash").where("doc_id = first")
+    firsts = usable.join(classes, "set_hash").where("doc_id = first").select("doc_id", "bands", "marks")
     members = firsts.select("doc_id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    members = members.join(shared, "band").select("band", "low", "doc_id").distinct().checkpoint()
-
-    stars = members.where("doc_id <> low").select(F.col("low").alias("a"), F.col("doc_id").alias("b")).distinct()
+    shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = members.join(shared, "band").checkpoint()
+
+    company = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
+    known = members.join(company, "doc_id")
+    centres = known.groupBy("band").agg(F.max(F.struct("company", F.negate("doc_id").alias("id"))).alias("most"))
+    stars = members.join(centres, "band").select("doc_id", F.negate("most.id").alias("centre")).where("doc_id <> centre")
+    stars = stars.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct().checkpoint()
     links = same.unionAll(confirmed(stars, docs)).checkpoint()
     found = components(links)
 
-    placed = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = placed.select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
-    apart = placed.join(mixed, "band", "left_semi")
-    pairs = (
-        apart.toDF("band", "a", "of_a")
-        .join(apart.toDF("band", "b", "of_b"), "band")
-        .where("of_a < of_b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-        .join(stars, ["a", "b"], "left_anti")
-        .checkpoint()
-    )
-    if not pairs.isEmpty():
-        more = confirmed(pairs, docs).checkpoint()
-        if not more.isEmpty():
-            found = components(links.unionAll(more))
+    tested = stars
+    members = members.join(firsts.select("doc_id", "marks"), "doc_id").select("doc_id", "band", "marks")
+    for best in (BEST_PARTNERS, None):
+        placed = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        pairs = across_groups(placed.withColumn("component", F.coalesce("component", "doc_id")), best)
+        pairs = pairs.join(tested, ["a", "b"], "left_anti").checkpoint()
+        if not pairs.isEmpty():
+            tested = tested.unionAll(pairs)
+            links = links.unionAll(confirmed(pairs, docs)).checkpoint()
+            found = components(links)
 
     result = signed.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
