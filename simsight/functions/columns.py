@@ -17,7 +17,7 @@ FAILED = "FAILED"
 
 # Accepted raw time text: yyyy-MM-dd, 'T' or a space, HH:mm:ss, then an
 # optional fraction of up to six digits. Anything else is not a time.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _col(c) -> Column:
@@ -37,7 +37,7 @@ def parse_event_time(c) -> Column:
 
 def event_time_sql(column: str) -> str:
     """DuckDB text of `parse_event_time`, for SQL statements of the same jobs."""
-    pattern = EVENT_TIME_PATTERN.strip("^$")
+    pattern = EVENT_TIME_PATTERN.removeprefix("^").removesuffix(r"\z")
     return (
         f"CASE WHEN regexp_full_match({column}, '{pattern}') "
         f"THEN TRY_CAST({column} AS TIMESTAMP) END"
@@ -61,7 +61,7 @@ def percent(part, whole) -> Column:
 
 def smdp_host(c="smdp_address") -> Column:
     """Provisioning host compared without case or surrounding white space."""
-    return F.lower(F.trim(_col(c)))
+    return F.lower(F.btrim(_col(c), F.lit(" \t\n\v\f\r")))
 
 
 def model_key(c="device_model") -> Column:

@@ -72,12 +72,11 @@ def misra_gries_partition(k: int):
             total += len(pdf)
             vc = pdf["customer_id"].value_counts()
             counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is not None and len(counts) > 0:
-            counts = counts.sort_values(ascending=False)
-            if len(counts) > k:
-                cut = counts.iloc[k]
-                counts = counts.iloc[:k] - cut
+            if len(counts) > k:  # never more than k counters are kept from one batch to the next
+                counts = counts.sort_values(ascending=False)
+                counts = counts.iloc[:k] - counts.iloc[k]
                 counts = counts[counts > 0]
+        if counts is not None and len(counts) > 0:
             yield pd.DataFrame({"customer_id": counts.index.astype(object), "n": counts.values.astype("int64")})
         yield pd.DataFrame({"customer_id": [None], "n": [total]})
 
@@ -92,8 +91,8 @@ def approx_heavy_hitters(spark: SparkSession, root: str, share: float = 0.01, er
     n_p/(k+1). Summing the summaries per customer under-counts by at most
     N/(k+1) <= error * N, so every customer above share * N has an estimate
     above (share - error) * N, and every reported one truly holds more than
-    (share - error) * N sessions. Memory per task is bounded by its
-    partition; only summaries cross the shuffle.
+    (share - error) * N sessions. A task keeps at most k
+    counters between batches; only summaries cross the shuffle.
     """
     import math
 
@@ -119,18 +118,19 @@ def approx_heavy_hitters(spark: SparkSession, root: str, share: float = 0.01, er
 def sampled_success_rate(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Per-model success rates estimated from a seeded 1% sample of enriched rows.
 
-    Each raw row gets an identifier from its position in the input
-    (`monotonically_increasing_id` at the scan), and an enriched row is kept
-    when a seeded hash of its (order row, attempt row) identifiers falls below
-    `fraction`: independent per row, identical copies included, and the same
-    for the same input and seed.
+    Identical enriched rows are counted and numbered. A row is kept when a
+    seeded hash of its content and its number falls below `fraction`. So draws
+    are independent, copies included, and the same rows and seed always give
+    the same sample, however the input is stored or split.
     """
-    orders = parse_orders(read_raw(spark, root, "esim_orders")).withColumn("_oid", F.monotonically_increasing_id())
-    acts = parse_activations(read_raw(spark, root, "esim_activations")).withColumn(
-        "_aid", F.monotonically_increasing_id()
-    )
-    e = enrich(orders, acts).where(F.col("order_id").isNotNull())
-    h = F.xxhash64(F.lit(seed), F.col("_oid"), F.coalesce(F.col("_aid"), F.lit(-1)))
+    orders = parse_orders(read_raw(spark, root, "esim_orders"))
+    acts = parse_activations(read_raw(spark, root, "esim_activations"))
+    rows = enrich(orders, acts).where(F.col("order_id").isNotNull())
+    e = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    e = e.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    # absent values are marked, as a hash passes over them
+    content = F.concat_ws("\x01", *(F.coalesce(F.col(c).cast("string"), F.lit("\x02")) for c in rows.columns))
+    h = F.xxhash64(F.lit(seed), content, F.col("_copy"))
     u = F.pmod(h, F.lit(1 << 40)) / float(1 << 40)
     sample = e.where(u < fraction)
     scale = round(1.0 / fraction)

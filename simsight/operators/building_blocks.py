@@ -5,8 +5,6 @@ window total, a rounding rule) so each can be checked on its own. Each
 applies the same expression the composite jobs use, not a copy of it.
 """
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,20 +14,16 @@ from simsight.operators import generators
 from simsight.operators.kpis import DAILY_KPIS_SQL, DEVICE_STATS_SQL, daily_kpis, device_stats
 from simsight.operators.reports import latency_category
 from simsight.plans.batch import DEFAULT_DATABASE
-from simsight.settings import job_path, work_root
+from simsight.settings import fresh_path, work_root
 from simsight.sources.csv import read_csv, write_csv
 from simsight.sources.raw import read_raw
 from simsight.sources.tables import overwrite_table, read_table
 
 
-def _tag(root: str) -> str:
-    return hashlib.sha1(root.encode()).hexdigest()[:10]
-
-
 def _csv_round_trip(spark: SparkSession, root: str, name: str) -> DataFrame:
-    path = job_path(spark, "csv", f"{name}-{_tag(root)}.csv")
+    path = fresh_path(spark, "csv", f"{name}")
     write_csv(read_raw(spark, root, name), path)
-    return read_csv(spark, path, schemas.RAW[name])
+    return read_csv(spark, path, schemas.RAW[name], multi_line=True)
 
 
 def scan_orders_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -59,11 +53,9 @@ def write_device_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_table(spark: SparkSession, root: str) -> DataFrame:
-    """The stored daily_kpis table read by name (published first if absent)."""
-    name = f"{DEFAULT_DATABASE}.daily_kpis"
-    if not spark.catalog.tableExists(name):
-        return write_daily_kpis(spark, root)
-    return read_table(spark, name)
+    """The daily_kpis table of these feeds, published and then read by name."""
+    overwrite_table(daily_kpis(spark, root), "daily_kpis", DEFAULT_DATABASE, _warehouse(spark))
+    return read_table(spark, f"{DEFAULT_DATABASE}.daily_kpis")
 
 
 def status_equals(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Exports: raw feeds as headed CSV folders, and the enriched table as a
 folder partitioned by order date for readers that prune by date."""
 
-import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +8,13 @@ from pyspark.sql import functions as F
 
 from simsight import schemas
 from simsight.operators.enrich import ENRICHED_SQL, enrich_orders
-from simsight.settings import job_path
+from simsight.settings import fresh_path
 from simsight.sources.csv import read_csv, write_csv
 from simsight.sources.raw import read_raw
 
 RAW_TABLES = ["esim_orders", "esim_activations", "esim_usage"]
 
 
-def _tag(root: str) -> str:
-    return hashlib.sha1(root.encode()).hexdigest()[:10]
-
-
 def export_csv_tables(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Write each raw feed under `root` to `<target>/<name>.csv` (a folder
     replaced whole) and return the rows each folder holds when read back."""
@@ -27,7 +22,7 @@ def export_csv_tables(spark: SparkSession, root: str, target: str) -> DataFrame:
     for name in RAW_TABLES:
         path = f"{target.rstrip('/')}/{name}.csv"
         write_csv(read_raw(spark, root, name), path)
-        back = read_csv(spark, path, schemas.RAW[name])
+        back = read_csv(spark, path, schemas.RAW[name], multi_line=True)
         written = back.agg(F.count(F.lit(1)).alias("rows_written"))
         counts.append(written.select(F.lit(name).alias("table_name"), "rows_written"))
     return reduce(DataFrame.unionByName, counts)
@@ -35,7 +30,7 @@ def export_csv_tables(spark: SparkSession, root: str, target: str) -> DataFrame:
 
 def export_raw_csv(spark: SparkSession, root: str) -> DataFrame:
     """Export the raw feeds as CSV folders under the shared folder."""
-    return export_csv_tables(spark, root, job_path(spark, "exports", f"raw-{_tag(root)}"))
+    return export_csv_tables(spark, root, fresh_path(spark, "exports", "raw"))
 
 
 def write_enriched_by_date(enriched: DataFrame, path: str) -> None:
@@ -52,7 +47,7 @@ def write_enriched_by_date(enriched: DataFrame, path: str) -> None:
 
 def partitioned_enriched_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the enriched table partitioned by order date; return rows per partition."""
-    path = job_path(spark, "exports", f"enriched-{_tag(root)}")
+    path = fresh_path(spark, "exports", "enriched")
     write_enriched_by_date(enrich_orders(spark, root), path)
     back = spark.read.parquet(path)
     return back.groupBy(F.col("order_date").cast("date").alias("order_date")).agg(

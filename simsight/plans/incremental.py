@@ -7,8 +7,6 @@
 - keep a versioned device history per customer (keyed upsert).
 """
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,15 +14,11 @@ from simsight.functions import descending_text, event_time_sql, is_success, pars
 from simsight.operators.enrich import enrich, enrich_raw
 from simsight.operators.kpis import DAILY_KPIS_SQL, daily_kpis_of
 from simsight.plans.keyed import BUCKET, upsert_by_bucket
-from simsight.settings import job_path
+from simsight.settings import ensure_checkpoint_dir, fresh_path
 from simsight.sources.raw import parse_activations, parse_orders, read_raw
 from simsight.sources.tables import overwrite_partitions, path_exists
 
 
-def _tag(root: str) -> str:
-    return hashlib.sha1(root.encode()).hexdigest()[:10]
-
-
 def order_dates_touched(orders_all: DataFrame, new_orders: DataFrame, new_attempts: DataFrame) -> DataFrame:
     """Order dates whose KPIs a batch can change: dates of its orders and of
     the orders its attempts attach to (NULL date included)."""
@@ -45,9 +39,10 @@ def merge_daily_kpis(
     """Recompute the KPI rows of the touched dates over all rows and replace
     just those date partitions (dynamic partition overwrite)."""
     touched = order_dates_touched(orders_all, new_orders, new_attempts).withColumnRenamed("date", "touched")
-    fresh = daily_kpis_of(enrich_raw(orders_all, attempts_all))
-    # null-safe match, so the NULL-date row is replaced like any other date
-    changed = fresh.join(touched, fresh["date"].eqNullSafe(touched["touched"]), "left_semi")
+    # only the orders of these dates are joined; the match is null-safe, so the
+    # NULL-date row is replaced like any other date
+    of_date = F.to_date(parse_event_time("order_timestamp")).eqNullSafe(F.col("touched"))
+    changed = daily_kpis_of(enrich_raw(orders_all.join(touched, of_date, "left_semi"), attempts_all))
     # one row per date, already grouped by date
     overwrite_partitions(changed, table_path, ["date"], rebalance=False)
 
@@ -55,7 +50,7 @@ def merge_daily_kpis(
 def incremental_daily_kpis_merge(spark: SparkSession, root: str, split: str = "2025-07-01 00:00:00") -> DataFrame:
     """Publish daily KPIs from the rows before `split`, then merge the rest in
     by date; return the stored table."""
-    path = job_path(spark, "tables", f"daily_kpis_incremental-{_tag(root)}")
+    path = fresh_path(spark, "tables", "daily_kpis_incremental")
     orders = read_raw(spark, root, "esim_orders")
     attempts = read_raw(spark, root, "esim_activations")
     cut = F.lit(split).cast("timestamp_ntz")
@@ -66,11 +61,12 @@ def incremental_daily_kpis_merge(spark: SparkSession, root: str, split: str = "2
     first = daily_kpis_of(enrich_raw(o1, a1))
     first.write.mode("overwrite").partitionBy("date").parquet(path)
     merge_daily_kpis(path, orders, attempts, o2, a2)
-    return _read_dated(spark, path)
+    return read_dated(spark, path)
 
 
-def _read_dated(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
+def read_dated(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a date-partitioned daily KPI table; dates without orders are left out."""
+    df = spark.read.parquet(path).where("total_orders IS NOT NULL")
     return df.select(
         F.col("date").cast("date").alias("date"),
         "total_orders",
@@ -82,11 +78,19 @@ def _read_dated(spark: SparkSession, path: str) -> DataFrame:
 
 def backfill_range(table_path: str, orders: DataFrame, attempts: DataFrame, start: str, end: str) -> None:
     """Recompute daily KPIs for dates in [start, end] and replace exactly those
-    partitions; the date filter is pushed below the join on the order side."""
+    partitions; the date filter is pushed below the join on the order side.
+
+    A stored date that has no orders any more gets a row without measures, which
+    readers of the table leave out: its old row must not stay.
+    """
+    ensure_checkpoint_dir(orders.sparkSession)
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
     o = parse_orders(orders)
     o = o.where(F.to_date("order_ts").between(lo, hi))
-    fresh = daily_kpis_of(enrich(o, parse_activations(attempts)))
+    fresh = daily_kpis_of(enrich(o, parse_activations(attempts))).checkpoint()
+    stored = read_dated(orders.sparkSession, table_path).where(F.col("date").between(lo, hi))
+    gone = stored.select("date").join(fresh, "date", "left_anti").checkpoint()
+    fresh = fresh.unionByName(gone, allowMissingColumns=True)
     # one row per date, already grouped by date
     overwrite_partitions(fresh, table_path, ["date"], rebalance=False)
 
@@ -97,13 +101,13 @@ def backfill_daily_kpis_range(
     """Backfill one date range of the date-partitioned daily KPI table; return
     its stored rows in the range. The table is first published whole when it
     does not exist yet."""
-    path = job_path(spark, "tables", f"daily_kpis_by_date-{_tag(root)}")
+    path = fresh_path(spark, "tables", "daily_kpis_by_date")
     orders = read_raw(spark, root, "esim_orders")
     attempts = read_raw(spark, root, "esim_activations")
     if not path_exists(spark, path):
         daily_kpis_of(enrich_raw(orders, attempts)).write.partitionBy("date").parquet(path)
     backfill_range(path, orders, attempts, start, end)
-    stored = _read_dated(spark, path)
+    stored = read_dated(spark, path)
     return stored.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
@@ -147,7 +151,7 @@ def apply_activation_batch(spark: SparkSession, batch: DataFrame, base_path: str
 
 def current_activation_state(spark: SparkSession, root: str) -> DataFrame:
     """Current state per order, maintained by upsert from the raw attempts."""
-    base = job_path(spark, "tables", f"activation_state-{_tag(root)}")
+    base = fresh_path(spark, "tables", "activation_state")
     return apply_activation_batch(spark, read_raw(spark, root, "esim_activations"), base)
 
 
@@ -226,7 +230,7 @@ def apply_history_batch(events: DataFrame, base_path: str, buckets: int = 64) ->
 
 def customer_device_history(spark: SparkSession, root: str) -> DataFrame:
     """Versioned history of each customer's active device model."""
-    base = job_path(spark, "tables", f"device_history-{_tag(root)}")
+    base = fresh_path(spark, "tables", "device_history")
     enriched = enrich_raw(read_raw(spark, root, "esim_orders"), read_raw(spark, root, "esim_activations"))
     return apply_history_batch(success_events(enriched), base)
 

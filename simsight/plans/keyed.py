@@ -41,7 +41,7 @@ def upsert_by_bucket(
     # the touched buckets are at most `buckets` small integers
     touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
     if not touched:
-        return spark.read.parquet(state_path).drop(BUCKET) if path_exists(spark, state_path) else None
+        return (spark.read.parquet(state_path) if path_exists(spark, state_path) else derive(tagged)).drop(BUCKET)
     merged = tagged
     if path_exists(spark, store_path):
         stored = spark.read.parquet(store_path).where(F.col(BUCKET).isin(touched))

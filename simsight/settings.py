@@ -5,6 +5,8 @@ On a cluster this must be a shared, fault-tolerant folder. The session's
 temporary folder.
 """
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
@@ -40,6 +42,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 STATE_FOLDER = "simsight-state-v6"
 
 
+def fresh_path(spark: SparkSession, *parts: str) -> str:
+    """A location under the shared folder that no earlier run has used."""
+    return f"{job_path(spark, *parts)}-{uuid.uuid4().hex}"
+
+
 def job_path(spark: SparkSession, *parts: str) -> str:
     """A location under the shared folder for one job's state or output."""
     return "/".join([work_root(spark), STATE_FOLDER, *parts])

@@ -16,10 +16,14 @@ from simsight.sources.raw import conform
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False) -> DataFrame:
     """Read a headed CSV file or folder. With `schema`, columns are matched by
-    name and cast to the declared types; without, types are inferred."""
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    name and cast to the declared types; without, types are inferred.
+
+    A large file is split among tasks. With `multi_line`, fields may hold line
+    breaks, and each file is then read by one task.
+    """
+    reader = spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     raw = reader.option("inferSchema", False).csv(path)
@@ -54,9 +58,6 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def _iso_text(ts):
     """yyyy-MM-ddTHH:mm:ss, plus the fraction with trailing zeros trimmed when
-    it is not zero."""
-    whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.regexp_replace(F.date_format(ts, "SSSSSS"), "0+$", "")
-    return F.when(ts.isNull(), F.lit(None)).otherwise(
-        F.when(frac == "", whole).otherwise(F.concat(whole, F.lit("."), frac))
-    )
+    it is not zero. The cast keeps zone-less times as they are, whatever the
+    session's time zone; formatting functions would pass through that zone."""
+    return F.translate(ts.cast("string"), " ", "T")

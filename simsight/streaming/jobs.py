@@ -3,8 +3,8 @@ server failure alerts, the enriched sink and continuously published daily KPIs.
 
 Each job has a `start_*` function that takes the source folder and a base
 folder for its checkpoint and output and returns the running query; the
-`(spark, root)` functions run the job over what is in the folder now
-(`availableNow`) and return the resulting table.
+`(spark, root)` functions run the job from the start over what is in the folder
+now (`availableNow`) and return the resulting table.
 
 Sinks are exactly-once: either Spark's file sink (committed through the
 checkpoint) or `foreachBatch` functions whose writes are idempotent, so a
@@ -12,11 +12,10 @@ micro-batch replayed after a failure rewrites the same partitions with the
 same rows.
 """
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from simsight import schemas
 from simsight.functions import (
@@ -32,7 +31,7 @@ from simsight.functions import (
 from simsight.operators.enrich import ENRICHED_SQL, enrich
 from simsight.operators.kpis import DAILY_KPIS_SQL
 from simsight.plans.keyed import BUCKET, bucket_of
-from simsight.settings import job_path
+from simsight.settings import fresh_path
 from simsight.sources.raw import parse_activations
 from simsight.sources.tables import (
     latest_version,
@@ -43,17 +42,14 @@ from simsight.sources.tables import (
 )
 
 
-def _tag(root: str) -> str:
-    return hashlib.sha1(root.encode()).hexdigest()[:10]
-
-
 def raw_stream(spark: SparkSession, source: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A raw feed as a stream: Parquet files named `<name>*.parquet` in the
-    folder `source`, read with the declared schema, in arrival (file) order."""
-    reader = spark.readStream.schema(schemas.RAW[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """A raw feed as a stream: all that is named `<name>*.parquet` in the folder
+    `source`, single files as well as folders of part files, read with the
+    declared schema, in arrival (file) order."""
+    reader = spark.readStream.schema(schemas.RAW[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
+    return reader.parquet(f"{source.rstrip('/')}/{name}*.parquet")
 
 
 def _run(query: StreamingQuery) -> None:
@@ -88,7 +84,7 @@ def start_usage_dedup(spark: SparkSession, source: str, base: str, trigger: dict
 
 
 def stream_usage_dedup(spark: SparkSession, root: str) -> DataFrame:
-    base = job_path(spark, "streams", f"usage_dedup-{_tag(root)}")
+    base = fresh_path(spark, "streams", "usage_dedup")
     _run(start_usage_dedup(_stream_session(spark), root, base))
     return spark.read.schema(schemas.USAGE).parquet(f"{base}/out")
 
@@ -161,7 +157,7 @@ def start_usage_hourly(spark: SparkSession, source: str, base: str, trigger: dic
 
 
 def stream_usage_hourly(spark: SparkSession, root: str) -> DataFrame:
-    base = job_path(spark, "streams", f"usage_hourly-{_tag(root)}")
+    base = fresh_path(spark, "streams", "usage_hourly")
     _run(start_usage_hourly(_stream_session(spark), root, base))
     return read_latest(spark, f"{base}/hourly")
 
@@ -203,7 +199,7 @@ def start_order_activation_join(
 
 
 def stream_order_activation_join(spark: SparkSession, root: str) -> DataFrame:
-    base = job_path(spark, "streams", f"order_activation_join-{_tag(root)}")
+    base = fresh_path(spark, "streams", "order_activation_join")
     _run(start_order_activation_join(_stream_session(spark), root, base))
     return spark.read.parquet(f"{base}/out")
 
@@ -276,7 +272,7 @@ def start_failure_alerts(
 
 
 def stream_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
-    base = job_path(spark, "streams", f"failure_alerts-{_tag(root)}")
+    base = fresh_path(spark, "streams", "failure_alerts")
     _run(start_failure_alerts(_stream_session(spark), root, base))
     return read_latest(spark, f"{base}/alerts")
 
@@ -287,6 +283,10 @@ ORDER_COLS = schemas.ORDERS.fieldNames()
 ATTEMPT_COLS = schemas.ACTIVATIONS.fieldNames()
 
 
+def ddl(schema: StructType) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+
+
 def _order_attempt_sink(base: str, buckets: int):
     """foreachBatch body: keep raw order and attempt rows (repeats included)
     in stores partitioned by order_id bucket and micro-batch id, and rebuild
@@ -313,12 +313,10 @@ def _order_attempt_sink(base: str, buckets: int):
         overwrite_partitions(orders, orders_store, [BUCKET, "_batch"])
         overwrite_partitions(attempts, attempts_store, [BUCKET, "_batch"])
         touched = tagged.select(BUCKET).distinct()
-        o_all = spark.read.parquet(orders_store).join(touched, BUCKET, "left_semi")
-        a_all = (
-            spark.read.parquet(attempts_store).join(touched, BUCKET, "left_semi").drop(BUCKET)
-            if path_exists(spark, attempts_store)
-            else spark.createDataFrame([], schemas.ACTIVATIONS)
-        )
+        # either store may still be empty: their schemas are declared, not read
+        stored = lambda path, raw: spark.read.schema(f"{ddl(raw)}, {BUCKET} INT, _batch BIGINT").parquet(path)
+        o_all = stored(orders_store, schemas.ORDERS).join(touched, BUCKET, "left_semi")
+        a_all = stored(attempts_store, schemas.ACTIVATIONS).join(touched, BUCKET, "left_semi").drop(BUCKET)
         orders_parsed = o_all.select(
             *ORDER_COLS[:-1], parse_event_time("order_timestamp").alias("order_ts"), BUCKET
         )
@@ -347,7 +345,7 @@ def start_enriched_sink(spark: SparkSession, source: str, base: str, trigger: di
 
 
 def stream_enriched_sink(spark: SparkSession, root: str) -> DataFrame:
-    base = job_path(spark, "streams", f"enriched_sink-{_tag(root)}")
+    base = fresh_path(spark, "streams", "enriched_sink")
     _run(start_enriched_sink(_stream_session(spark), root, base))
     return spark.read.parquet(f"{base}/enriched").drop(BUCKET)
 
@@ -460,7 +458,7 @@ def read_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPIs kept current as orders and attempts stream in."""
-    base = job_path(spark, "streams", f"daily_kpis-{_tag(root)}")
+    base = fresh_path(spark, "streams", "daily_kpis")
     _run(start_daily_kpis(_stream_session(spark), root, base))
     return read_daily_kpis(spark, base)
 

@@ -108,3 +108,13 @@ def test_sampled_success_rate_error_and_repeatability(spark, sf001):
         bound = 4 * 100 * math.sqrt(p * (1 - p) / r["sampled_rows"]) + 1
         assert abs(r["estimated_success_rate"] - p * 100) <= bound
         assert r["estimated_total"] == r["sampled_rows"] * 100
+
+
+def test_sample_does_not_depend_on_file_splits(spark, sf001):
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    first = approx.sampled_success_rate(spark, sf001).collect()
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        assert sorted(approx.sampled_success_rate(spark, sf001).collect(), key=str) == sorted(first, key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -73,7 +73,7 @@ def test_merge_twice_is_harmless(spark, sf001, scratch_dir):
     kpis.daily_kpis_of(incremental.enrich_raw(o.limit(0), a.limit(0))).write.partitionBy("date").parquet(path)
     incremental.merge_daily_kpis(path, o, a, o, a)
     incremental.merge_daily_kpis(path, o, a, o, a)
-    assert_same(incremental._read_dated(spark, path), duck(sf001), kpis.DAILY_KPIS_SQL)
+    assert_same(incremental.read_dated(spark, path), duck(sf001), kpis.DAILY_KPIS_SQL)
 
 
 def test_backfill_rewrites_only_range(spark, sf001, scratch_dir):
@@ -87,7 +87,7 @@ def test_backfill_rewrites_only_range(spark, sf001, scratch_dir):
     for d, files in before.items():
         inside = "2025-03-01" <= d[5:] <= "2025-03-31"
         assert (files == after[d]) != inside, d
-    assert_same(incremental._read_dated(spark, path), duck(sf001), kpis.DAILY_KPIS_SQL)
+    assert_same(incremental.read_dated(spark, path), duck(sf001), kpis.DAILY_KPIS_SQL)
 
 
 @pytest.mark.parametrize("folder_name", ["sf001", "odd"])
@@ -132,3 +132,18 @@ def test_export_csv_round_trip(spark, odd, scratch_dir):
 def test_partitioned_export(spark, sf001):
     out = exports.partitioned_enriched_export(spark, sf001)
     assert_same(out, duck(sf001), exports.PARTITIONED_ENRICHED_EXPORT_SQL)
+
+
+def test_backfill_leaves_no_date_without_orders(spark, sf0001, scratch_dir):
+    path = f"{scratch_dir}/by_date"
+    o, a = read_raw(spark, sf0001, "esim_orders"), read_raw(spark, sf0001, "esim_activations")
+    kpis.daily_kpis_of(incremental.enrich_raw(o, a)).write.partitionBy("date").parquet(path)
+    fewer = o.where("NOT coalesce(order_timestamp LIKE '2025-03-1%', false)")
+    incremental.backfill_range(path, fewer, a, "2025-03-01", "2025-03-31")
+    expected = kpis.daily_kpis_of(incremental.enrich_raw(fewer, a))
+    assert incremental.read_dated(spark, path).select("date", "total_orders").exceptAll(expected.select("date", "total_orders")).isEmpty()
+
+
+def test_state_of_no_attempts_is_empty(spark, sf0001, scratch_dir):
+    none = read_raw(spark, sf0001, "esim_activations").limit(0)
+    assert incremental.apply_activation_batch(spark, none, scratch_dir).count() == 0

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from simsight import schemas
-from simsight.sources.csv import read_csv
+from simsight.functions import parse_event_time, smdp_host
+from simsight.sources.csv import read_csv, write_csv
 from simsight.sources.raw import load_usage, read_raw
 
 
@@ -48,3 +49,20 @@ def test_csv_header_only(spark, scratch_dir):
         f.write("order_id,customer_id,device_model,country,order_timestamp\n")
     df = read_csv(spark, path, schemas.ORDERS)
     assert df.count() == 0 and df.columns == schemas.ORDERS.fieldNames()
+
+
+def test_zoneless_times_survive_csv_in_another_time_zone(spark, scratch_dir):
+    """02:30 doesn't exist in New York on the day its clocks change."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    rows = spark.sql("SELECT 'c' customer_id, 's' session_id, 1L bytes_consumed, 2 session_duration_min, TIMESTAMP_NTZ'2025-03-09 02:30:00.5' timestamp")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        write_csv(rows, f"{scratch_dir}/usage.csv")
+        assert read_csv(spark, f"{scratch_dir}/usage.csv", schemas.USAGE).first().timestamp == rows.first().timestamp
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_times_with_a_line_break_and_hosts_with_a_tab(spark):
+    row = spark.sql(r"SELECT '2025-01-01T00:00:00\n' t, '\tHost.example ' h").select(parse_event_time("t"), smdp_host("h")).first()
+    assert tuple(row) == (None, "host.example")

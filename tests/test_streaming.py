@@ -8,6 +8,7 @@ only the job without a watermark."""
 import pytest
 from pyspark.sql import functions as F
 
+from simsight import schemas
 from simsight.operators import kpis
 from simsight.operators.enrich import ENRICHED_SQL
 from simsight.sources.raw import read_raw
@@ -90,3 +91,25 @@ def test_daily_kpis_restart_any_arrival_order(spark, odd, scratch_dir):
 @pytest.mark.parametrize("name", ["stream_usage_dedup", "stream_daily_kpis"])
 def test_query_functions_run(spark, sf0001, name):
     assert getattr(jobs, name)(spark, sf0001).count() > 0
+
+
+@pytest.mark.parametrize(
+    "name", ["usage_dedup", "usage_hourly", "order_activation_join", "failure_alerts", "enriched_sink", "daily_kpis"]
+)
+def test_tables_stored_as_folders(spark, sf0001, scratch_dir, name):
+    """Each table as a folder of three part files gives the same rows as one file."""
+    for table in RAW:
+        read_raw(spark, sf0001, table).repartition(3).write.parquet(f"{scratch_dir}/{table}.parquet")
+    job = getattr(jobs, f"stream_{name}")
+    assert_same(job(spark, scratch_dir), duck(sf0001), getattr(jobs, f"STREAM_{name.upper()}_SQL"))
+
+
+@pytest.mark.parametrize("first", ["esim_orders", "esim_activations"])
+def test_enriched_sink_starts_with_either_table(spark, sf0001, scratch_dir, first):
+    second = next(t for t in RAW[:2] if t != first)
+    for table in (first, second):
+        read_raw(spark, sf0001, table).write.parquet(f"{scratch_dir}/in/{table}.parquet")
+        if table == first:
+            spark.createDataFrame([], schemas.RAW[second]).write.parquet(f"{scratch_dir}/in/{second}-none.parquet")
+        jobs.start_enriched_sink(spark, f"{scratch_dir}/in", f"{scratch_dir}/job", buckets=4).awaitTermination()
+    assert_same(spark.read.parquet(f"{scratch_dir}/job/enriched").drop("_bucket"), duck(sf0001), ENRICHED_SQL)
