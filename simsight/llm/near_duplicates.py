@@ -163,21 +163,24 @@ def _likely(table: pa.Table, best: int | None) -> pa.Table:
     return pa.table({"a": found[0], "b": found[1]})
 
 
-def across_groups(members: DataFrame, best: int | None) -> DataFrame:
+def across_groups(members: DataFrame, marks: DataFrame, best: int | None) -> DataFrame:
     """Pairs (a, b) of likely similar documents that share a band but not a component.
 
-    Takes band, doc_id, component and marks. Large bands are cut into chunks, and
+    Takes band, doc_id and component, and the marks of each doc_id. Large bands are cut into chunks, and
     each pair of chunks is a block; small blocks share a task.
     """
+    size = F.count("*")
     bands = members.groupBy("band").agg(
-        F.min("component").alias("x"), F.max("component").alias("y"), F.ceil(F.count("*") / BLOCK_MEMBERS).alias("chunks")
+        F.min("component").alias("x"), F.max("component").alias("y"), F.ceil(size / BLOCK_MEMBERS).alias("chunks"), size.alias("size")
     )
-    mixed = members.join(bands.where("x < y").select("band", "chunks"), "band")
+    bands = bands.where("x < y")
+    rows = bands.agg(F.sum(F.col("size") * F.col("chunks"))).first()[0] or 0
+    tasks = -(-rows // (4 * BLOCK_MEMBERS)) or 1
+    mixed = members.join(bands.select("band", "chunks"), "band").join(marks, "doc_id")
     mixed = mixed.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), "chunks")).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
     )
-    blocks = mixed.withColumns({"one": F.least("chunk", "other"), "two": F.greatest("chunk", "other")}).checkpoint()
-    tasks = -(-blocks.count() // (4 * BLOCK_MEMBERS)) or 1
+    blocks = mixed.withColumns({"one": F.least("chunk", "other"), "two": F.greatest("chunk", "other")})
     blocks = blocks.withColumn("task", F.pmod(F.xxhash64("band", "one", "two"), F.lit(tasks)))
     return blocks.groupBy("task").applyInArrow(lambda table: _likely(table, best), "a long, b long").distinct()
 
@@ -210,10 +213,10 @@ def group(docs: DataFrame) -> DataFrame:
     found = components(links)
 
     tested = stars
-    members = members.join(firsts.select("doc_id", "marks"), "doc_id").select("doc_id", "band", "marks")
+    members, marks = members.select("doc_id", "band"), firsts.select("doc_id", "marks")
     for best in (BEST_PARTNERS, None):
         placed = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        pairs = across_groups(placed.withColumn("component", F.coalesce("component", "doc_id")), best)
+        pairs = across_groups(placed.withColumn("component", F.coalesce("component", "doc_id")), marks, best)
         pairs = pairs.join(tested, ["a", "b"], "left_anti").checkpoint()
         if not pairs.isEmpty():
             tested = tested.unionAll(pairs)
