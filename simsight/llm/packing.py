@@ -28,7 +28,7 @@ END_ID = 1
 # Pieces that one task packs together.
 GROUP_PIECES = 100_000
 # Words whose ids are remembered between batches; beyond that the memory starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -89,6 +89,16 @@ def best_two_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int
     return bins, places
 
 
+def _stem_and_mark(word: str) -> tuple[str, str]:
+    """A word of letters in lower case, and the full stop or comma after it; other words stay whole.
+
+    The tokenizer separates these marks from letters and ignores case. A capital
+    sigma is left alone, as its lower case depends on where it stands.
+    """
+    stem, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
+    return (stem.lower(), mark) if stem.isalpha() and "\u03a3" not in stem else (word, "")
+
+
 class WordTokenizer:
     """Ids of whole texts from the ids of their words, which the tokenizer never joins."""
 
@@ -102,8 +112,11 @@ class WordTokenizer:
             self.seen.clear()
         words = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
         new = [w for w in set().union(*words) if w not in self.seen]
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.seen.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
+        parts = [_stem_and_mark(w) for w in new]
+        unseen = [p for p in {p for pair in parts for p in pair} if p not in self.seen]
+        encoded = self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
+        self.seen.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(unseen, encoded))
+        self.seen.update((w, self.seen[stem] + self.seen[mark]) for w, (stem, mark) in zip(new, parts))
         return [b"".join(map(self.seen.__getitem__, of_text)) for of_text in words]
 
 
