@@ -15,6 +15,8 @@ groups, and then all pairs that are left.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +40,8 @@ LEAST_AGREEMENT = 0.66
 BLOCK_MEMBERS = 1_000
 # How many of its likeliest partners in a block each member is compared with at first.
 BEST_PARTNERS = 3
+# How many pairs are confirmed at once.
+CELL_PAIRS = 2_000
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -118,23 +122,37 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles binary")
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs whose full sets are similar enough."""
-    for batch in batches:
-        keep = []
-        for one, other in zip(batch.column("one"), batch.column("other")):
-            x, y = (np.frombuffer(s.as_py(), U64) for s in (one, other))
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * common >= LEAST_PERCENT * (len(x) + len(y) - common))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def _similar(x: np.ndarray, y: np.ndarray) -> bool:
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= LEAST_PERCENT * (len(x) + len(y) - common)
+
+
+def _linked(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    """The pairs whose full sets are similar enough; a repeated doc_id has several sets."""
+    sets_of = defaultdict(list)
+    for doc_id, packed in zip(sets.column("doc_id").to_pylist(), sets.column("shingles")):
+        sets_of[doc_id].append(np.frombuffer(packed.as_buffer(), U64))
+    ids = zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist())
+    keep = [any(_similar(x, y) for x in sets_of[a] for y in sets_of[b]) for a, b in ids]
+    return pairs.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of doc_ids that are linked."""
-    involved = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct()
-    sets = shingle_sets(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"))
-    both = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b")
-    return both.select("a", "b", "one", "other").mapInArrow(_similar, "a long, b long")
+    """The pairs (a, b) of doc_ids that are linked.
+
+    Pairs are dealt to cells by the hashes of both documents, and each cell gets
+    the set of a document once, however many of its pairs need it. A cell that a
+    document with very many partners overfills is split.
+    """
+    side = math.isqrt(pairs.count() // CELL_PAIRS) + 1
+    row, column = (F.pmod(F.xxhash64(end), F.lit(side)) for end in ("a", "b"))
+    placed = pairs.withColumn("cell", row * side + column)
+    parts = placed.groupBy("cell").agg(F.ceil(F.count("*") / CELL_PAIRS).alias("parts"))
+    placed = placed.join(parts, "cell").select("a", "b", "cell", F.pmod(F.xxhash64("a", "b"), "parts").alias("part"))
+    needed = placed.select("cell", "part", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = shingle_sets(docs.select("doc_id", "text").join(needed.select("doc_id").distinct(), "doc_id", "left_semi"))
+    sets = needed.join(sets, "doc_id").select(F.col("cell").alias("to_cell"), F.col("part").alias("to_part"), "doc_id", "shingles")
+    return placed.groupBy("cell", "part").cogroup(sets.groupBy("to_cell", "to_part")).applyInArrow(_linked, "a long, b long")
 
 
 def _likely(table: pa.Table, best: int | None) -> pa.Table:
@@ -218,9 +236,10 @@ def group(docs: DataFrame) -> DataFrame:
         placed = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         pairs = across_groups(placed.withColumn("component", F.coalesce("component", "doc_id")), marks, best)
         pairs = pairs.join(tested, ["a", "b"], "left_anti").checkpoint()
-        if not pairs.isEmpty():
-            tested = tested.unionAll(pairs)
-            links = links.unionAll(confirmed(pairs, docs)).checkpoint()
+        tested = tested.unionAll(pairs)
+        more = confirmed(pairs, docs).checkpoint()
+        if not more.isEmpty():
+            links = links.unionAll(more)
             found = components(links)
 
     result = signed.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
