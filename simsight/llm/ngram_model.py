@@ -1,8 +1,8 @@
 """A word-pair language model over the corpus, its counts held in a log-frequency Bloom filter.
 
 A count c is stored as its level, floor(log2 c): the filter gets one entry for
-each level from 1 up to that. Looking a count up means asking for level 1, 2,
-... until one is missing. The filter is built in slices where the counts are,
+each level from 0 up to that. Looking a count up means asking for level 0, 1,
+... until one is missing; what never occurred has no entry. The filter is built in slices where the counts are,
 and only the finished bits travel to the workers.
 
 The probability of a word mixes how often it follows the word before with how
@@ -80,8 +80,9 @@ class CountFilter:
     @classmethod
     def slice_of(cls, keys: np.ndarray, counts: np.ndarray, most_bytes: int) -> bytes:
         """The slice that holds the levels of these counts."""
-        levels = level(counts)
-        keys, levels = np.repeat(keys, levels), np.concatenate([np.arange(1, n + 1) for n in levels[levels > 0]] or [levels[:0]])
+        entries = level(counts) + 1
+        levels = np.arange(entries.sum()) - np.repeat(np.cumsum(entries) - entries, entries)
+        keys = np.repeat(keys, entries)
         size = 8 * max(1, min(most_bytes, len(keys) * ENTRY_BITS // 8 + 1))
         bits = np.zeros(size, bool)
         for at in cls.probes(keys, levels, size):
@@ -89,12 +90,12 @@ class CountFilter:
         return np.packbits(bits).tobytes()
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The level of each key's count."""
-        found = np.zeros(len(keys), np.int64)
+        """The level of each key's count; -1 for keys that weren't counted."""
+        found = np.full(len(keys), -1, np.int64)
         open_ = np.arange(len(keys))
-        number = 0
-        while len(open_) and number < LEVELS - 1:
-            number += 1
+        for number in range(LEVELS):
+            if not len(open_):
+                break
             owner = ((keys[open_] >> U64(32)) * U64(self.segments) >> U64(32)).astype(np.int64)
             present = self._has(keys[open_], number, owner)
             open_ = open_[present]
@@ -125,7 +126,7 @@ class Model(NamedTuple):
         """Each token's share among what followed the word before, and the level of that word's count."""
         before = np.roll(counts, 1)
         levels = self.filter.levels(tokens.pairs)
-        pairs = np.minimum(np.where(levels > 0, np.exp2(levels), 0), np.minimum(before, counts))
+        pairs = np.minimum(np.where(levels >= 0, np.exp2(levels), 0), np.minimum(before, counts))
         return np.maximum(pairs - own, 0) / np.maximum(before - own, 1), level(before)
 
 
