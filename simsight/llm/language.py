@@ -1,8 +1,9 @@
 """Language identification by compression.
 
 For each language, labelled texts become the raw content of a zstandard
-dictionary. A text is encoded once with every dictionary; the language whose
-dictionary leaves the fewest bytes is the prediction. When the runner-up comes
+dictionary. A text is encoded once with every dictionary, a long one in parts,
+since a dictionary helps only near the start of what is encoded; the language
+whose dictionary leaves the fewest bytes is the prediction. When the runner-up comes
 too close, the prediction is rejected.
 """
 
@@ -22,6 +23,8 @@ from simsight.llm.texts import read_table
 # The labelled sample per language: this many documents, and this much text of each.
 SAMPLE_DOCUMENTS = 400
 SAMPLE_CHARACTERS = 1_000
+# Bytes that are encoded at once.
+PART_BYTES = 1 << 17
 # Least lead over the runner-up, as a share of the runner-up's size.
 LEAST_LEAD = 0.002
 UNKNOWN = "und"
@@ -63,7 +66,8 @@ class Identifier:
         letters = plain(text)
         if not letters or not self.encoders:
             return UNKNOWN, 0.0, True
-        sizes = sorted((len(encoder.compress(letters)), lang) for lang, encoder in self.encoders.items())
+        parts = [letters[at : at + PART_BYTES] for at in range(0, len(letters), PART_BYTES)]
+        sizes = sorted((sum(len(encoder.compress(part)) for part in parts), lang) for lang, encoder in self.encoders.items())
         if len(sizes) == 1:
             return sizes[0][1], 1.0, False
         lead = 1 - sizes[0][0] / sizes[1][0]
