@@ -2,7 +2,7 @@
 
 Everything is a Spark column expression. Two Markov models say how likely one
 character follows another, in random strings and in ordinary identifiers. A
-long run of identifier characters that the patterns leave alone is a secret
+long run of identifier characters that no pattern covers whole is a secret
 when the first model explains it far better than the second.
 """
 
@@ -131,10 +131,10 @@ def pattern_spans(text: Column) -> Column:
 
 
 def random_spans(text: Column, known: Column, ratios: list[float]) -> Column:
-    """Strings that look random and don't overlap a known span."""
+    """Strings that look random and don't lie within a known span."""
     found = _matches(text, RANDOM_PATTERN, len(PATTERNS), 0, lambda value: log_ratio(value, ratios) >= LEAST_LOG_RATIO)
-    apart = lambda span: ~F.exists(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-    return F.filter(found, apart)
+    covered = lambda span: F.exists(known, lambda k: (k["start"] <= span["start"]) & (span["end"] <= k["end"]))
+    return F.filter(found, lambda span: ~covered(span))
 
 
 def scan(docs: DataFrame, ratios: list[float], key: str = "doc_id") -> DataFrame:
