@@ -7,7 +7,7 @@ and only the finished bits travel to the workers.
 
 The probability of a word mixes how often it follows the word before with how
 often it comes at all. The mixture weight depends on how common the word
-before is and is fitted on training documents, each judged without its own count.
+before is and is fitted on all training documents, each occurrence judged without its own count.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ ENTRY_BITS = 12
 PROBES = 8
 # The filter is broadcast, so its size is bounded; a corpus that needs more gets more false hits.
 MAX_FILTER_BYTES = 256 << 20
-# Training documents that the mixture weights are fitted on.
-FIT_DOCUMENTS = 2_000
 WEIGHTS = np.array([0.0, 0.01, 0.03, 0.06, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])
 LEVELS = 64
 END = U64(0x656E6462)  # the key of the end of a text, and of what comes before its first word
@@ -157,29 +155,32 @@ def count_ngrams(train: DataFrame, segments: int) -> Model:
     return Model(counts, sum(r.tokens for r in rows), sum(r.distinct for r in rows), np.zeros(LEVELS))
 
 
-def fit_weights(model: Model, train: DataFrame) -> Model:
-    """Chooses the mixture weights under which FIT_DOCUMENTS training texts are most likely.
+def likelihoods(model: Model, tokens: Tokens, counts: np.ndarray) -> np.ndarray:
+    """Log10 probability of training tokens, for each level of the word before and each of WEIGHTS.
 
-    The documents with the smallest hash of their doc_id are taken, and each
-    occurrence is left out of the counts that judge it. Token counts come from
-    the filter too.
+    Each occurrence is left out of the counts that judge it.
     """
+    share, before = model.following(tokens, counts, own=1)
+    alone = model.alone(counts - 1)
+    return np.stack([np.bincount(before, np.log10((1 - w) * alone + w * share), LEVELS) for w in WEIGHTS], 1)
+
+
+def fit_weights(model: Model, train: DataFrame) -> Model:
+    """Chooses the mixture weights under which the training texts are most likely; token counts come from the filter too."""
     shared = train.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
+        total = np.zeros((LEVELS, len(WEIGHTS)))
         for batch in batches:
             for part in blocks.slices(batch):
                 tokens = tokens_of(part.column("text").to_pylist())
-                counts = np.exp2(shared.value.filter.levels(tokens.keys))
-                share, before = shared.value.following(tokens, counts, own=1)
-                alone = shared.value.alone(counts - 1)
-                sums = [np.bincount(before, np.log10((1 - w) * alone + w * share), LEVELS) for w in WEIGHTS]
-                yield pa.RecordBatch.from_pydict({"sums": [np.stack(sums, 1).ravel()]})
+                keys, at = np.unique(tokens.keys, return_inverse=True)
+                total += likelihoods(shared.value, tokens, np.exp2(shared.value.filter.levels(keys))[at])
+        yield pa.RecordBatch.from_pydict({"place": np.arange(total.size), "total": total.ravel()})
 
-    sample = train.select("text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS)
     total = np.zeros(LEVELS * len(WEIGHTS))
-    for row in sample.mapInArrow(run, "sums array<double>").collect():
-        total += row.sums
+    for place, of_place in train.select("text").mapInArrow(run, "place long, total double").groupBy("place").sum("total").collect():
+        total[place] = of_place
     return model._replace(weights=WEIGHTS[total.reshape(LEVELS, -1).argmax(1)])
 
 
