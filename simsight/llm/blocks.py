@@ -156,6 +156,25 @@ def reply(asked: DataFrame, reduce: np.ufunc, wanted: Callable[[np.ndarray, np.n
     return asked.groupBy("segment").applyInArrow(run, MESSAGE)
 
 
+def consult(asked: DataFrame, held: DataFrame, look_up: Callable[[np.ndarray, pa.Table], np.ndarray]) -> DataFrame:
+    """Tells the blocks what a table that is held by segment says about the keys they sent.
+
+    `look_up` takes keys and the rows of `held` for their segment, and gives a
+    value for each key; blocks don't hear of negative ones.
+    """
+
+    def run(messages: pa.Table, rows: pa.Table) -> pa.Table:
+        out = []
+        for (block, keys, _), segment in zip(unpack(messages), messages.column("segment").to_pylist()):
+            values = look_up(keys, rows)
+            told = values >= 0
+            if told.any():
+                out.append({"segment": segment, "block": block, "keys": keys[told].tobytes(), "vals": values[told].tobytes()})
+        return pa.Table.from_pylist(out, _MESSAGE_TYPE)
+
+    return asked.groupBy("segment").cogroup(held.groupBy("segment")).applyInArrow(run, MESSAGE)
+
+
 def finish(blocks: DataFrame, replies: DataFrame, work: Callable[[pa.Table, Keyed], pa.Table], schema: str | StructType) -> DataFrame:
     """Brings the replies to their blocks' documents and returns what `work` makes of both."""
 

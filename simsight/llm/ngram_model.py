@@ -2,8 +2,9 @@
 
 A count c is stored as its level, floor(log2 c): the filter gets one entry for
 each level from 0 up to that. Looking a count up means asking for level 0, 1,
-... until one is missing; what never occurred has no entry. The filter is built in slices where the counts are,
-and only the finished bits travel to the workers.
+... until one is missing. The filter is built in slices where the counts are,
+and only the finished bits travel to the workers. When they are too many for
+that, the slices stay where they are and the documents' blocks ask them.
 
 The probability of a word mixes how often it follows the word before with how
 often it comes at all. The mixture weight depends on how common the word
@@ -16,17 +17,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simsight.llm import blocks
 from simsight.llm.texts import U64, combine, fingerprints, read_table, words
+from simsight.settings import ensure_checkpoint_dir
 
 # Bits per stored entry and probes per entry: about 1 in 300 absent entries seems present.
 ENTRY_BITS = 12
 PROBES = 8
-# The filter is broadcast, so its size is bounded; a corpus that needs more gets more false hits.
-MAX_FILTER_BYTES = 256 << 20
+# A larger filter isn't broadcast but asked slice by slice.
+MOST_BROADCAST_BYTES = 256 << 20
 WEIGHTS = np.array([0.0, 0.01, 0.03, 0.06, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])
 LEVELS = 64
 END = U64(0x656E6462)  # the key of the end of a text, and of what comes before its first word
@@ -76,12 +79,12 @@ class CountFilter:
             at = at + step * U64(0x9E3779B97F4A7C15)
 
     @classmethod
-    def slice_of(cls, keys: np.ndarray, counts: np.ndarray, most_bytes: int) -> bytes:
+    def slice_of(cls, keys: np.ndarray, counts: np.ndarray) -> bytes:
         """The slice that holds the levels of these counts."""
         entries = level(counts) + 1
         levels = np.arange(entries.sum()) - np.repeat(np.cumsum(entries) - entries, entries)
         keys = np.repeat(keys, entries)
-        size = 8 * max(1, min(most_bytes, len(keys) * ENTRY_BITS // 8 + 1))
+        size = 8 * (len(keys) * ENTRY_BITS // 8 + 1)
         bits = np.zeros(size, bool)
         for at in cls.probes(keys, levels, size):
             bits[at.astype(np.int64)] = True
@@ -89,6 +92,7 @@ class CountFilter:
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key's count; -1 for keys that weren't counted."""
+        keys, at = np.unique(keys, return_inverse=True)  # sorted keys also keep the probes within one slice at a time
         found = np.full(len(keys), -1, np.int64)
         open_ = np.arange(len(keys))
         for number in range(LEVELS):
@@ -98,7 +102,7 @@ class CountFilter:
             present = self._has(keys[open_], number, owner)
             open_ = open_[present]
             found[open_] = number
-        return found
+        return found[at]
 
     def _has(self, keys: np.ndarray, number: int, owner: np.ndarray) -> np.ndarray:
         present = np.ones(len(keys), bool)
@@ -111,25 +115,27 @@ class CountFilter:
 class Model(NamedTuple):
     """What the workers need to score texts."""
 
-    filter: CountFilter
+    filter: CountFilter | None  # None if it is too large to be broadcast
     tokens: int  # in all training texts
     distinct: int
-    weights: np.ndarray  # of the word before, by the level of that word's count
 
     def alone(self, counts: np.ndarray) -> np.ndarray:
         """Each token's probability by its own count."""
         return (counts + ADDED) / (self.tokens + ADDED * (self.distinct + 1))
 
-    def following(self, tokens: Tokens, counts: np.ndarray, own: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's share among what followed the word before, and the level of that word's count."""
+    def following(self, tokens: Tokens, counts: np.ndarray, told: blocks.Keyed) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's share among what followed the word before, and the level of that word's count.
+
+        Without a filter, `told` has the levels of the pairs.
+        """
         before = np.roll(counts, 1)
-        levels = self.filter.levels(tokens.pairs)
+        levels = self.filter.levels(tokens.pairs) if self.filter else blocks.lookup(told, tokens.pairs, -1)
         pairs = np.minimum(np.where(levels >= 0, np.exp2(levels), 0), np.minimum(before, counts))
-        return np.maximum(pairs - own, 0) / np.maximum(before - own, 1), level(before)
+        return pairs / np.maximum(before, 1), level(before)
 
 
-def count_ngrams(train: DataFrame, segments: int) -> Model:
-    """Counts all tokens and token pairs of the training texts into a filter."""
+def count_ngrams(train: DataFrame, segments: int) -> tuple[Model, DataFrame]:
+    """Counts all tokens and token pairs of the training texts into a filter; also returns its slices: segment and bits."""
 
     def count(batch: pa.RecordBatch) -> blocks.Keyed:
         tokens = tokens_of(batch.column("text").to_pylist())
@@ -139,49 +145,81 @@ def count_ngrams(train: DataFrame, segments: int) -> Model:
     def summary(segment: int, keyed: blocks.Keyed) -> pa.Table:
         keys, counts = keyed
         single = keys & U64(1) == 0
-        bits = CountFilter.slice_of(keys, counts, MAX_FILTER_BYTES // segments)
         return pa.table(
             {
                 "segment": pa.array([segment], pa.int32()),
                 "tokens": pa.array([counts[single].sum()], pa.int64()),
                 "distinct": pa.array([single.sum()], pa.int64()),
-                "bits": pa.array([bits], pa.binary()),
+                "bits": pa.array([CountFilter.slice_of(keys, counts)], pa.binary()),
             }
         )
 
+    ensure_checkpoint_dir(train.sparkSession)
     schema = "segment int, tokens long, distinct long, bits binary"
-    rows = blocks.summarise(blocks.survey(train.select("text"), count, segments), np.add, summary, schema).collect()
-    counts = CountFilter({r.segment: bytes(r.bits) for r in rows}, segments)
-    return Model(counts, sum(r.tokens for r in rows), sum(r.distinct for r in rows), np.zeros(LEVELS))
+    counted = blocks.summarise(blocks.survey(train.select("text"), count, segments), np.add, summary, schema).checkpoint()
+    tokens, distinct, size = counted.agg(F.sum("tokens"), F.sum("distinct"), F.sum(F.length("bits"))).first()
+    slices = counted.select("segment", "bits")
+    whole = None
+    if (size or 0) <= MOST_BROADCAST_BYTES:
+        whole = CountFilter({segment: bytes(bits) for segment, bits in slices.collect()}, segments)
+    return Model(whole, tokens or 0, distinct or 0), slices
 
 
-def likelihoods(model: Model, tokens: Tokens, counts: np.ndarray) -> np.ndarray:
-    """Log10 probability of training tokens, for each level of the word before and each of WEIGHTS.
+def pair_levels(dealt: DataFrame, slices: DataFrame, segments: int) -> DataFrame:
+    """Replies that tell each block the levels of its token pairs, looked up where the filter's slices are."""
+
+    def ask(table: pa.Table) -> blocks.Keyed:
+        pairs = np.unique(tokens_of(table.column("text").to_pylist()).pairs)
+        return pairs, np.zeros(len(pairs), np.int64)
+
+    def look_up(keys: np.ndarray, rows: pa.Table) -> np.ndarray:
+        return CountFilter(dict(enumerate(rows.column("bits").to_pylist())), 1).levels(keys)
+
+    return blocks.consult(blocks.ask(dealt, ask, segments), slices, look_up)
 
-    Each occurrence is left out of the counts that judge it.
-    """
-    share, before = model.following(tokens, counts, own=1)
-    alone = model.alone(counts - 1)
-    return np.stack([np.bincount(before, np.log10((1 - w) * alone + w * share), LEVELS) for w in WEIGHTS], 1)
 
+def by_levels(levels: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """How many tokens there are for each level of the word before, of the token and of the pair, counted from -1."""
+    before = np.roll(levels, 1)
+    pairs = np.minimum(pairs, np.minimum(before, levels))
+    return np.bincount((before * LEVELS + levels) * LEVELS + pairs + 1, minlength=LEVELS**3)
 
-def fit_weights(model: Model, train: DataFrame) -> Model:
-    """Chooses the mixture weights under which the training texts are most likely; token counts come from the filter too."""
-    shared = train.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches):
-        total = np.zeros((LEVELS, len(WEIGHTS)))
+def fit_weights(shared: Broadcast[Model], train: DataFrame, told: DataFrame | None = None) -> np.ndarray:
+    """The mixture weights, by the level of the word before, under which the training texts are most likely.
+
+    Each occurrence is left out of the counts that judge it. These are known by
+    their levels, so it is enough to count the tokens with equal levels. Token
+    levels come from the filter too or, without one, from what the blocks were told.
+    """
+
+    def rows(numbers: np.ndarray) -> dict[str, np.ndarray]:
+        places = np.flatnonzero(numbers)
+        return {"place": places, "number": numbers[places]}
+
+    def by_filter(batches):
+        numbers = np.zeros(LEVELS**3, np.int64)
         for batch in batches:
             for part in blocks.slices(batch):
                 tokens = tokens_of(part.column("text").to_pylist())
-                keys, at = np.unique(tokens.keys, return_inverse=True)
-                total += likelihoods(shared.value, tokens, np.exp2(shared.value.filter.levels(keys))[at])
-        yield pa.RecordBatch.from_pydict({"place": np.arange(total.size), "total": total.ravel()})
+                numbers += by_levels(shared.value.filter.levels(tokens.keys), shared.value.filter.levels(tokens.pairs))
+        yield pa.RecordBatch.from_pydict(rows(numbers))
+
+    def by_replies(table: pa.Table, told: blocks.Keyed) -> pa.Table:
+        tokens = tokens_of(table.column("text").to_pylist())
+        return pa.table(rows(by_levels(level(blocks.lookup(told, tokens.keys, 0)), blocks.lookup(told, tokens.pairs, -1))))
 
-    total = np.zeros(LEVELS * len(WEIGHTS))
-    for place, of_place in train.select("text").mapInArrow(run, "place long, total double").groupBy("place").sum("total").collect():
-        total[place] = of_place
-    return model._replace(weights=WEIGHTS[total.reshape(LEVELS, -1).argmax(1)])
+    schema = "place long, number long"
+    found = train.select("text").mapInArrow(by_filter, schema) if told is None else blocks.finish(train, told, by_replies, schema)
+    numbers = np.zeros(LEVELS**3)
+    for place, number in found.groupBy("place").sum("number").collect():
+        numbers[place] = number
+    before, token, pair = np.unravel_index(np.flatnonzero(numbers), (LEVELS, LEVELS, LEVELS))
+    alone = shared.value.alone(np.exp2(token) - 1)
+    share = np.where(pair > 0, np.exp2(pair - 1.0) - 1, 0) / np.maximum(np.exp2(before) - 1, 1)
+    times = numbers[numbers > 0]
+    sums = [np.bincount(before, times * np.log10((1 - w) * alone + w * share), LEVELS) for w in WEIGHTS]
+    return WEIGHTS[np.argmax(sums, axis=0)]
 
 
 def score(docs: DataFrame, is_training: Column) -> DataFrame:
@@ -196,8 +234,7 @@ def score(docs: DataFrame, is_training: Column) -> DataFrame:
     """
     flagged = docs.select("doc_id", "text", F.coalesce(is_training, F.lit(True)).alias("trained"))
     dealt, segments = blocks.in_blocks(flagged, "doc_id", "text", "trained")
-    train = flagged.where("trained")
-    model = fit_weights(count_ngrams(train, segments), train)
+    model, slices = count_ngrams(flagged.where("trained"), segments)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def ask(table: pa.Table) -> blocks.Keyed:
@@ -210,8 +247,8 @@ def score(docs: DataFrame, is_training: Column) -> DataFrame:
         tokens = tokens_of(table.column("text").to_pylist())
         counts = blocks.lookup(told, tokens.keys, 0)
         alone = model.alone(counts)
-        share, before = model.following(tokens, counts)
-        weight = model.weights[before]
+        share, before = model.following(tokens, counts, told)
+        weight = weights[before]
         first = np.cumsum(tokens.lengths) - tokens.lengths
         return pa.table(
             {
@@ -225,9 +262,14 @@ def score(docs: DataFrame, is_training: Column) -> DataFrame:
             }
         )
 
-    counts = blocks.reply(blocks.ask(dealt, ask, segments), np.add, lambda sent, result: result > 0)
+    replies = blocks.reply(blocks.ask(dealt, ask, segments), np.add, lambda sent, result: result > 0)
+    if model.filter:
+        weights = fit_weights(shared, flagged.where("trained"))
+    else:  # tokens have even keys and pairs odd ones, so one message can't be taken for the other
+        replies = replies.unionAll(pair_levels(dealt, slices, segments)).checkpoint()
+        weights = fit_weights(shared, dealt.where("trained"), replies)
     schema = "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.finish(dealt, counts, evaluate, schema)
+    return blocks.finish(dealt, replies, evaluate, schema)
 
 
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
