@@ -40,16 +40,18 @@ def plain(text: str | None) -> bytes:
 def fit(labelled: DataFrame) -> dict[str, bytes]:
     """One dictionary per language from doc_id, text and lang.
 
-    Uses the SAMPLE_DOCUMENTS rows of each language with the smallest hash of
-    their doc_id; rows without text or language don't count.
+    Uses the SAMPLE_DOCUMENTS documents of each language with the smallest hash of
+    their doc_id, and one row of each; rows without text or language don't count.
     """
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    chosen = usable.select("lang", "doc_id", F.row_number().over(first).alias("nth")).where(F.col("nth") <= SAMPLE_DOCUMENTS)
+    ids = usable.select("lang", "doc_id").distinct()
+    chosen = ids.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= SAMPLE_DOCUMENTS)
     # At most SAMPLE_DOCUMENTS ids per language are broadcast.
-    sample = usable.join(F.broadcast(chosen.select("lang", "doc_id").distinct()), ["lang", "doc_id"])
+    sample = usable.join(F.broadcast(chosen.select("lang", "doc_id")), ["lang", "doc_id"])
+    sample = sample.groupBy("lang", "doc_id").agg(F.min(F.substring("text", 1, SAMPLE_CHARACTERS)).alias("text"))
     texts = defaultdict(list)
-    for row in sample.select("lang", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).sort("lang", "text").collect():
+    for row in sample.select("lang", "text").sort("lang", "text").collect():
         texts[row.lang].append(plain(row.text))
     return {lang: b" ".join(of_lang) for lang, of_lang in sorted(texts.items())}
 
