@@ -34,8 +34,8 @@ LEAST_PERCENT = 75
 BANDS, BAND_RANKS = 40, 5
 SIGNATURE = BANDS * BAND_RANKS
 CHUNK = 4096
-# Signatures of sets with similarity 0.75 agree in fewer places than this once in about 1,000 times.
-LEAST_AGREEMENT = 0.66
+# Signatures of sets with similarity 0.75 agree in fewer places than this less than once in 50,000 times.
+LEAST_AGREEMENT = 0.62
 # Members of one band that are compared with as many others at once.
 BLOCK_MEMBERS = 1_000
 # How many of its likeliest partners in a block each member is compared with at first.
