@@ -23,7 +23,7 @@ LEAST_BLOCKS = 64
 
 # keys: sorted distinct 64-bit keys; values: one 64-bit number for each key.
 MESSAGE = "segment int, block int, keys binary, vals binary"
-_MESSAGE_TYPE = pa.schema([("segment", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), ("vals", pa.binary())])
+MESSAGE_TYPE = pa.schema([("segment", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), ("vals", pa.binary())])
 
 Keyed = tuple[np.ndarray, np.ndarray]
 
@@ -46,7 +46,7 @@ def messages(block: int, keyed: Keyed, segments: int) -> pa.Table:
     owner = (keys >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)
     cuts = np.searchsorted(owner, np.arange(segments + 1, dtype=np.uint64))
     rows = [(s, block, keys[a:b].tobytes(), values[a:b].tobytes()) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-    return pa.Table.from_pylist([dict(zip(_MESSAGE_TYPE.names, row)) for row in rows], _MESSAGE_TYPE)
+    return pa.Table.from_pylist([dict(zip(MESSAGE_TYPE.names, row)) for row in rows], MESSAGE_TYPE)
 
 
 def unpack(table: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -151,7 +151,7 @@ def reply(asked: DataFrame, reduce: np.ufunc, wanted: Callable[[np.ndarray, np.n
             told = wanted(values, result)
             if told.any():
                 rows.append({"segment": key[0].as_py(), "block": block, "keys": keys[told].tobytes(), "vals": result[told].tobytes()})
-        return pa.Table.from_pylist(rows, _MESSAGE_TYPE)
+        return pa.Table.from_pylist(rows, MESSAGE_TYPE)
 
     return asked.groupBy("segment").applyInArrow(run, MESSAGE)
 
@@ -170,7 +170,7 @@ def consult(asked: DataFrame, held: DataFrame, look_up: Callable[[np.ndarray, pa
             told = values >= 0
             if told.any():
                 out.append({"segment": segment, "block": block, "keys": keys[told].tobytes(), "vals": values[told].tobytes()})
-        return pa.Table.from_pylist(out, _MESSAGE_TYPE)
+        return pa.Table.from_pylist(out, MESSAGE_TYPE)
 
     return asked.groupBy("segment").cogroup(held.groupBy("segment")).applyInArrow(run, MESSAGE)
 
