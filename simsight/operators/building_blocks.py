@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from simsight import schemas
 from simsight.functions import SUCCESS, event_time_sql, parse_event_time
-from simsight.operators import generators
 from simsight.operators.kpis import DAILY_KPIS_SQL, DEVICE_STATS_SQL, daily_kpis, device_stats
 from simsight.operators.reports import latency_category
 from simsight.plans.batch import DEFAULT_DATABASE
@@ -102,22 +101,6 @@ def parse_timestamp(spark: SparkSession, root: str) -> DataFrame:
     return texts.select("order_timestamp", parse_event_time("order_timestamp").alias("order_ts"))
 
 
-def generate_orders(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Synthetic orders as many as the raw orders under `root`, over as many
-    customers as those orders have (two scalar counts reach the driver)."""
-    o = read_raw(spark, root, "esim_orders")
-    n, customers = o.agg(F.count(F.lit(1)), F.count_distinct("customer_id")).first()
-    return generators.generate_orders(spark, n=n, customers=max(1, customers), seed=seed)
-
-
-def generate_usage(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Synthetic sessions as many as the raw sessions under `root`, over as
-    many customers as those sessions have."""
-    u = read_raw(spark, root, "esim_usage")
-    n, customers = u.agg(F.count(F.lit(1)), F.count_distinct("customer_id")).first()
-    return generators.generate_usage(spark, n=n, customers=max(1, customers), seed=seed)
-
-
 # DuckDB statements of the building blocks (views of the raw tables).
 SCAN_ORDERS_CSV_SQL = """
 SELECT NULLIF(order_id, '') AS order_id, NULLIF(customer_id, '') AS customer_id,

@@ -1,30 +1,16 @@
-"""Seeded synthetic tables for load tests, built on the executors.
+"""Seeded synthetic activation attempts for an orders table.
 
-Rows come from `spark.range` (or from an existing orders table), and every
-random draw is a column expression: u = the first 13 hex digits of
+Every random draw is a column expression: u = the first 13 hex digits of
 md5("<seed>:<column>:<row key>") / 2^52, a uniform value in [0, 1) that does
 not depend on partitioning, so the same seed gives the same rows at any
 parallelism. Nothing is shuffled and nothing passes through the driver.
 """
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simsight.functions import parse_event_time
 
-# Device models and their order weights of the synthetic shop.
-DEVICE_WEIGHTS = [
-    ("iPhone 15 Pro", 0.30),
-    ("iPhone 14", 0.20),
-    ("Pixel 8", 0.15),
-    ("Galaxy S24", 0.20),
-    ("iPad Pro", 0.05),
-    ("Other", 0.10),
-]
-# Markets, drawn uniformly.
-COUNTRIES = ["FR", "US", "UK", "DE", "JP"]
 # Failure reasons of synthetic failed attempts, drawn uniformly.
 FAILURE_REASONS = ["TIMEOUT", "USER_CANCELLED", "SMDP_ERROR", "NETWORK_ERROR"]
 # Placeholder provisioning host of synthetic attempts.
@@ -49,60 +35,6 @@ def pick(u: Column, values: list[str]) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), (F.floor(u * len(values)) + 1).cast("int"))
 
 
-def weighted_pick(u: Column, weights: list[tuple[str, float]]) -> Column:
-    """Choice by cumulative weight (weights scaled by their sum)."""
-    total = sum(w for _, w in weights)
-    expr = F.lit(weights[-1][0])
-    acc = 0.0
-    bounds = []
-    for value, w in weights[:-1]:
-        acc += w / total
-        bounds.append((value, acc))
-    for value, bound in reversed(bounds):
-        expr = F.when(u < bound, F.lit(value)).otherwise(expr)
-    return expr
-
-
-def uuid_text(seed: int, entity: str, index: Column) -> Column:
-    """UUID-shaped identifier from md5 of (seed, entity, index), 8-4-4-4-12."""
-    h = F.md5(F.concat(F.lit(f"{seed}:{entity}:"), index.cast("string")))
-    return F.concat_ws(
-        "-",
-        F.substring(h, 1, 8),
-        F.substring(h, 9, 4),
-        F.substring(h, 13, 4),
-        F.substring(h, 17, 4),
-        F.substring(h, 21, 12),
-    )
-
-
-def _uniform_time(u: Column, start: dt.datetime, end: dt.datetime) -> Column:
-    span = int((end - start).total_seconds())
-    offset = F.floor(u * (span + 1)).cast("long")
-    return F.timestamp_add("SECOND", offset, F.lit(start).cast("timestamp_ntz"))
-
-
-def generate_orders(
-    spark: SparkSession,
-    n: int = 1500,
-    customers: int = 1000,
-    start: dt.datetime = dt.datetime(2025, 1, 1),
-    end: dt.datetime = dt.datetime(2025, 12, 31),
-    seed: int = 42,
-) -> DataFrame:
-    """n orders: unique id, pooled customer, weighted model, uniform market
-    and uniform whole-second time in [start, end]; raw text time column."""
-    i = F.col("id")
-    ts = _uniform_time(uniform(seed, "order_time", i), start, end)
-    return spark.range(n).select(
-        uuid_text(seed, "order", i).alias("order_id"),
-        uuid_text(seed, "customer", F.floor(uniform(seed, "customer", i) * customers)).alias("customer_id"),
-        weighted_pick(uniform(seed, "device", i), DEVICE_WEIGHTS).alias("device_model"),
-        pick(uniform(seed, "country", i), COUNTRIES).alias("country"),
-        F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss").alias("order_timestamp"),
-    )
-
-
 def generate_activations_of(orders: DataFrame, success_probability: float = 0.9, seed: int = 42) -> DataFrame:
     """Exactly one synthetic attempt per distinct order with a parseable time.
 
@@ -142,29 +74,6 @@ def generate_activations(spark: SparkSession, root: str, seed: int = 42) -> Data
     return generate_activations_of(read_raw(spark, root, "esim_orders"), seed=seed)
 
 
-def generate_usage(
-    spark: SparkSession,
-    n: int = 5000,
-    customers: int = 1000,
-    start: dt.datetime = dt.datetime(2025, 1, 1),
-    end: dt.datetime = dt.datetime(2025, 12, 31),
-    mean_mib: float = 500.0,
-    seed: int = 42,
-) -> DataFrame:
-    """n data sessions over the same customer pool as `generate_orders`:
-    exponential bytes (mean `mean_mib` MiB, whole bytes), 1-120 minutes,
-    uniform whole-second start time."""
-    i = F.col("id")
-    u_bytes = uniform(seed, "bytes", i)
-    return spark.range(n).select(
-        uuid_text(seed, "customer", F.floor(uniform(seed, "usage_customer", i) * customers)).alias("customer_id"),
-        uuid_text(seed, "session", i).alias("session_id"),
-        F.floor(-F.log(1 - u_bytes) * (mean_mib * 1048576)).cast("long").alias("bytes_consumed"),
-        uniform_int(uniform(seed, "minutes", i), 1, 120).cast("int").alias("session_duration_min"),
-        _uniform_time(uniform(seed, "usage_time", i), start, end).alias("timestamp"),
-    )
-
-
 def _u_sql(seed: int, column: str, key: str) -> str:
     return f"(('0x' || substr(md5('{seed}:{column}:' || CAST({key} AS VARCHAR)), 1, 13))::BIGINT / 4503599627370496.0)"
 
@@ -197,65 +106,3 @@ FROM b
 
 # DuckDB statement of `generate_activations` over the view esim_orders (seed 42).
 GENERATE_ACTIVATIONS_SQL = _activations_sql()
-
-
-def _uuid_sql(seed: int, entity: str, index: str) -> str:
-    h = f"md5('{seed}:{entity}:' || CAST({index} AS VARCHAR))"
-    return (
-        f"(substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-' || substr({h}, 13, 4) || '-' || "
-        f"substr({h}, 17, 4) || '-' || substr({h}, 21, 12))"
-    )
-
-
-def _time_sql(u: str, start: dt.datetime, end: dt.datetime) -> str:
-    span = int((end - start).total_seconds())
-    return f"(TIMESTAMP '{start.isoformat(sep=' ')}' + to_seconds(CAST(floor({u} * {span + 1}) AS BIGINT)))"
-
-
-def _weighted_sql(u: str, weights: list[tuple[str, float]]) -> str:
-    total = sum(w for _, w in weights)
-    acc, parts = 0.0, []
-    for value, w in weights[:-1]:
-        acc += w / total
-        parts.append(f"WHEN {u} < {acc!r} THEN '{value}'")
-    return f"(CASE {' '.join(parts)} ELSE '{weights[-1][0]}' END)"
-
-
-def _orders_sql(seed: int = 42) -> str:
-    start, end = dt.datetime(2025, 1, 1), dt.datetime(2025, 12, 31)
-    countries = ", ".join(f"'{c}'" for c in COUNTRIES)
-    def u(col: str) -> str:
-        return _u_sql(seed, col, "i")
-
-    return f"""
-WITH p AS (SELECT COUNT(*) AS n, GREATEST(COUNT(DISTINCT customer_id), 1) AS customers FROM esim_orders),
-r AS (SELECT range AS i, customers FROM p, range(p.n))
-SELECT {_uuid_sql(seed, 'order', 'i')} AS order_id,
-       {_uuid_sql(seed, 'customer', f"CAST(floor({u('customer')} * customers) AS BIGINT)")} AS customer_id,
-       {_weighted_sql(u('device'), DEVICE_WEIGHTS)} AS device_model,
-       [{countries}][CAST(floor({u('country')} * {len(COUNTRIES)}) AS INTEGER) + 1] AS country,
-       strftime({_time_sql(u('order_time'), start, end)}, '%Y-%m-%dT%H:%M:%S') AS order_timestamp
-FROM r
-"""
-
-
-def _usage_sql(seed: int = 42, mean_mib: float = 500.0) -> str:
-    start, end = dt.datetime(2025, 1, 1), dt.datetime(2025, 12, 31)
-    def u(col: str) -> str:
-        return _u_sql(seed, col, "i")
-
-    return f"""
-WITH p AS (SELECT COUNT(*) AS n, GREATEST(COUNT(DISTINCT customer_id), 1) AS customers FROM esim_usage),
-r AS (SELECT range AS i, customers FROM p, range(p.n))
-SELECT {_uuid_sql(seed, 'customer', f"CAST(floor({u('usage_customer')} * customers) AS BIGINT)")} AS customer_id,
-       {_uuid_sql(seed, 'session', 'i')} AS session_id,
-       CAST(floor(-ln(1 - {u('bytes')}) * {mean_mib * 1048576!r}) AS BIGINT) AS bytes_consumed,
-       CAST({_int_sql(u('minutes'), 1, 120)} AS INTEGER) AS session_duration_min,
-       {_time_sql(u('usage_time'), start, end)} AS timestamp
-FROM r
-"""
-
-
-# DuckDB statements of the table-sized generators (seed 42).
-GENERATE_ORDERS_SQL = _orders_sql()
-GENERATE_USAGE_SQL = _usage_sql()

@@ -65,7 +65,12 @@ def peak_concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def activation_latency_percentiles_by_server(spark: SparkSession, root: str) -> DataFrame:
     """Per date and provisioning host, the durations that 50, 90 and 99 percent of attempts don't exceed."""
-    timed = parse_activations(read_raw(spark, root, "esim_activations")).where("provisioning_duration_sec IS NOT NULL")
+    return latency_percentiles_of(parse_activations(read_raw(spark, root, "esim_activations")))
+
+
+def latency_percentiles_of(attempts: DataFrame) -> DataFrame:
+    """`activation_latency_percentiles_by_server` of attempts with parsed times."""
+    timed = attempts.where("provisioning_duration_sec IS NOT NULL")
     group = [F.to_date("activation_ts").alias("date"), smdp_host().alias("smdp_host")]
     counts = timed.groupBy(*group, F.col("provisioning_duration_sec").cast("double").alias("seconds")).agg(F.count("*").alias("n"))
     whole = Window.partitionBy("date", "smdp_host")

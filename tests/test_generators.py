@@ -1,17 +1,17 @@
 """Generators: bounds, shares, key integrity and repeatability."""
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
-from simsight import schemas
 from simsight.operators import generators
 from simsight.operators.enrich import enrich_raw
 
 
 def test_generated_activations_shares(spark):
     n = 200_000
-    orders = generators.generate_orders(spark, n=n, customers=1000, seed=7)
+    orders = spark.range(n).select(
+        F.col("id").cast("string").alias("order_id"), *(F.lit("x").alias(c) for c in ("customer_id", "device_model", "country")),
+        F.lit("2025-03-04T05:06:07").alias("order_timestamp"),
+    )
     acts = generators.generate_activations_of(orders, seed=7)
     stats = acts.agg(
         F.count("*").alias("n"),
@@ -40,35 +40,7 @@ def test_generated_activations_shares(spark):
     assert all(abs(v / total - 0.25) < 0.02 for v in shares.values())
 
 
-def test_orders_and_usage_shapes(spark):
-    orders = generators.generate_orders(spark, n=100_000, seed=3)
-    shares = {r["device_model"]: r["count"] / 100_000 for r in orders.groupBy("device_model").count().collect()}
-    for model, w in generators.DEVICE_WEIGHTS:
-        assert abs(shares[model] - w) < 0.01
-    ts = orders.select(F.to_timestamp("order_timestamp").alias("t")).agg(F.min("t"), F.max("t")).first()
-    assert ts[0] >= dt.datetime(2025, 1, 1) and ts[1] <= dt.datetime(2025, 12, 31)
-    usage = generators.generate_usage(spark, n=100_000, seed=3)
-    u = usage.agg(F.avg("bytes_consumed"), F.min("bytes_consumed"), F.min("session_duration_min"),
-                  F.max("session_duration_min"), F.count_distinct("session_id")).first()
-    assert abs(u[0] / 524_288_000 - 1) < 0.02 and u[1] >= 0 and (u[2], u[3]) == (1, 120) and u[4] == 100_000
-    customers = orders.select("customer_id").union(usage.select("customer_id")).distinct().count()
-    assert customers <= 1000
-    assert usage.schema == schemas.USAGE or [f.name for f in usage.schema] == schemas.USAGE.fieldNames()
-
-
-def test_same_seed_same_rows_any_partitioning(spark):
-    a = generators.generate_orders(spark, n=5000, seed=11)
-    b = generators.generate_orders(spark, n=5000, seed=11).repartition(7)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    c = generators.generate_orders(spark, n=5000, seed=12)
-    assert a.exceptAll(c).count() > 0
-
-
-def test_generators_sized_from_tables(spark, sf001):
-    from simsight.operators import building_blocks
-
-    raw_orders = spark.read.parquet(f"{sf001}/esim_orders.parquet")
-    raw_usage = spark.read.parquet(f"{sf001}/esim_usage.parquet")
-    assert building_blocks.generate_orders(spark, sf001).count() == raw_orders.count()
-    assert building_blocks.generate_usage(spark, sf001).count() == raw_usage.count()
-    assert building_blocks.generate_orders(spark, sf001).columns == raw_orders.columns
+def test_same_seed_same_rows_any_partitioning(spark, sf001):
+    orders = spark.read.parquet(f"{sf001}/esim_orders.parquet")
+    a, b, c = (generators.generate_activations_of(o, seed=seed) for o, seed in ((orders, 11), (orders.repartition(7), 11), (orders, 12)))
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty() and not a.exceptAll(c).isEmpty()

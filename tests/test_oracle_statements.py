@@ -4,7 +4,8 @@
 import pytest
 
 from simsight.operators import building_blocks as bb
-from simsight.operators import generators, kpis, orders, quality, reports, usage
+from simsight.operators import diagnosis, generators, kpis, links, orders, quality, reports, usage
+from simsight.plans import warehouse
 from simsight.sources import raw
 from simsight.operators.enrich import ENRICHED_SQL, enrich_orders
 from tests.compare import assert_same, duck
@@ -65,8 +66,11 @@ CASES = [
     ("usage_anomaly_days", usage.usage_anomaly_days, usage.USAGE_ANOMALY_DAYS_SQL, False),
     ("ewma_provisioning_time", reports.ewma_provisioning_time, reports.EWMA_PROVISIONING_TIME_SQL, False),
     ("generate_activations", generators.generate_activations, generators.GENERATE_ACTIVATIONS_SQL, False),
-    ("generate_orders", bb.generate_orders, generators.GENERATE_ORDERS_SQL, False),
-    ("generate_usage", bb.generate_usage, generators.GENERATE_USAGE_SQL, False),
+    ("publish_kpis_to_warehouse", warehouse.publish_kpis_to_warehouse, warehouse.PUBLISH_KPIS_TO_WAREHOUSE_SQL, False),
+    ("linked_customer_groups", links.linked_customer_groups, links.LINKED_CUSTOMER_GROUPS_SQL, False),
+    ("failure_patterns", diagnosis.failure_patterns, diagnosis.FAILURE_PATTERNS_SQL, False),
+    ("kpi_change_drivers", diagnosis.kpi_change_drivers, diagnosis.KPI_CHANGE_DRIVERS_SQL, False),
+    ("latency_success_correlation", diagnosis.latency_success_correlation, diagnosis.LATENCY_SUCCESS_CORRELATION_SQL, False),
     ("device_stats_normalized", kpis.device_stats_normalized, kpis.DEVICE_STATS_NORMALIZED_SQL, False),
     ("scan_orders_csv", bb.scan_orders_csv, bb.SCAN_ORDERS_CSV_SQL, False),
     ("scan_activations_csv", bb.scan_activations_csv, bb.SCAN_ACTIVATIONS_CSV_SQL, False),
