@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simsight.llm.components import components, union_find
+from simsight.operators.components import components, union_find
 from simsight.llm.texts import read_table
 from simsight.settings import ensure_checkpoint_dir
 

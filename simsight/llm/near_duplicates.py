@@ -11,6 +11,10 @@ So only bands whose members are then still in different groups compare their
 members' signatures across these groups, in blocks, and pass on the pairs that
 could be similar enough: at first each member's best ones, which joins most
 groups, and then all pairs that are left.
+
+Texts travel only once, and only those of documents that share a band.
+Intermediate tables are stored, so that Spark knows their sizes and brings a
+small one to the large one instead of shuffling both.
 """
 
 from __future__ import annotations
@@ -24,9 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simsight.llm.components import components
-from simsight.llm.texts import U64, combine, fingerprints, read_table, scramble, sliding, words
-from simsight.settings import ensure_checkpoint_dir
+from simsight.operators.components import components
+from simsight.llm.texts import U64, combine, fingerprints, read_table, scramble, sliding, stored, words
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 75
@@ -89,8 +92,13 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return keys
 
 
+def marks_of(signature: np.ndarray, bands: np.ndarray) -> bytes:
+    """What pairs are compared by: a byte for each rank, and the last four bytes of each band's key."""
+    return (scramble(signature.view(U64)) >> U64(56)).astype(np.uint8).tobytes() + bands.astype(np.uint32).tobytes()
+
+
 def signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, set_hash (equal for equal sets), bands, and marks (a byte for each rank) of each document."""
+    """doc_id, n_shingles, set_hash (equal for equal sets), bands and marks of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,7 +109,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 hashes.append(int(scramble(found).sum().view(np.int64)) if len(found) else None)
                 signature = super_min_hash(found) if len(found) else None
                 bands.append(None if signature is None else band_keys(signature).view(np.int64))
-                marks.append(None if signature is None else (scramble(signature.view(U64)) >> U64(56)).astype(np.uint8).tobytes())
+                marks.append(None if signature is None else marks_of(signature, bands[-1]))
             arrays = [pa.array(counts, pa.int64()), pa.array(hashes, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", "n_shingles", "set_hash", "bands", "marks"])
 
@@ -137,7 +145,7 @@ def _linked(pairs: pa.Table, sets: pa.Table) -> pa.Table:
     return pairs.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of doc_ids that are linked.
 
     Pairs are dealt to cells by the hashes of both documents, and each cell gets
@@ -149,9 +157,9 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     placed = pairs.withColumn("cell", row * side + column)
     parts = placed.groupBy("cell").agg(F.ceil(F.count("*") / CELL_PAIRS).alias("parts"))
     placed = placed.join(parts, "cell").select("a", "b", "cell", F.pmod(F.xxhash64("a", "b"), "parts").alias("part"))
-    needed = placed.select("cell", "part", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = shingle_sets(docs.select("doc_id", "text").join(needed.select("doc_id").distinct(), "doc_id", "left_semi"))
-    sets = needed.join(sets, "doc_id").select(F.col("cell").alias("to_cell"), F.col("part").alias("to_part"), "doc_id", "shingles")
+    needed = placed.select(F.col("cell").alias("to_cell"), F.col("part").alias("to_part"), F.explode(F.array("a", "b")).alias("doc_id"))
+    needed = stored(needed.distinct())
+    sets = shingle_sets(texts.join(needed.select("doc_id").distinct(), "doc_id", "left_semi")).join(needed, "doc_id")
     return placed.groupBy("cell", "part").cogroup(sets.groupBy("to_cell", "to_part")).applyInArrow(_linked, "a long, b long")
 
 
@@ -159,11 +167,13 @@ def _likely(table: pa.Table, best: int | None) -> pa.Table:
     """Pairs of a band's members in different groups whose signatures agree well enough; all, or each member's best.
 
     The table has whole blocks: band, one and two name a block, and its rows have
-    `chunk` one or two.
+    `chunk` one or two. A pair that shares several bands comes from the first of
+    them alone, unless only the best are asked for.
     """
     order = table.sort_by([("band", "ascending"), ("one", "ascending"), ("two", "ascending")])
     band, one, two, chunk, ids, groups = (order.column(c).to_numpy() for c in ("band", "one", "two", "chunk", "doc_id", "component"))
-    marks = np.frombuffer(b"".join(order.column("marks").to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+    packed = np.frombuffer(b"".join(order.column("marks").to_pylist()), np.uint8).reshape(-1, SIGNATURE + 4 * BANDS)
+    marks, bands = packed[:, :SIGNATURE], np.ascontiguousarray(packed[:, SIGNATURE:]).view(np.uint32)
     new = (band[1:] != band[:-1]) | (one[1:] != one[:-1]) | (two[1:] != two[:-1])
     pairs = []
     for low, high in zip(np.append(0, np.flatnonzero(new) + 1), np.append(np.flatnonzero(new) + 1, len(band))):
@@ -176,6 +186,9 @@ def _likely(table: pa.Table, best: int | None) -> pa.Table:
             agreement = (marks[others] == marks[x]).sum(axis=1)
             likeliest = np.argsort(-agreement, kind="stable")[:best]
             alike = others[likeliest[agreement[likeliest] >= LEAST_AGREEMENT * SIGNATURE]]
+            if best is None:
+                first_shared = np.argmax(bands[alike] == bands[x], axis=1)
+                alike = alike[bands[x][first_shared] == band[x].astype(np.uint32)]
             pairs.append(np.stack([np.minimum(ids[x], ids[alike]), np.maximum(ids[x], ids[alike])]))
     found = np.unique(np.hstack(pairs), axis=1) if pairs else np.empty((2, 0), np.int64)
     return pa.table({"a": found[0], "b": found[1]})
@@ -212,35 +225,38 @@ def group(docs: DataFrame) -> DataFrame:
     document, linked with all that any of them is similar to. A null doc_id is
     linked with nothing. An empty table gives an empty one.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    signed = signatures(docs).checkpoint()
-    usable = signed.where("set_hash IS NOT NULL AND doc_id IS NOT NULL")
+    signed = stored(signatures(docs))
+    usable = signed.where("set_hash IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "set_hash")
     classes = usable.groupBy("set_hash").agg(F.min("doc_id").alias("first"))
-    same = usable.join(classes, "set_hash").where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    firsts = usable.join(classes, "set_hash").where("doc_id = first").select("doc_id", "bands", "marks")
+    copies = stored(usable.join(classes, "set_hash").where("doc_id <> first").distinct())
+    same = copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    firsts = signed.where("set_hash IS NOT NULL AND doc_id IS NOT NULL").join(copies, ["doc_id", "set_hash"], "left_anti")
     members = firsts.select("doc_id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = members.join(shared, "band").checkpoint()
+    shared = stored(members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"))
+    members = stored(members.join(shared, "band"))
+    some = stored(members.select("doc_id").distinct())
+    texts = stored(docs.select("doc_id", "text").join(some, "doc_id", "left_semi"))
+    marks = stored(firsts.select("doc_id", "marks").join(some, "doc_id", "left_semi"))
 
     company = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
     known = members.join(company, "doc_id")
     centres = known.groupBy("band").agg(F.max(F.struct("company", F.negate("doc_id").alias("id"))).alias("most"))
     stars = members.join(centres, "band").select("doc_id", F.negate("most.id").alias("centre")).where("doc_id <> centre")
-    stars = stars.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct().checkpoint()
-    links = same.unionAll(confirmed(stars, docs)).checkpoint()
-    found = components(links)
+    stars = stored(stars.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct())
+    links = stored(same.unionAll(confirmed(stars, texts)))
+    found = stored(components(links))
 
     tested = stars
-    members, marks = members.select("doc_id", "band"), firsts.select("doc_id", "marks")
+    members = members.select("doc_id", "band")
     for best in (BEST_PARTNERS, None):
         placed = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         pairs = across_groups(placed.withColumn("component", F.coalesce("component", "doc_id")), marks, best)
-        pairs = pairs.join(tested, ["a", "b"], "left_anti").checkpoint()
+        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"))
         tested = tested.unionAll(pairs)
-        more = confirmed(pairs, docs).checkpoint()
+        more = stored(confirmed(pairs, texts))
         if not more.isEmpty():
             links = links.unionAll(more)
-            found = components(links)
+            found = stored(components(links))
 
     result = signed.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")

@@ -22,8 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simsight.llm import blocks
-from simsight.llm.texts import U64, combine, fingerprints, read_table, words
-from simsight.settings import ensure_checkpoint_dir
+from simsight.llm.texts import U64, combine, fingerprints, read_table, stored, words
 
 # Bits per stored entry and probes per entry: about 1 in 300 absent entries seems present.
 ENTRY_BITS = 12
@@ -32,15 +31,15 @@ PROBES = 8
 MOST_BROADCAST_BYTES = 256 << 20
 WEIGHTS = np.array([0.0, 0.01, 0.03, 0.06, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])
 LEVELS = 64
-END = U64(0x656E6462)  # the key of the end of a text, and of what comes before its first word
+END = U64(0x656E6464)  # the key of the end of a text, and of what comes before its first word
 ADDED = 0.1  # added to every word's count
 
 
 class Tokens(NamedTuple):
     """The tokens of some documents, one document after another, each with its end token."""
 
-    keys: np.ndarray  # even
-    pairs: np.ndarray  # odd: each token with the one before; a first token follows an end
+    keys: np.ndarray  # multiples of 4
+    pairs: np.ndarray  # 1 more than multiples of 4: each token with the one before; a first token follows an end
     lengths: np.ndarray
 
 
@@ -50,8 +49,8 @@ def tokens_of(texts: list[str | None]) -> Tokens:
     keys = np.full(lengths.sum(), END)
     is_word = np.ones(len(keys), bool)
     is_word[np.cumsum(lengths) - 1] = False
-    keys[is_word] = fingerprints([w for of_text in found for w in of_text]) & ~U64(1)
-    return Tokens(keys, combine(np.roll(keys, 1), keys) | U64(1), lengths)
+    keys[is_word] = fingerprints([w for of_text in found for w in of_text]) & ~U64(3)
+    return Tokens(keys, combine(np.roll(keys, 1), keys) & ~U64(3) | U64(1), lengths)
 
 
 def level(counts: np.ndarray) -> np.ndarray:
@@ -154,9 +153,8 @@ def count_ngrams(train: DataFrame, segments: int) -> tuple[Model, DataFrame]:
             }
         )
 
-    ensure_checkpoint_dir(train.sparkSession)
     schema = "segment int, tokens long, distinct long, bits binary"
-    counted = blocks.summarise(blocks.survey(train.select("text"), count, segments), np.add, summary, schema).checkpoint()
+    counted = stored(blocks.summarise(blocks.survey(train.select("text"), count, segments), np.add, summary, schema))
     tokens, distinct, size = counted.agg(F.sum("tokens"), F.sum("distinct"), F.sum(F.length("bits"))).first()
     slices = counted.select("segment", "bits")
     whole = None
@@ -165,15 +163,20 @@ def count_ngrams(train: DataFrame, segments: int) -> tuple[Model, DataFrame]:
     return Model(whole, tokens or 0, distinct or 0), slices
 
 
-def pair_levels(dealt: DataFrame, slices: DataFrame, segments: int) -> DataFrame:
-    """Replies that tell each block the levels of its token pairs, looked up where the filter's slices are."""
+# Added to a token's key where its level is meant, not its count.
+LEVEL_OF_TOKEN = U64(2)
+
+
+def levels_told(dealt: DataFrame, slices: DataFrame, segments: int) -> DataFrame:
+    """Replies that tell each block the levels of its tokens and token pairs, looked up where the filter's slices are."""
 
     def ask(table: pa.Table) -> blocks.Keyed:
-        pairs = np.unique(tokens_of(table.column("text").to_pylist()).pairs)
-        return pairs, np.zeros(len(pairs), np.int64)
+        tokens = tokens_of(table.column("text").to_pylist())
+        keys = np.unique(np.concatenate([tokens.keys | LEVEL_OF_TOKEN, tokens.pairs]))
+        return keys, np.zeros(len(keys), np.int64)
 
     def look_up(keys: np.ndarray, rows: pa.Table) -> np.ndarray:
-        return CountFilter(dict(enumerate(rows.column("bits").to_pylist())), 1).levels(keys)
+        return CountFilter(dict(enumerate(rows.column("bits").to_pylist())), 1).levels(keys & ~LEVEL_OF_TOKEN)
 
     return blocks.consult(blocks.ask(dealt, ask, segments), slices, look_up)
 
@@ -189,8 +192,8 @@ def fit_weights(shared: Broadcast[Model], train: DataFrame, told: DataFrame | No
     """The mixture weights, by the level of the word before, under which the training texts are most likely.
 
     Each occurrence is left out of the counts that judge it. These are known by
-    their levels, so it is enough to count the tokens with equal levels. Token
-    levels come from the filter too or, without one, from what the blocks were told.
+    their levels, so it is enough to count the tokens with equal levels. Without a
+    broadcast filter, `told` has what its slices say, which is the same.
     """
 
     def rows(numbers: np.ndarray) -> dict[str, np.ndarray]:
@@ -207,7 +210,7 @@ def fit_weights(shared: Broadcast[Model], train: DataFrame, told: DataFrame | No
 
     def by_replies(table: pa.Table, told: blocks.Keyed) -> pa.Table:
         tokens = tokens_of(table.column("text").to_pylist())
-        return pa.table(rows(by_levels(level(blocks.lookup(told, tokens.keys, 0)), blocks.lookup(told, tokens.pairs, -1))))
+        return pa.table(rows(by_levels(*(blocks.lookup(told, keys, -1) for keys in (tokens.keys | LEVEL_OF_TOKEN, tokens.pairs)))))
 
     schema = "place long, number long"
     found = train.select("text").mapInArrow(by_filter, schema) if told is None else blocks.finish(train, told, by_replies, schema)
@@ -265,8 +268,8 @@ def score(docs: DataFrame, is_training: Column) -> DataFrame:
     replies = blocks.reply(blocks.ask(dealt, ask, segments), np.add, lambda sent, result: result > 0)
     if model.filter:
         weights = fit_weights(shared, flagged.where("trained"))
-    else:  # tokens have even keys and pairs odd ones, so one message can't be taken for the other
-        replies = replies.unionAll(pair_levels(dealt, slices, segments)).checkpoint()
+    else:  # counts, levels of tokens and levels of pairs have different keys
+        replies = stored(replies.unionAll(levels_told(dealt, slices, segments)))
         weights = fit_weights(shared, dealt.where("trained"), replies)
     schema = "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return blocks.finish(dealt, replies, evaluate, schema)

@@ -89,14 +89,18 @@ def best_two_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int
     return bins, places
 
 
+CASE_BY_CONTEXT = {"\u03a3", "\u0130"}
+
+
 def _stem_and_mark(word: str) -> tuple[str, str]:
     """A word of letters in lower case, and the full stop or comma after it; other words stay whole.
 
     The tokenizer separates these marks from letters and ignores case. A capital
-    sigma is left alone, as its lower case depends on where it stands.
+    sigma is left alone, as its lower case depends on where it stands, and so is
+    a capital I with a dot, whose lower case ends in a mark that joins the next one.
     """
     stem, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
-    return (stem.lower(), mark) if stem.isalpha() and "\u03a3" not in stem else (word, "")
+    return (stem.lower(), mark) if stem.isalpha() and not CASE_BY_CONTEXT & set(stem) else (word, "")
 
 
 class WordTokenizer:

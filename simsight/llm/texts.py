@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from simsight.settings import job_path
+
 U64 = np.uint64
 
 
@@ -15,6 +19,25 @@ def read_table(spark: SparkSession, root: str, name: str, *columns: str) -> Data
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").select(*columns)
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows from a new table in the shared folder: they are computed once, survive lost executors, and have a known size.
+
+    What Spark shuffled to compute them is freed at once, not when the session ends.
+    """
+    spark = df.sparkSession
+    path = job_path(spark, "corpus", uuid.uuid4().hex)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def with_text(docs: DataFrame, text: Column, row: str) -> DataFrame:
     """The struct column `row` as columns again, in their order, with the text replaced and n_chars, if there, its length."""
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
