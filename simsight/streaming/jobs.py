@@ -31,7 +31,7 @@ from simsight.functions import (
 from simsight.operators.enrich import ENRICHED_SQL, enrich
 from simsight.operators.kpis import DAILY_KPIS_SQL
 from simsight.plans.keyed import BUCKET, bucket_of
-from simsight.settings import fresh_path
+from simsight.settings import ensure_checkpoint_dir, fresh_path
 from simsight.sources.raw import parse_activations
 from simsight.sources.tables import (
     latest_version,
@@ -52,6 +52,10 @@ def raw_stream(spark: SparkSession, source: str, name: str, max_files: int | Non
     return reader.parquet(f"{source.rstrip('/')}/{name}*.parquet")
 
 
+def ddl(schema: StructType) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
 
@@ -71,95 +75,122 @@ def _start(writer, base: str, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-# ---------------------------------------------------------------- usage dedup
+# ---------------------------------------------------------------- stored sessions and windows
 
 
-def start_usage_dedup(spark: SparkSession, source: str, base: str, trigger: dict | None = None,
-                      lateness: str = "4 days") -> StreamingQuery:
-    """Append the first delivery of each session to `<base>/out`; state for a
-    session is dropped once the watermark passes its event time + lateness."""
-    s = raw_stream(spark, source, "esim_usage").withColumn("_et", as_instant("timestamp"))
-    firsts = s.withWatermark("_et", lateness).dropDuplicatesWithinWatermark(["session_id"]).drop("_et")
-    return _start(firsts.writeStream.format("parquet").outputMode("append"), base, trigger).start(f"{base}/out")
+def _values(df: DataFrame, column: str) -> list:
+    """The distinct values of a calendar column: at most one per week or month."""
+    return [row[0] for row in df.select(column).distinct().collect()]
 
 
-def stream_usage_dedup(spark: SparkSession, root: str) -> DataFrame:
-    base = fresh_path(spark, "streams", "usage_dedup")
-    _run(start_usage_dedup(_stream_session(spark), root, base))
-    return spark.read.schema(schemas.USAGE).parquet(f"{base}/out")
+def store_new_sessions(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
+    """Append the sessions that `store` doesn't hold yet and return them.
 
+    A repeated delivery has the same start, so only the stored weeks that the
+    micro-batch has sessions in are looked at, however late they come. A replayed micro-batch ignores and
+    replaces what it stored before.
+    """
+    spark = batch.sparkSession
+    fresh = batch.dropDuplicates(["session_id"]).withColumn("week", F.to_date(F.date_trunc("week", "timestamp"))).checkpoint()
+    if path_exists(spark, store):
+        seen = read_sessions(spark, store).where(F.col("week").isin(_values(fresh, "week")) & (F.col("_batch") != batch_id))
+        fresh = fresh.join(seen.select("week", "session_id"), ["week", "session_id"], "left_anti").checkpoint()
+    overwrite_partitions(fresh.withColumn("_batch", F.lit(batch_id).cast("bigint")), store, ["week", "_batch"])
+    return fresh
 
-# ---------------------------------------------------------------- hourly usage
+
+def read_sessions(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(f"{ddl(schemas.USAGE)}, week DATE, _batch BIGINT").parquet(store)
+
+
+def publish_windows(fresh: DataFrame, base: str, keys: list[str], lateness: str) -> None:
+    """Bring the published one-hour windows up to date with the changed ones.
+
+    `fresh` has the full measures of the changed windows, and in `latest` their
+    last event time. A window is closed once the stream has reached events more
+    than `lateness` after its end. Closed windows are added to `<base>/closed`, where a late event replaces its
+    own window's row; open ones are kept apart, in `<base>/open`.
+    """
+    spark, opened, closed = fresh.sparkSession, f"{base}/open", f"{base}/closed"
+
+    def replaced(old: DataFrame, new: DataFrame) -> DataFrame:
+        changed = new.select(*(F.col(k).alias(f"_{k}") for k in keys))
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        return old.join(changed, same, "left_anti").unionByName(new)
+
+    known = replaced(read_latest(spark, opened), fresh) if latest_version(spark, opened) else fresh
+    known = known.checkpoint()
+    reached = known.agg(F.max("latest")).first()[0]
+    over = F.col("window_start") + F.expr(f"INTERVAL 1 HOUR + INTERVAL {lateness}") < F.lit(reached)
+    final = known.where(over).withColumn("month", F.trunc("window_start", "month"))
+    months = _values(final, "month")
+    if months:
+        if path_exists(spark, closed):
+            old = spark.read.parquet(closed).where(F.col("month").isin(months))
+            final = replaced(old, final.select(*old.columns)).checkpoint()
+        overwrite_partitions(final, closed, ["month"])
+    write_version(known.where(~over), opened)
+
+
+def read_windows(spark: SparkSession, base: str) -> DataFrame:
+    """All published windows, closed and open."""
+    opened = read_latest(spark, f"{base}/open")
+    if path_exists(spark, f"{base}/closed"):
+        opened = opened.unionByName(spark.read.parquet(f"{base}/closed").drop("month"))
+    return opened.drop("latest")
+
+
+# ---------------------------------------------------------------- usage dedup
 
 
-def _hourly_sink(base: str):
-    store, hourly = f"{base}/hour_customer", f"{base}/hourly"
+def start_usage_dedup(spark: SparkSession, source: str, base: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the first delivery of each session to `<base>/out`, whenever it comes."""
+    ensure_checkpoint_dir(spark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        rows = batch.select(
-            as_wall_clock(F.col("window.start")).alias("window_start"), "customer_id", "sessions", "total_bytes"
-        ).withColumn("day", F.to_date("window_start"))
-        days = rows.select("day").distinct()
-        merged = rows
-        if path_exists(spark, store):
-            old = spark.read.parquet(store).join(days, "day", "left_semi")
-            merged = old.join(rows.select("window_start", "customer_id"), ["window_start", "customer_id"], "left_anti")
-            merged = merged.unionByName(rows.select(*old.columns))
-        merged = merged.checkpoint()
-        overwrite_partitions(merged, store, ["day"])
-        # the touched days are complete in `merged`: recompute their hours and
-        # carry the other hours over from the previous version (one row per hour)
-        fresh = merged.groupBy("window_start").agg(
-            F.sum("sessions").alias("sessions"),
-            F.count(F.lit(1)).alias("active_customers"),
-            F.sum("total_bytes").cast("bigint").alias("total_bytes"),
-        )
-        previous = latest_version(spark, hourly)
-        if previous is not None:
-            kept = spark.read.parquet(previous).join(
-                days, F.to_date(F.col("window_start")) == F.col("day"), "left_anti"
-            )
-            fresh = kept.unionByName(fresh)
-        write_version(fresh, hourly)
+        store_new_sessions(batch, batch_id, f"{base}/out")
+
+    return _start(raw_stream(spark, source, "esim_usage").writeStream.foreachBatch(write), base, trigger).start()
+
+
+def stream_usage_dedup(spark: SparkSession, root: str) -> DataFrame:
+    base = fresh_path(spark, "streams", "usage_dedup")
+    _run(start_usage_dedup(_stream_session(spark), root, base))
+    return read_sessions(spark, f"{base}/out").select(*schemas.USAGE.fieldNames())
 
-    return write
+
+# ---------------------------------------------------------------- hourly usage
 
 
 def start_usage_hourly(spark: SparkSession, source: str, base: str, trigger: dict | None = None,
                        lateness: str = "4 days") -> StreamingQuery:
     """Hourly sessions, active customers and bytes over distinct sessions.
 
-    Sessions are de-duplicated within the watermark, then counted per (hour,
-    customer) in Spark's state store; each micro-batch upserts the changed
-    (hour, customer) rows into a store partitioned by day (rewriting only
-    the touched days) and publishes a new version of the per-hour summary in
-    which only the hours of those days are recomputed.
-    Rows later than the allowed lateness are dropped by the watermark.
+    Each micro-batch stores its new sessions and counts the hours they fall in
+    again, from the stored sessions of those weeks.
     """
-    from simsight.settings import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
-    s = raw_stream(spark, source, "esim_usage").withColumn("_et", as_instant("timestamp"))
-    per_customer = (
-        s.withWatermark("_et", lateness)
-        .dropDuplicatesWithinWatermark(["session_id"])
-        .groupBy(F.window("_et", "1 hour"), "customer_id")
-        .agg(
-            F.count(F.lit(1)).alias("sessions"),
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = store_new_sessions(batch, batch_id, f"{base}/sessions")
+        hour = F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("window_start")
+        stored = read_sessions(batch.sparkSession, f"{base}/sessions").where(F.col("week").isin(_values(new, "week")))
+        changed = stored.withColumn("window_start", hour).join(new.select(hour).distinct(), "window_start", "left_semi")
+        hours = changed.groupBy("window_start").agg(
+            F.count("*").alias("sessions"),
+            F.count_distinct("customer_id").alias("active_customers"),
             F.coalesce(F.sum("bytes_consumed"), F.lit(0)).alias("total_bytes"),
+            F.max("timestamp").alias("latest"),
         )
-    )
-    writer = per_customer.writeStream.outputMode("update").foreachBatch(_hourly_sink(base))
-    return _start(writer, base, trigger).start()
+        publish_windows(hours, base, ["window_start"], lateness)
+
+    return _start(raw_stream(spark, source, "esim_usage").writeStream.foreachBatch(write), base, trigger).start()
 
 
 def stream_usage_hourly(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_path(spark, "streams", "usage_hourly")
     _run(start_usage_hourly(_stream_session(spark), root, base))
-    return read_latest(spark, f"{base}/hourly")
+    return read_windows(spark, base)
 
 
 # ---------------------------------------------------------------- order/attempt pairing
@@ -206,75 +237,53 @@ def stream_order_activation_join(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- failure alerts
 
+SLOTS = "slot TIMESTAMP_NTZ, smdp_host STRING, attempts BIGINT, failures BIGINT, latest TIMESTAMP_NTZ, month DATE, _batch BIGINT"
+
 
-def _alert_sink(base: str, min_attempts: int, threshold_pct: float):
-    store = f"{base}/windows"
+def start_failure_alerts(spark: SparkSession, source: str, base: str, trigger: dict | None = None,
+                         lateness: str = "6 days") -> StreamingQuery:
+    """Attempts and failures per host in one-hour windows that start every 15 minutes.
+
+    Each micro-batch stores what it adds to each quarter of an hour, replacing it when replayed. The
+    windows that these quarters belong to are then summed again, from the
+    stored quarters of their months.
+    """
+    ensure_checkpoint_dir(spark)
+    slots = f"{base}/slots"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        rows = batch.select(
-            as_wall_clock(F.col("window.start")).alias("window_start"),
-            F.trunc(F.to_date(as_wall_clock(F.col("window.start"))), "month").alias("month"),
-            "smdp_host",
-            "attempts",
-            "failures",
+        timed = batch.withColumn("ts", parse_event_time("activation_timestamp")).where("ts IS NOT NULL")
+        added = timed.groupBy(F.window("ts", "15 minutes").start.cast("timestamp_ntz").alias("slot"), smdp_host().alias("smdp_host")).agg(
+            F.count("*").alias("attempts"), F.count_if(is_failed()).alias("failures"), F.max("ts").alias("latest")
         )
-        months = rows.select("month").distinct()
-        merged = rows
-        if path_exists(spark, store):
-            old = spark.read.parquet(store).join(months, "month", "left_semi")
-            keys = rows.select("window_start", "smdp_host")
-            merged = old.join(keys, old["window_start"].eqNullSafe(keys["window_start"])
-                              & old["smdp_host"].eqNullSafe(keys["smdp_host"]), "left_anti")
-            merged = merged.unionByName(rows.select(*old.columns))
-        merged = merged.checkpoint()
-        overwrite_partitions(merged, store, ["month"])
-        # the window store holds one row per (window, host): small, so the
-        # alert table is re-derived from all of it and replaced as one version
-        flagged = (
-            spark.read.parquet(store)
-            .withColumn("failure_pct", percent("failures", "attempts"))
-            .where((F.col("attempts") >= min_attempts) & (F.col("failure_pct") > threshold_pct))
-            .select("window_start", "smdp_host", "attempts", "failures", "failure_pct")
+        added = added.withColumns({"month": F.trunc("slot", "month"), "_batch": F.lit(batch_id).cast("bigint")}).checkpoint()
+        if added.isEmpty():
+            return
+        overwrite_partitions(added, slots, ["month", "_batch"])
+        months = _values(added.select(F.explode(F.array(*(F.trunc(F.col("slot") + F.expr(f"INTERVAL {h} HOUR"), "month") for h in (-1, 0, 1)))).alias("m")), "m")
+        starts = F.explode(F.expr("sequence(slot - INTERVAL 45 MINUTE, slot, INTERVAL 15 MINUTE)")).alias("window_start")
+        stored = batch.sparkSession.read.schema(SLOTS).parquet(slots).where(F.col("month").isin(months))
+        changed = added.select(starts, F.coalesce("smdp_host", F.lit("")).alias("host")).distinct()
+        windows = stored.select(starts, "smdp_host", F.coalesce("smdp_host", F.lit("")).alias("host"), "attempts", "failures", "latest")
+        windows = windows.join(changed, ["window_start", "host"], "left_semi").groupBy("window_start", "smdp_host").agg(
+            F.sum("attempts").alias("attempts"), F.sum("failures").alias("failures"), F.max("latest").alias("latest")
         )
-        write_version(flagged, f"{base}/alerts")
+        publish_windows(windows, base, ["window_start", "smdp_host"], lateness)
 
-    return write
+    return _start(raw_stream(spark, source, "esim_activations").writeStream.foreachBatch(write), base, trigger).start()
 
 
-def start_failure_alerts(
-    spark: SparkSession, source: str, base: str, trigger: dict | None = None,
-    lateness: str = "6 days", min_attempts: int = 10, threshold_pct: float = 30.0,
-) -> StreamingQuery:
-    """Per one-hour window sliding every 15 minutes and per host: attempts and
-    failures; windows with at least `min_attempts` and a failure share above
-    `threshold_pct` are alerts. Window counts live in Spark's state store
-    until the watermark passes; each micro-batch upserts the changed windows
-    and the alert table is replaced by the windows that qualify."""
-    from simsight.settings import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
-    a = (
-        raw_stream(spark, source, "esim_activations")
-        .withColumn("ts", parse_event_time("activation_timestamp"))
-        .where(F.col("ts").isNotNull())
-        .withColumn("_et", as_instant("ts"))
-    )
-    counts = (
-        a.withWatermark("_et", lateness)
-        .groupBy(F.window("_et", "1 hour", "15 minutes"), smdp_host().alias("smdp_host"))
-        .agg(F.count(F.lit(1)).alias("attempts"), F.count_if(is_failed()).alias("failures"))
-    )
-    writer = counts.writeStream.outputMode("update").foreachBatch(_alert_sink(base, min_attempts, threshold_pct))
-    return _start(writer, base, trigger).start()
+def read_failure_alerts(spark: SparkSession, base: str, min_attempts: int = 10, threshold_pct: float = 30.0) -> DataFrame:
+    """The windows with at least `min_attempts` attempts of which more than `threshold_pct` percent failed."""
+    windows = read_windows(spark, base).withColumn("failure_pct", percent("failures", "attempts"))
+    flagged = windows.where((F.col("attempts") >= min_attempts) & (F.col("failure_pct") > threshold_pct))
+    return flagged.select("window_start", "smdp_host", "attempts", "failures", "failure_pct")
 
 
 def stream_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_path(spark, "streams", "failure_alerts")
     _run(start_failure_alerts(_stream_session(spark), root, base))
-    return read_latest(spark, f"{base}/alerts")
+    return read_failure_alerts(spark, base)
 
 
 # ---------------------------------------------------------------- enriched sink and live daily KPIs
@@ -283,10 +292,6 @@ ORDER_COLS = schemas.ORDERS.fieldNames()
 ATTEMPT_COLS = schemas.ACTIVATIONS.fieldNames()
 
 
-def ddl(schema: StructType) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-
-
 def _order_attempt_sink(base: str, buckets: int):
     """foreachBatch body: keep raw order and attempt rows (repeats included)
     in stores partitioned by order_id bucket and micro-batch id, and rebuild
@@ -335,8 +340,6 @@ def _order_attempt_stream(spark: SparkSession, source: str) -> DataFrame:
 def start_enriched_sink(spark: SparkSession, source: str, base: str, trigger: dict | None = None,
                         buckets: int = 64) -> StreamingQuery:
     """Keep `<base>/enriched` equal to the enrichment of everything read so far."""
-    from simsight.settings import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     writer = _order_attempt_stream(spark, source).writeStream.foreachBatch(
         _order_attempt_sink(base, buckets)
@@ -417,8 +420,6 @@ def start_daily_kpis(spark: SparkSession, source: str, base: str, trigger: dict
     RocksDB state store provider at scale). Cost per micro-batch follows the
     orders it changes and the dates they fall on, not the stored history.
     """
-    from simsight.settings import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     o = raw_stream(spark, source, "esim_orders").select(
         "order_id",

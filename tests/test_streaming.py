@@ -12,7 +12,6 @@ from simsight import schemas
 from simsight.operators import kpis
 from simsight.operators.enrich import ENRICHED_SQL
 from simsight.sources.raw import read_raw
-from simsight.sources.tables import read_latest
 from simsight.streaming import jobs
 from tests.compare import assert_same, duck
 
@@ -53,13 +52,13 @@ def run_in_two_steps(spark, folder, scratch_dir, start):
 
 def test_usage_dedup_restart(spark, sf001, scratch_dir):
     base = run_in_two_steps(spark, sf001, scratch_dir, jobs.start_usage_dedup)
-    got = spark.read.parquet(f"{base}/out")
+    got = jobs.read_sessions(spark, f"{base}/out").drop("week", "_batch")
     assert_same(got, duck(sf001), "SELECT DISTINCT * FROM esim_usage")
 
 
 def test_usage_hourly_restart(spark, sf001, scratch_dir):
     base = run_in_two_steps(spark, sf001, scratch_dir, jobs.start_usage_hourly)
-    got = read_latest(spark, f"{base}/hourly")
+    got = jobs.read_windows(spark, base)
     assert_same(got, duck(sf001), jobs.STREAM_USAGE_HOURLY_SQL)
 
 
@@ -70,7 +69,7 @@ def test_order_activation_join_restart(spark, sf001, scratch_dir):
 
 def test_failure_alerts_restart(spark, sf001, scratch_dir):
     base = run_in_two_steps(spark, sf001, scratch_dir, jobs.start_failure_alerts)
-    got = read_latest(spark, f"{base}/alerts")
+    got = jobs.read_failure_alerts(spark, base)
     assert_same(got, duck(sf001), jobs.STREAM_FAILURE_ALERTS_SQL)
 
 
@@ -113,3 +112,31 @@ def test_enriched_sink_starts_with_either_table(spark, sf0001, scratch_dir, firs
             spark.createDataFrame([], schemas.RAW[second]).write.parquet(f"{scratch_dir}/in/{second}-none.parquet")
         jobs.start_enriched_sink(spark, f"{scratch_dir}/in", f"{scratch_dir}/job", buckets=4).awaitTermination()
     assert_same(spark.read.parquet(f"{scratch_dir}/job/enriched").drop("_bucket"), duck(sf0001), ENRICHED_SQL)
+
+
+LATE_JOBS = {
+    "usage_dedup": ("esim_usage", "timestamp", lambda spark, base: jobs.read_sessions(spark, f"{base}/out").drop("week", "_batch")),
+    "usage_hourly": ("esim_usage", "timestamp", jobs.read_windows),
+    "failure_alerts": ("esim_activations", "activation_timestamp", jobs.read_failure_alerts),
+}
+
+
+@pytest.mark.parametrize("name", LATE_JOBS)
+def test_rows_that_come_months_late_count(spark, sf001, scratch_dir, name):
+    """Rows of March come last, in a run of their own, with some rows of December again."""
+    table, time, read = LATE_JOBS[name]
+    rows = read_raw(spark, sf001, table)
+    march = F.coalesce(F.col(time).cast("string").startswith("2025-03"), F.lit(False))
+    again = F.col(time).cast("string").startswith("2025-12-1") if table == "esim_usage" else F.lit(False)
+    start = getattr(jobs, f"start_{name}")
+    published = []
+    for part in (rows.where(~march), rows.where(march | again)):
+        part.write.mode("append").parquet(f"{scratch_dir}/in/{table}.parquet")
+        start(spark, f"{scratch_dir}/in", f"{scratch_dir}/job").awaitTermination()
+        counted = jobs.read_windows if name == "failure_alerts" else read
+        published.append(set(counted(spark, f"{scratch_dir}/job").collect()))
+    assert_same(read(spark, f"{scratch_dir}/job"), duck(sf001), getattr(jobs, f"STREAM_{name.upper()}_SQL"))
+    assert published[1] - published[0]
+    if name != "usage_dedup":
+        closed, opened = spark.read.parquet(f"{scratch_dir}/job/closed"), jobs.read_latest(spark, f"{scratch_dir}/job/open")
+        assert closed.agg(F.max("window_start")).first()[0] < opened.agg(F.min("window_start")).first()[0]
