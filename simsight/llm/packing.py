@@ -131,8 +131,13 @@ def tokenizer_of(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
-    """The pieces of each document: its ids and `end_id`, cut after every `capacity` ids."""
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID, remembered: int = REMEMBERED_WORDS
+) -> DataFrame:
+    """The pieces of each document: its ids and `end_id`, cut after every `capacity` ids.
+
+    A worker that has learnt more than `remembered` words forgets them at the end of its task.
+    """
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,20 +153,25 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 3))]
                 if rows:
                     yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
+        if len(tokenize.seen) > remembered:
+            tokenize.seen.clear()
 
     return docs.select("doc_id", "text").mapInArrow(run, PIECES)
 
 
-def pack(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+def pack(
+    docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID, remembered: int = REMEMBERED_WORDS
+) -> DataFrame:
     """Packs all documents into sequences of at most `capacity` tokens.
 
     Takes doc_id and text; returns one row per piece: doc_id, piece, start,
     length, ids_crc32, sequence_id and offset. A null or empty text is one
     piece that holds only the end id. Repeated rows are packed as often as they
-    come. An empty table gives no rows. Other columns are left out.
+    come. An empty table gives no rows. Other columns are left out. A job that does other work
+    with the same workers can have them remember fewer words between tasks.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    pieces = token_pieces(docs, tokenizer_file, capacity, end_id).checkpoint()
+    pieces = token_pieces(docs, tokenizer_file, capacity, end_id, remembered).checkpoint()
     groups = -(-pieces.count() // GROUP_PIECES) or 1
 
     def run(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:

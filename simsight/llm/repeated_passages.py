@@ -29,6 +29,8 @@ from simsight.llm.texts import U64, combine, fingerprints, read_table, scramble,
 
 WINDOW_WORDS = 13
 ROUNDS = 6
+# Words that go through the rounds together, or one document.
+ROUND_WORDS = 250_000
 LAST_ID = np.iinfo(np.int64).max  # a null doc_id comes after all others
 
 _WORD_AND_SPACE = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
@@ -129,7 +131,15 @@ def windows_of(table: pa.Table, size: int) -> Windows:
 
 
 def _symbols(w: Windows, size: int) -> np.ndarray:
-    return representatives(rounds(w.prints, w.wall), w.starts, size)
+    """Each window's symbol; a few documents at a time, as the rounds of all would need much memory."""
+    walls, names, at = np.flatnonzero(w.wall), [np.empty(0, U64)], 0
+    while at < len(walls) - 1:
+        upto = max(at + 1, int(np.searchsorted(walls, walls[at] + ROUND_WORDS, "right")) - 1)
+        low, high = walls[at], walls[upto]
+        starts = w.starts[slice(*np.searchsorted(w.starts, [low, high]))]
+        names.append(representatives(rounds(w.prints[low : high + 1], w.wall[low : high + 1]), starts - low, size))
+        at = upto
+    return np.concatenate(names)
 
 
 def _ask_symbols(table: pa.Table, size: int) -> blocks.Keyed:
