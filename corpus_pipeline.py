@@ -38,7 +38,7 @@ def no_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Places every document in a training sequence."""
-    return packing.pack(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    return packing.pack(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", remembered=0)
 
 
 STAGES = [
