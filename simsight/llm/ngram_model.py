@@ -13,6 +13,7 @@ before is and is fitted on all training documents, each occurrence judged withou
 
 from __future__ import annotations
 
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -89,12 +90,12 @@ class CountFilter:
             bits[at.astype(np.int64)] = True
         return np.packbits(bits).tobytes()
 
-    def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The level of each key's count; -1 for keys that weren't counted."""
+    def levels(self, keys: np.ndarray, counted: bool = False) -> np.ndarray:
+        """The level of each key's count; -1 for keys that weren't counted, unless all are known to be."""
         keys, at = np.unique(keys, return_inverse=True)  # sorted keys also keep the probes within one slice at a time
-        found = np.full(len(keys), -1, np.int64)
+        found = np.full(len(keys), counted - 1, np.int64)
         open_ = np.arange(len(keys))
-        for number in range(LEVELS):
+        for number in range(counted, LEVELS):
             if not len(open_):
                 break
             owner = ((keys[open_] >> U64(32)) * U64(self.segments) >> U64(32)).astype(np.int64)
@@ -104,11 +105,18 @@ class CountFilter:
         return found[at]
 
     def _has(self, keys: np.ndarray, number: int, owner: np.ndarray) -> np.ndarray:
-        present = np.ones(len(keys), bool)
-        for at in self.probes(keys, number, self.sizes[owner]):
-            at += self.starts[owner]
-            present &= self.bits[at >> U64(3)] >> (U64(7) - (at & U64(7))).astype(np.uint8) & 1 == 1
-        return present
+        """Whether the filter has these entries. Two probes already rule out most of those that it hasn't."""
+        left = np.arange(len(keys))
+        for some in ((0, 2), (2, PROBES)):
+            present = np.ones(len(left), bool)
+            starts = self.starts[owner[left]]
+            for at in islice(self.probes(keys[left], number, self.sizes[owner[left]]), *some):
+                at += starts
+                present &= self.bits[at >> U64(3)] >> (U64(7) - (at & U64(7))).astype(np.uint8) & 1 == 1
+            left = left[present]
+        found = np.zeros(len(keys), bool)
+        found[left] = True
+        return found
 
 
 class Model(NamedTuple):
@@ -205,7 +213,7 @@ def fit_weights(shared: Broadcast[Model], train: DataFrame, told: DataFrame | No
         for batch in batches:
             for part in blocks.slices(batch):
                 tokens = tokens_of(part.column("text").to_pylist())
-                numbers += by_levels(shared.value.filter.levels(tokens.keys), shared.value.filter.levels(tokens.pairs))
+                numbers += by_levels(*(shared.value.filter.levels(keys, counted=True) for keys in (tokens.keys, tokens.pairs)))
         yield pa.RecordBatch.from_pydict(rows(numbers))
 
     def by_replies(table: pa.Table, told: blocks.Keyed) -> pa.Table:
