@@ -6,9 +6,11 @@ import html
 import re
 from typing import NamedTuple
 
+# What stands in a tag after its name. Possessive, and a tag or value that never ends reaches to the end of the page: each character is read about once.
+_REST = r"""(?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+(?:>|\Z)"""
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|svg|iframe)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"""
-    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",
+    rf"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|svg|iframe)\b{_REST}.*?(?:</(?P=raw)\s*>|\Z)"""
+    rf"""|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9-]*+)(?P<attributes>{_REST})|<[!?/][^>]*+(?:>|\Z)""",
     re.S | re.I,
 )
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
@@ -27,6 +29,8 @@ SELF_CLOSING = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()
 )
+# Elements nested deeper than this count as text of the one around them.
+MOST_NESTED = 100
 
 
 class Block(NamedTuple):
@@ -48,10 +52,12 @@ def blocks_of(page: str | None) -> list[Block]:
     """The page's text blocks in order, character references decoded, white space as single spaces.
 
     Scripts, styles, comments and other markup are left out. Elements may be
-    left open or closed in the wrong order.
+    left open or closed in the wrong order. A tag that is never closed takes
+    the rest of the page with it, as in browsers.
     """
     found: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    stack: list[tuple[str, tuple[str, ...]]] = []  # open elements, each with the path that ends in it
+    paths: dict[tuple[str, ...], tuple[str, ...]] = {}  # each path once, however many blocks have it
     pieces: list[str] = []
     linked = links = 0
 
@@ -59,7 +65,7 @@ def blocks_of(page: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            found.append(Block(text, tuple(name for _, names in stack for name in names), min(1.0, linked / len(text))))
+            found.append(Block(text, stack[-1][1] if stack else (), min(1.0, linked / len(text))))
         pieces.clear()
         linked = 0
 
@@ -95,8 +101,9 @@ def blocks_of(page: str | None) -> list[Block]:
         if tag in SELF_CLOSING:
             lists = max((i for i, (t, _) in enumerate(stack) if t in ("ul", "ol", "dl", "table", "select")), default=0)
             pop_to(SELF_CLOSING[tag], lists)
-        if tag not in VOID:
-            stack.append((tag, _names(tag, token["attributes"])))
+        if tag not in VOID and len(stack) < MOST_NESTED:
+            path = (stack[-1][1] if stack else ()) + _names(tag, token["attributes"])
+            stack.append((tag, paths.setdefault(path, path)))
     pieces.append(page[at:])
     close()
     return found

@@ -1,16 +1,19 @@
 """Main text of web pages: a recurrent network labels every text block with the whole page in view.
 
 A page is a sequence of text blocks. Each block becomes a vector of the tags,
-classes and ids around it, its words, and a few measures; all names are hashed.
-A bidirectional LSTM reads the sequence both ways and gives each block its
-chance of being article text. The network is trained on pages that are put
-together here from common page parts, whose labels are thus known.
+classes and ids around it, its words, and a few measures, such as the share of
+the page's text in the same element; all names are hashed. A bidirectional LSTM
+reads the sequence both ways and gives each block its chance of being article
+text. The network is trained on pages that are put together here from common
+page parts, whose labels are thus known. Two thirds of them have missing, unknown or
+misleading class names, so text, links and neighbours count as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from typing import TypeVar
 from zlib import crc32
 
 import numpy as np
@@ -21,10 +24,12 @@ from pyspark.sql import functions as F
 from simsight.llm.html_blocks import Block, blocks_of
 from simsight.llm.texts import U64, fingerprints, read_table
 
-PATH_SIZE, WORD_SIZE, MEASURES = 128, 32, 5
+T = TypeVar("T")
+
+PATH_SIZE, WORD_SIZE, MEASURES = 512, 128, 9
 INPUTS = PATH_SIZE + WORD_SIZE + MEASURES
 HIDDEN = 24
-TRAINING_PAGES, EPOCHS, BATCH = 1_200, 6, 40
+TRAINING_PAGES, EPOCHS, BATCH = 5_000, 5, 40
 SEED = 11
 # Blocks that one step of labelling holds, padding included.
 BATCH_BLOCKS = 20_000
@@ -34,22 +39,57 @@ BATCH_BLOCKS = 20_000
 def _path_vector(path: tuple[str, ...]) -> np.ndarray:
     out = np.zeros(PATH_SIZE, np.float32)
     for name in path:
-        out[crc32(name.encode()) % PATH_SIZE] = 1
+        number = crc32(name.encode())
+        out[[number % PATH_SIZE, number // PATH_SIZE % PATH_SIZE]] = 1  # two places, as an unknown name may share one with a known name
+    return out
+
+
+def _holders(path: tuple[str, ...]) -> list[tuple[str, ...]]:
+    """The paths of the four elements around the innermost one, nearest first."""
+    starts = [i for i, name in enumerate(path) if name[0] != "."]
+    return [path[:at] for at in starts[:-5:-1]]
+
+
+def _shares(found: list[Block]) -> np.ndarray:
+    """For each block, the shares of the page's unlinked text in the element around it and in the next one out, and whether the block before has the same."""
+    own: dict[tuple[str, ...], float] = {}
+    for b in found:
+        own[b.path] = own.get(b.path, 0) + len(b.text) * (1 - b.linked)
+    holders = {path: _holders(path) for path in own}
+    within: dict[tuple[str, ...], float] = {}
+    for path, size in own.items():
+        for holder in holders[path]:
+            within[holder] = within.get(holder, 0) + size
+    total = sum(own.values()) or 1
+    shares = {path: [within[h] / total for h in (of_path + [()] * 2)[:2] if h in within] for path, of_path in holders.items()}
+    out = np.ones((len(found), 3), np.float32)
+    before = None
+    for row, b in zip(out, found):
+        row[: len(shares[b.path])] = shares[b.path]
+        holder = holders[b.path][:1]
+        row[2] = holder == before
+        before = holder
     return out
 
 
 def vectors(found: list[Block]) -> np.ndarray:
     """One input vector for each block."""
-    words = [b.text.lower().encode().split() for b in found]
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    buckets = (fingerprints([w for of_block in words for w in of_block]) % U64(WORD_SIZE)).astype(np.int64)
-    counts = np.bincount(np.repeat(np.arange(len(found)), lengths) * WORD_SIZE + buckets, minlength=len(found) * WORD_SIZE)
-    measures = [
-        (np.log1p(n) / 5, b.linked, min(1.0, 10 * sum(map(b.text.count, ".,;!?")) / len(b.text)), b.text[-1] in ".!?", n < 4)
-        for b, n in zip(found, lengths)
-    ]
-    shares = counts.reshape(len(found), WORD_SIZE) / np.maximum(lengths, 1)[:, None]
-    return np.hstack([np.stack([_path_vector(b.path) for b in found]), shares, np.array(measures)]).astype(np.float32)
+    out = np.zeros((len(found), INPUTS), np.float32)
+    out[:, -3:] = _shares(found)
+    for start in range(0, len(found), BATCH_BLOCKS):
+        part = found[start : start + BATCH_BLOCKS]
+        words = [b.text.lower().encode().split() for b in part]
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        buckets = (fingerprints([w.strip(b".,;:!?()") for of_block in words for w in of_block]) % U64(WORD_SIZE)).astype(np.int64)
+        counts = np.bincount(np.repeat(np.arange(len(part)), lengths) * WORD_SIZE + buckets, minlength=len(part) * WORD_SIZE)
+        rows = out[start : start + len(part)]
+        rows[:, :PATH_SIZE] = [_path_vector(b.path) for b in part]
+        rows[:, PATH_SIZE : PATH_SIZE + WORD_SIZE] = np.sqrt(counts.reshape(len(part), WORD_SIZE) / np.maximum(lengths, 1)[:, None])
+        rows[:, PATH_SIZE + WORD_SIZE : -3] = [
+            (np.log1p(n) / 5, b.linked, min(1.0, 10 * sum(map(b.text.count, ".,;!?")) / len(b.text)), b.text[-1] in ".!?", n < 4, (start + i) / len(found))
+            for i, (b, n) in enumerate(zip(part, lengths))
+        ]
+    return out
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -155,9 +195,15 @@ div.ads/p div.advert/p div.advertisement div.sponsored/p div.promo/p div.banner/
 div.notice div.consent/p div.alert div.popup/p div.modal/p div.newsletter/p form/p form/div form form/fieldset/p form.search/div div.subscribe/p div.login/form/p
 section.comments/p section.comments/div section#comments/article.comment/p div.comments/div.comment/p div#comments/ul/li/p ol.comments/li/p div.comment/p
 div.comments/p article.comment/p div.discussion/p div.replies/p div.related/ul/li/a section.related/p div.recommended/a div.share/a ul.social/li/a div.breadcrumb/a
-div.breadcrumbs/a div.pagination/a div.tags/a div.hidden/p""".split()
+div.breadcrumbs/a td/a td/a div/a div.pagination/a div.tags/a div.hidden/p""".split()
 OTHER_WORDS = """home about contact login register menu search cookies cookie privacy policy terms copyright rights reserved subscribe newsletter share
-advertisement sponsored comment comments reply related read more sign up accept""".split()
+advertisement sponsored comment comments reply related read more sign up accept consent settings your experience site website email inbox free offer buy now
+account password follow us help faq shop cart all categories tags previous next page""".split()
+COMMON_WORDS = "the of and to in is that it was for on with as at by from this are be have we our you not or an they which".split()
+MADE_WORDS = 50_000
+DISCUSSION_WORDS = ("comments", "comment", "replies", "discussion")
+# Elements that say what they hold, where a page doesn't use plain ones.
+TELLING = frozenset("article main nav header footer aside section form".split())
 
 
 def _names_of(part: str) -> tuple[str, ...]:
@@ -169,40 +215,92 @@ def _names_of(part: str) -> tuple[str, ...]:
     return tuple(names)
 
 
+KNOWN_NAMES = sorted({name for part in [*ARTICLE_HOLDERS, *OTHER_PARTS] for name in _names_of(part) if name[0] == "."})
+
+
+@lru_cache(1)
+def _vocabulary() -> list[str]:
+    """Words of random letters, then the common and the other ones."""
+    rng = np.random.default_rng(SEED)
+    rows = rng.integers(97, 123, (MADE_WORDS, 12)).astype(np.uint8)
+    return [row[:size].tobytes().decode() for row, size in zip(rows, rng.integers(2, 12, MADE_WORDS))] + COMMON_WORDS + OTHER_WORDS
+
+
 def training_page(rng: np.random.Generator) -> tuple[list[Block], list[int]]:
     """The blocks of a made page and their labels (1: main text). Words are random letters, mostly."""
 
-    def text(least: int, most: int, of_other: bool = False) -> str:
+    def pick(options: Sequence[T]) -> T:
+        return options[rng.integers(len(options))]
+
+    naming = pick(["known"] * 4 + ["none"] * 2 + ["unknown"] * 3 + ["misleading"] * 3)
+    plain = naming != "known" and rng.random() < 0.6
+    renamed: dict[str, str] = {}
+    vocabulary = _vocabulary()
+
+    def letters(n: int) -> list[str]:
+        return [vocabulary[i] for i in rng.integers(0, MADE_WORDS, n).tolist()]
+
+    def shown(path: tuple[str, ...]) -> tuple[str, ...]:
+        """The path as this page names its elements."""
+        if naming == "known":
+            return path
+        for name in path:
+            if name[0] == "." and name not in renamed:
+                renamed[name] = "" if naming == "none" else "." + letters(1)[0] if naming == "unknown" else pick(KNOWN_NAMES)
+        return tuple(filter(None, (renamed[n] if n[0] == "." else "div" if plain and n in TELLING else n for n in path)))
+
+    common = rng.random() * 0.5
+
+    def text(least: int, most: int, of_other: float = 0.0) -> str:
         n = int(np.exp(rng.uniform(np.log(least), np.log(most + 1))))
-        letters = rng.integers(97, 123, (n, 12)).astype(np.uint8)
-        words = [row[:size].tobytes().decode() for row, size in zip(letters, rng.integers(2, 12, n))]
-        if of_other and rng.random() < 0.5:
-            words[rng.integers(n)] = str(rng.choice(OTHER_WORDS))
-        ends = rng.random(n) < 0.12
-        return " ".join(w + "." * bool(e) for w, e in zip(words, ends)).capitalize() + "." * (n > 4)
+        kinds, picks = rng.random(n), rng.integers(0, 1 << 30, n)
+        at = np.where(kinds > 1 - common, MADE_WORDS + picks % len(COMMON_WORDS), picks % MADE_WORDS)
+        at = np.where(kinds < of_other, MADE_WORDS + len(COMMON_WORDS) + picks % len(OTHER_WORDS), at)
+        ends = np.where(rng.random(n) < 0.12, ". ", " ").tolist()
+        return "".join(vocabulary[i] + end for i, end in zip(at.tolist(), ends)).strip(". ").capitalize() + "." * (n > 4)
+
+    def discussion(outer: tuple[str, ...], part: tuple[str, ...]) -> list[Block]:
+        """A heading, then comments with their writers and a link to answer."""
+        inner = outer + part[:-1]
+        found = [Block(f"{rng.integers(1, 90)} {pick(DISCUSSION_WORDS)}".title(), inner + ("h3",), 0.0)]
+        for _ in range(rng.integers(1, 6)):
+            found.append(Block(f"{letters(1)[0].title()} {rng.integers(1, 20)} {pick(['hours', 'days', 'minutes'])} ago", inner + ("div",), float(rng.random() < 0.3)))
+            found.append(Block(text(2, 60), outer + part, 0.0))
+            if rng.random() < 0.6:
+                found.append(Block("Reply", inner + ("div",), 1.0))
+        return found
 
     def other(outer: tuple[str, ...]) -> list[Block]:
-        part = str(rng.choice(OTHER_PARTS))
+        part = pick(OTHER_PARTS)
+        names = tuple(n for n in _names_of(part) if n != "a")
+        if any(word in part for word in DISCUSSION_WORDS) and (naming != "known" or rng.random() < 0.5):
+            return discussion(outer, names)
         links = part.endswith("/a")
-        path = outer + tuple(n for n in _names_of(part) if n != "a")
-        return [Block(text(1, 5 if links else 60, True), path, float(links)) for _ in range(rng.integers(1, 9 if "li" in path or links else 4))]
+        told = pick([0.0, 0.1, 0.4]) if naming == "known" else 0.4
+        return [Block(text(1, 5 if links else 60 if naming == "known" else 30, told), outer + names, float(links)) for _ in range(rng.integers(1, 9 if "li" in names or links else 4))]
 
-    outer = ("html", "body")
+    on_all = [pick(KNOWN_NAMES) for _ in range(pick([0, 0, 0, 1, 2, 4]))]  # names of the whole page tell nothing of a block
+    outer = ("html", "body", *on_all, *pick([(), (), (), ("div",), ("div",), ("div", "div"), ("table", "tr", "td")]))
     blocks = [Block(text(2, 12), ("html", "head", "title"), 0.0)] if rng.random() < 0.9 else []
     labels = [0] * len(blocks)
 
     def add(new: list[Block], label: int) -> None:
-        blocks.extend(new)
+        blocks.extend(b._replace(path=shown(b.path)) for b in new)
         labels.extend([label] * len(new))
 
     for _ in range(rng.integers(0, 5)):
         add(other(outer), 0)
-    inner = outer + _names_of(str(rng.choice(ARTICLE_HOLDERS)))
-    for _ in range(rng.integers(1, 16)):
-        part = _names_of(str(rng.choice(ARTICLE_PARTS)))
+    inner = outer + _names_of(pick(ARTICLE_HOLDERS)) + ("div",) * pick([0, 0, 1, 2])
+    paragraphs = rng.integers(1 if naming == "known" else 3, pick([16] * 15 + [150]))
+    longest = pick([5, 120, 120, 120]) if naming == "known" else 120
+    if rng.random() < 0.7:
+        add([Block(text(1, 12), inner + (pick(["h1", "h1", "h2"]),), 0.0)], 1)
+    for at in range(paragraphs):
+        part = _names_of(pick(ARTICLE_PARTS)) if naming == "known" or at % 2 else ("p",) if rng.random() < 0.8 else ("div",)
         heading = part[-1] in ("h1", "h2", "h3")
-        add([Block(text(1, 12 if heading else 120), inner + part, float(rng.random() < 0.1) * rng.random())], 1)
-        if rng.random() < 0.12:
+        least = 1 if naming == "known" or part[-1] != "p" else 6
+        add([Block(text(least, min(12, longest) if heading else longest, pick([0, 0, 0, 0.04, 0.4] if naming == "known" else [0, 0, 0, 0.04])), inner + part, float(rng.random() < 0.2) * rng.random() * 0.6)], 1)
+        if rng.random() < (0.12 if naming == "known" else 0.04):
             add(other(inner), 0)
     for _ in range(rng.integers(0, 5)):
         add(other(outer if rng.random() < 0.8 else inner), 0)
@@ -225,11 +323,12 @@ def trained_labeller(pages: int = TRAINING_PAGES, epochs: int = EPOCHS) -> Label
         for at in rng.permutation(len(batches)):
             (x, lengths), (labels, _) = (padded([d[i] for d in batches[at]]) for i in (0, 1))
             step += 1
+            rate = 0.01 * (1.02 - step / (epochs * len(batches)))
             for i, g in enumerate(Labeller(weights).gradients(x, lengths, labels)):
                 mean[i] = 0.9 * mean[i] + 0.1 * g
                 square[i] = 0.999 * square[i] + 0.001 * g * g
                 change = mean[i] / (1 - 0.9**step) / (np.sqrt(square[i] / (1 - 0.999**step)) + 1e-8)
-                weights[i] = (weights[i] - 0.01 * change).astype(np.float32)
+                weights[i] = (weights[i] - rate * change).astype(np.float32)
     return Labeller(weights)
 
 
