@@ -8,9 +8,10 @@ Groups of copies can be large, so a band doesn't pair all its members: each is
 first compared with the member that has most company in all its bands, as the
 original of many copies has. Further links inside a group would change nothing.
 So only bands whose members are then still in different groups compare their
-members' signatures across these groups, in blocks, and pass on the pairs that
-could be similar enough: at first each member's best ones, which joins most
-groups, and then all pairs that are left.
+members across these groups, in blocks: signatures first, and the full sets of
+those that could be similar enough. A block knows which groups its links have
+joined, and passes on one link for each. So however many members are nearly
+similar enough, no more rows come out than groups went in.
 
 Texts travel only once, and only those of documents that share a band.
 Intermediate tables are stored, so that Spark knows their sizes and brings a
@@ -41,8 +42,6 @@ CHUNK = 4096
 LEAST_AGREEMENT = 0.62
 # Members of one band that are compared with as many others at once.
 BLOCK_MEMBERS = 1_000
-# How many of its likeliest partners in a block each member is compared with at first.
-BEST_PARTNERS = 3
 # How many pairs are confirmed at once.
 CELL_PAIRS = 2_000
 
@@ -163,42 +162,91 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return placed.groupBy("cell", "part").cogroup(sets.groupBy("to_cell", "to_part")).applyInArrow(_linked, "a long, b long")
 
 
-def _likely(table: pa.Table, best: int | None) -> pa.Table:
-    """Pairs of a band's members in different groups whose signatures agree well enough; all, or each member's best.
-
-    The table has whole blocks: band, one and two name a block, and its rows have
-    `chunk` one or two. A pair that shares several bands comes from the first of
-    them alone, unless only the best are asked for.
+class SetTable:
+    """The sets of several documents, for comparing one document with many at once; a repeated doc_id has several sets."""
+
+    def __init__(self, doc_ids: list[int], packed: list[bytes]):
+        sets = [(doc_id, np.frombuffer(of_doc, U64)) for doc_id, of_doc in set(zip(doc_ids, packed)) if of_doc]
+        distinct, places = np.unique(np.concatenate([s for _, s in sets] or [np.empty(0, U64)]), return_inverse=True)
+        self.sets_of = defaultdict(list)
+        for (doc_id, _), of_doc in zip(sets, np.split(places, np.cumsum([len(s) for _, s in sets])[:-1])):
+            self.sets_of[doc_id].append(of_doc)
+        self.held = np.zeros(len(distinct), np.uint8)
+
+    def similar(self, one: int, others: list[int]) -> np.ndarray:
+        """Which of the other documents are linked with the one."""
+        owners, sets = zip(*((i, s) for i, other in enumerate(others) for s in self.sets_of[other]))
+        sizes, owners = np.array([len(s) for s in sets]), np.array(owners)
+        starts, places = np.cumsum(sizes) - sizes, np.concatenate(sets)
+        linked = np.zeros(len(others), bool)
+        for mine in self.sets_of[one]:
+            self.held[mine] = 1
+            common = np.add.reduceat(self.held[places], starts, dtype=np.int64)
+            self.held[mine] = 0
+            linked[owners[100 * common >= LEAST_PERCENT * (len(mine) + sizes - common)]] = True
+        return linked
+
+
+class BandMembers:
+    """Members of whole blocks, whose pairs are compared by their marks.
+
+    band, one and two name a block, and its rows have `chunk` one or two. A pair
+    that shares several bands is compared in the first of them alone.
     """
-    order = table.sort_by([("band", "ascending"), ("one", "ascending"), ("two", "ascending")])
-    band, one, two, chunk, ids, groups = (order.column(c).to_numpy() for c in ("band", "one", "two", "chunk", "doc_id", "component"))
-    packed = np.frombuffer(b"".join(order.column("marks").to_pylist()), np.uint8).reshape(-1, SIGNATURE + 4 * BANDS)
-    marks, bands = packed[:, :SIGNATURE], np.ascontiguousarray(packed[:, SIGNATURE:]).view(np.uint32)
-    new = (band[1:] != band[:-1]) | (one[1:] != one[:-1]) | (two[1:] != two[:-1])
-    pairs = []
-    for low, high in zip(np.append(0, np.flatnonzero(new) + 1), np.append(np.flatnonzero(new) + 1, len(band))):
-        rows = np.arange(low, high)
-        first, second = rows[chunk[low:high] == one[low]], rows[chunk[low:high] == two[low]]
-        for x in first:
-            others = second[groups[second] != groups[x]]
-            if one[low] == two[low]:
-                others = others[others > x]
-            agreement = (marks[others] == marks[x]).sum(axis=1)
-            likeliest = np.argsort(-agreement, kind="stable")[:best]
-            alike = others[likeliest[agreement[likeliest] >= LEAST_AGREEMENT * SIGNATURE]]
-            if best is None:
+
+    def __init__(self, members: pa.Table):
+        self.rows = members.sort_by([("band", "ascending"), ("one", "ascending"), ("two", "ascending")])
+        self.groups = np.unique(self.rows.column("component").to_numpy(), return_inverse=True)[1]
+
+    def likely_partners(self) -> Iterator[tuple[int, np.ndarray]]:
+        """A row and those that could be similar enough to it, of other groups as they are at that time."""
+        band, one, two, chunk = (self.rows.column(c).to_numpy() for c in ("band", "one", "two", "chunk"))
+        packed = np.frombuffer(b"".join(self.rows.column("marks").to_pylist()), np.uint8).reshape(-1, SIGNATURE + 4 * BANDS)
+        marks, bands = packed[:, :SIGNATURE], np.ascontiguousarray(packed[:, SIGNATURE:]).view(np.uint32)
+        new = np.flatnonzero((band[1:] != band[:-1]) | (one[1:] != one[:-1]) | (two[1:] != two[:-1])) + 1
+        for rows in np.split(np.arange(len(band)), new) if len(band) else []:
+            low = rows[0]
+            first, second = rows[chunk[rows] == one[low]], rows[chunk[rows] == two[low]]
+            for x in first:
+                others = second[self.groups[second] != self.groups[x]]
+                if one[low] == two[low]:
+                    others = others[others > x]
+                alike = others[(marks[others] == marks[x]).sum(axis=1) >= LEAST_AGREEMENT * SIGNATURE]
                 first_shared = np.argmax(bands[alike] == bands[x], axis=1)
                 alike = alike[bands[x][first_shared] == band[x].astype(np.uint32)]
-            pairs.append(np.stack([np.minimum(ids[x], ids[alike]), np.maximum(ids[x], ids[alike])]))
-    found = np.unique(np.hstack(pairs), axis=1) if pairs else np.empty((2, 0), np.int64)
-    return pa.table({"a": found[0], "b": found[1]})
-
-
-def across_groups(members: DataFrame, marks: DataFrame, best: int | None) -> DataFrame:
-    """Pairs (a, b) of likely similar documents that share a band but not a component.
-
-    Takes band, doc_id and component, and the marks of each doc_id. Large bands are cut into chunks, and
-    each pair of chunks is a block; small blocks share a task.
+                if len(alike):
+                    yield x, alike
+
+
+def _with_likely_partners(members: pa.Table) -> pa.Table:
+    """The members whose full sets must be compared with another's."""
+    found = BandMembers(members)
+    needed = np.zeros(members.num_rows, bool)
+    for x, alike in found.likely_partners():
+        needed[x] = needed[alike] = True
+    return found.rows.filter(pa.array(needed))
+
+
+def _joining_links(members: pa.Table, sets: pa.Table) -> pa.Table:
+    """Links that join the groups of band members; none between members that are already in one group."""
+    found = BandMembers(members)
+    ids, groups = found.rows.column("doc_id").to_pylist(), found.groups
+    table = SetTable(sets.column("doc_id").to_pylist(), sets.column("shingles").to_pylist())
+    links = []
+    for x, alike in found.likely_partners():
+        for y in alike[table.similar(ids[x], [ids[y] for y in alike])]:
+            if groups[y] != groups[x]:
+                links.append(sorted((ids[x], ids[y])))
+                groups[groups == groups[y]] = groups[x]
+    return pa.table({end: pa.array([link[i] for link in links], pa.int64()) for i, end in enumerate("ab")})
+
+
+def links_across_groups(members: DataFrame, marks: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) that join all components between which documents that share a band are similar enough.
+
+    Takes band, doc_id and component, and the marks and texts of each doc_id. Large bands are cut into chunks,
+    and each pair of chunks is a block; small blocks share a task. It gets the sets of those documents alone whose
+    marks are like another's, each once.
     """
     size = F.count("*")
     bands = members.groupBy("band").agg(
@@ -213,7 +261,11 @@ def across_groups(members: DataFrame, marks: DataFrame, best: int | None) -> Dat
     )
     blocks = mixed.withColumns({"one": F.least("chunk", "other"), "two": F.greatest("chunk", "other")})
     blocks = blocks.withColumn("task", F.pmod(F.xxhash64("band", "one", "two"), F.lit(tasks)))
-    return blocks.groupBy("task").applyInArrow(lambda table: _likely(table, best), "a long, b long").distinct()
+    blocks = blocks.select("task", "band", "one", "two", "chunk", "doc_id", "component", "marks")
+    likely = stored(blocks.groupBy("task").applyInArrow(_with_likely_partners, blocks.schema))
+    needed = stored(likely.select(F.col("task").alias("to_task"), "doc_id").distinct())
+    sets = shingle_sets(texts.join(needed.select("doc_id").distinct(), "doc_id", "left_semi")).join(needed, "doc_id")
+    return likely.groupBy("task").cogroup(sets.groupBy("to_task")).applyInArrow(_joining_links, "a long, b long")
 
 
 def group(docs: DataFrame) -> DataFrame:
@@ -246,17 +298,10 @@ def group(docs: DataFrame) -> DataFrame:
     links = stored(same.unionAll(confirmed(stars, texts)))
     found = stored(components(links))
 
-    tested = stars
-    members = members.select("doc_id", "band")
-    for best in (BEST_PARTNERS, None):
-        placed = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        pairs = across_groups(placed.withColumn("component", F.coalesce("component", "doc_id")), marks, best)
-        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"))
-        tested = tested.unionAll(pairs)
-        more = stored(confirmed(pairs, texts))
-        if not more.isEmpty():
-            links = links.unionAll(more)
-            found = stored(components(links))
+    placed = members.select("doc_id", "band").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    more = stored(links_across_groups(placed.withColumn("component", F.coalesce("component", "doc_id")), marks, texts))
+    if not more.isEmpty():
+        found = stored(components(links.unionAll(more)))
 
     result = signed.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
