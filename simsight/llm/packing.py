@@ -29,6 +29,10 @@ END_ID = 1
 GROUP_PIECES = 100_000
 # Words whose ids are remembered between batches; beyond that the memory starts anew.
 REMEMBERED_WORDS = 1_000_000
+# Words of letters that are tokenised as one text.
+JOINED_WORDS = 200
+# What the last token of each word ends in.
+WORD_END = "</w>"
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -109,6 +113,29 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.seen: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_last[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remembers the ids of new words.
+
+        Words of letters go through the tokenizer many at a time, which is cheaper; their last tokens tell where
+        each ends. Where these aren't as many as the words, each word is tokenised on its own, as all others are.
+        """
+        letters, alone = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]
+        parts = [letters[at : at + JOINED_WORDS] for at in range(0, len(letters), JOINED_WORDS)]
+        for part, ids in zip(parts, self._encode([" ".join(part) for part in parts])):
+            ends = (4 * (np.flatnonzero(self.is_last[ids]) + 1)).tolist()
+            if len(ends) == len(part):
+                packed = ids.tobytes()
+                self.seen.update((w, packed[start:end]) for w, start, end in zip(part, [0, *ends], ends))
+            else:
+                alone += part
+        self.seen.update((w, ids.tobytes()) for w, ids in zip(alone, self._encode(alone)))
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
@@ -118,8 +145,7 @@ class WordTokenizer:
         new = [w for w in set().union(*words) if w not in self.seen]
         parts = [_stem_and_mark(w) for w in new]
         unseen = [p for p in {p for pair in parts for p in pair} if p not in self.seen]
-        encoded = self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
-        self.seen.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(unseen, encoded))
+        self._learn(unseen)
         self.seen.update((w, self.seen[stem] + self.seen[mark]) for w, (stem, mark) in zip(new, parts))
         return [b"".join(map(self.seen.__getitem__, of_text)) for of_text in words]
 
