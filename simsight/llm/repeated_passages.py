@@ -105,29 +105,36 @@ def representatives(levels: list[Symbols], window_starts: np.ndarray, size: int)
 
 
 class Windows(NamedTuple):
-    """A block's documents as words, and all windows of them."""
+    """A block's documents as fingerprints of their words, and all windows of them.
 
-    words: list[list[bytes]]
+    The words themselves aren't kept, as they take many times the memory of the texts.
+    """
+
+    lengths: np.ndarray  # words of each document
     prints: np.ndarray
     wall: np.ndarray
     starts: np.ndarray
-    keys: np.ndarray
     ids: np.ndarray  # doc_id of each window
 
 
 def windows_of(table: pa.Table, size: int) -> Windows:
-    texts = [words(text) for text in table.column("text").to_pylist()]
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    wall = np.zeros(lengths.sum() + len(texts) + 1, bool)
+    of_texts = [fingerprints(words(text.as_py())) for text in table.column("text")]
+    lengths = np.fromiter(map(len, of_texts), np.int64, len(of_texts))
+    wall = np.zeros(lengths.sum() + len(of_texts) + 1, bool)
     firsts = np.cumsum(lengths + 1) - lengths
     wall[firsts - 1] = wall[-1] = True
     prints = np.zeros(len(wall), U64)
-    prints[~wall] = fingerprints([w for of_text in texts for w in of_text])
+    for first, of_text in zip(firsts, of_texts):
+        prints[first : first + len(of_text)] = of_text
     counts = np.maximum(lengths - size + 1, 0)
     starts = np.repeat(firsts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
     ids = table.column("doc_id").fill_null(LAST_ID).to_numpy()
-    keys = sliding(prints, size)
-    return Windows(texts, prints, wall, starts, keys[starts] if len(starts) else keys[:0], np.repeat(ids, counts))
+    return Windows(lengths, prints, wall, starts, np.repeat(ids, counts))
+
+
+def _keys(w: Windows, size: int) -> np.ndarray:
+    """Each window's fingerprint."""
+    return sliding(w.prints, size)[w.starts] if len(w.starts) else np.empty(0, U64)
 
 
 def _symbols(w: Windows, size: int) -> np.ndarray:
@@ -154,25 +161,26 @@ def _ask_windows(table: pa.Table, shared: blocks.Keyed, size: int) -> blocks.Key
     """The windows whose symbol several documents share, with the least doc_id here."""
     w = windows_of(table, size)
     check = blocks.lookup(shared, _symbols(w, size), 0) > 1
-    return blocks.distinct(w.keys[check], w.ids[check], np.minimum)
+    return blocks.distinct(_keys(w, size)[check], w.ids[check], np.minimum)
 
 
 def _covered(table: pa.Table, earlier: blocks.Keyed, size: int) -> tuple[Windows, list[np.ndarray]]:
     """For each document, which of its words a repeated window covers."""
     w = windows_of(table, size)
-    here = blocks.distinct(w.keys, w.ids, np.minimum)
-    first = np.minimum(blocks.lookup(here, w.keys, LAST_ID), blocks.lookup(earlier, w.keys, LAST_ID))
+    keys = _keys(w, size)
+    first = blocks.lookup(blocks.distinct(keys, w.ids, np.minimum), keys, LAST_ID)
+    first = np.minimum(first, blocks.lookup(earlier, keys, LAST_ID))
     repeated = w.starts[first < w.ids]
     change = np.bincount(repeated, minlength=len(w.wall)) - np.bincount(repeated + size, minlength=len(w.wall))[: len(w.wall)]
     return w, np.split((np.cumsum(change) > 0)[1:], np.flatnonzero(w.wall)[1:])[:-1]
 
 
-def _rest(text: str | None, of_text: list[bytes], covered: np.ndarray, keep_spacing: bool) -> bytes | None:
+def _rest(text: str | None, covered: np.ndarray, keep_spacing: bool) -> bytes | None:
     """What stays of one text."""
     if text is None or keep_spacing and not covered.any():
         return text if text is None else text.encode()
     if not keep_spacing:
-        return b" ".join(compress(of_text, ~covered))
+        return b" ".join(compress(words(text), ~covered))
     raw = text.encode()
     margin = raw[: len(raw) - len(raw.lstrip())]
     return margin + b"".join(compress(_WORD_AND_SPACE.findall(raw), ~covered))
@@ -199,13 +207,13 @@ def without_repeats(docs: DataFrame, size: int = WINDOW_WORDS, keep_spacing: boo
 
     def remove(table: pa.Table, told: blocks.Keyed) -> pa.Table:
         w, covered = _covered(table, told, size)
-        texts = table.column("text").to_pylist()
+        rest = (_rest(text.as_py(), gone, keep_spacing) for text, gone in zip(table.column("text"), covered))
         return pa.table(
             {
                 "doc_id": table.column("doc_id"),
-                "n_words": pa.array(map(len, w.words), pa.int64()),
+                "n_words": pa.array(w.lengths, pa.int64()),
                 "n_removed": pa.array([int(c.sum()) for c in covered], pa.int64()),
-                "kept_text": pa.array([_rest(*x, keep_spacing) for x in zip(texts, w.words, covered)], pa.string()),
+                "kept_text": pa.array(rest, pa.string()),
                 **{name: table.column(name) for name in also},
             }
         )
@@ -216,7 +224,8 @@ def without_repeats(docs: DataFrame, size: int = WINDOW_WORDS, keep_spacing: boo
 
 def shortened(docs: DataFrame) -> DataFrame:
     """The rows with all their columns, `text` without what repeats an earlier document."""
-    rest = without_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")), WINDOW_WORDS, True, "row")
+    row = F.struct("*").withField("text", F.lit(None).cast("string"))  # the text goes along once, as a column
+    rest = without_repeats(docs.select("doc_id", "text", row.alias("row")), WINDOW_WORDS, True, "row")
     return with_text(rest, F.col("kept_text"), "row")
 
 
