@@ -32,6 +32,8 @@ PROBES = 8
 MOST_BROADCAST_BYTES = 256 << 20
 WEIGHTS = np.array([0.0, 0.01, 0.03, 0.06, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])
 LEVELS = 64
+# Keys looked up at once: few enough for what is worked on to stay in the processor's cache.
+LOOKED_UP = 1 << 15
 END = U64(0x656E6464)  # the key of the end of a text, and of what comes before its first word
 ADDED = 0.1  # added to every word's count
 
@@ -90,27 +92,32 @@ class CountFilter:
             bits[at.astype(np.int64)] = True
         return np.packbits(bits).tobytes()
 
-    def levels(self, keys: np.ndarray, counted: bool = False) -> np.ndarray:
-        """The level of each key's count; -1 for keys that weren't counted, unless all are known to be."""
+    def levels(self, keys: np.ndarray, counted: np.ndarray | bool = False) -> np.ndarray:
+        """The level of each key's count; -1 for keys that weren't counted.
+
+        `counted` says which of the keys stand for an occurrence that was counted. A
+        count is at least the number of these, so the filter is only asked for higher levels.
+        """
         keys, at = np.unique(keys, return_inverse=True)  # sorted keys also keep the probes within one slice at a time
-        found = np.full(len(keys), counted - 1, np.int64)
-        open_ = np.arange(len(keys))
-        for number in range(counted, LEVELS):
-            if not len(open_):
-                break
-            owner = ((keys[open_] >> U64(32)) * U64(self.segments) >> U64(32)).astype(np.int64)
-            present = self._has(keys[open_], number, owner)
-            open_ = open_[present]
-            found[open_] = number
+        least = np.bincount(at, np.broadcast_to(counted, at.shape), len(keys))
+        found = np.where(least > 0, level(least), -1).astype(np.int64)
+        for start in range(0, len(keys), LOOKED_UP):
+            some, reached = keys[start : start + LOOKED_UP], found[start : start + LOOKED_UP]
+            owner = ((some >> U64(32)) * U64(self.segments) >> U64(32)).astype(np.int64)
+            open_ = np.arange(len(some))
+            while len(open_):
+                open_ = open_[self._has(some[open_], reached[open_] + 1, owner[open_])]
+                reached[open_] += 1
+                open_ = open_[reached[open_] < LEVELS - 1]
         return found[at]
 
-    def _has(self, keys: np.ndarray, number: int, owner: np.ndarray) -> np.ndarray:
+    def _has(self, keys: np.ndarray, numbers: np.ndarray, owner: np.ndarray) -> np.ndarray:
         """Whether the filter has these entries. Two probes already rule out most of those that it hasn't."""
         left = np.arange(len(keys))
         for some in ((0, 2), (2, PROBES)):
             present = np.ones(len(left), bool)
             starts = self.starts[owner[left]]
-            for at in islice(self.probes(keys[left], number, self.sizes[owner[left]]), *some):
+            for at in islice(self.probes(keys[left], numbers[left], self.sizes[owner[left]]), *some):
                 at += starts
                 present &= self.bits[at >> U64(3)] >> (U64(7) - (at & U64(7))).astype(np.uint8) & 1 == 1
             left = left[present]
@@ -130,13 +137,13 @@ class Model(NamedTuple):
         """Each token's probability by its own count."""
         return (counts + ADDED) / (self.tokens + ADDED * (self.distinct + 1))
 
-    def following(self, tokens: Tokens, counts: np.ndarray, told: blocks.Keyed) -> tuple[np.ndarray, np.ndarray]:
+    def following(self, tokens: Tokens, counts: np.ndarray, counted: np.ndarray, told: blocks.Keyed) -> tuple[np.ndarray, np.ndarray]:
         """Each token's share among what followed the word before, and the level of that word's count.
 
-        Without a filter, `told` has the levels of the pairs.
+        `counted` says which tokens are of training texts. Without a filter, `told` has the levels of the pairs.
         """
         before = np.roll(counts, 1)
-        levels = self.filter.levels(tokens.pairs) if self.filter else blocks.lookup(told, tokens.pairs, -1)
+        levels = self.filter.levels(tokens.pairs, counted) if self.filter else blocks.lookup(told, tokens.pairs, -1)
         pairs = np.minimum(np.where(levels >= 0, np.exp2(levels), 0), np.minimum(before, counts))
         return pairs / np.maximum(before, 1), level(before)
 
@@ -147,7 +154,7 @@ def count_ngrams(train: DataFrame, segments: int) -> tuple[Model, DataFrame]:
     def count(batch: pa.RecordBatch) -> blocks.Keyed:
         tokens = tokens_of(batch.column("text").to_pylist())
         keys = np.concatenate([tokens.keys, tokens.pairs])
-        return blocks.distinct(keys, np.ones(len(keys), np.int64), np.add)
+        return np.unique(keys, return_counts=True)
 
     def summary(segment: int, keyed: blocks.Keyed) -> pa.Table:
         keys, counts = keyed
@@ -258,7 +265,7 @@ def score(docs: DataFrame, is_training: Column) -> DataFrame:
         tokens = tokens_of(table.column("text").to_pylist())
         counts = blocks.lookup(told, tokens.keys, 0)
         alone = model.alone(counts)
-        share, before = model.following(tokens, counts, told)
+        share, before = model.following(tokens, counts, np.repeat(table.column("trained").to_numpy(), tokens.lengths), told)
         weight = weights[before]
         first = np.cumsum(tokens.lengths) - tokens.lengths
         return pa.table(
@@ -280,7 +287,9 @@ def score(docs: DataFrame, is_training: Column) -> DataFrame:
         replies = stored(replies.unionAll(levels_told(dealt, slices, segments)))
         weights = fit_weights(shared, dealt.where("trained"), replies)
     schema = "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.finish(dealt, replies, evaluate, schema)
+    scores = stored(blocks.finish(dealt, replies, evaluate, schema))
+    shared.destroy()  # or the filter would stay in memory, here and on all workers
+    return scores
 
 
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
