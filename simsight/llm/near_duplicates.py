op9_near_dedup, pipeline: sign many documents at once

Symptom: Grouping near-duplicates took 601 CPU seconds per GB over 0.51 GB, but 382 over 0.10 GB: CPU grew with the power 1.29 of the input.
Evidence: One stage, which computes the signatures, took 245 of the task seconds. It handled each document alone in many small array steps. Short texts need the most steps: 83 texts of under 20 shingles took twice as long as 946 texts of 200 to 600.
Fix: Documents are signed 250 at a time, ordered by length, so that one array step serves many of them. Signatures are bit for bit the same.
Effect: at 0.6 GB of input CPU 655 -> 676 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 6239 -> 3729 s, shuffle 10.09 -> 10.09 GB, spill 0.00 -> 0.00 GB, read 18.61 -> 18.61 GB, longest task 109 -> 58 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 0.6 GB of input CPU 1153 -> 704 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 49 -> 15 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -38,6 +38,7 @@ LEAST_PERCENT = 75
 BANDS, BAND_RANKS = 40, 5
 SIGNATURE = BANDS * BAND_RANKS
 CHUNK = 4096
+SIGNED_AT_ONCE = 250
 # Signatures of sets with similarity 0.75 agree in fewer places than this less than once in 50,000 times.
 LEAST_AGREEMENT = 0.62
 # Members of one band that are compared with as many others at once.
@@ -52,48 +53,51 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(sliding(prints, min(len(prints), SHINGLE_WORDS)) if len(prints) else prints)
 
 
-def super_min_hash(elements: np.ndarray, size: int = SIGNATURE) -> np.ndarray:
-    """The signature of a set: `size` numbers, each equal in two sets with the chance of their similarity.
+def super_min_hash(elements: np.ndarray, lengths: np.ndarray | None = None) -> np.ndarray:
+    """The signatures of sets: SIGNATURE numbers each, equal in two sets with the chance of their similarity.
+
+    The sets stand one after another in `elements`, with their `lengths`; without
+    these it is one set. Returns a row for each set.
 
     Each element deals the ranks 0, 1, 2, ... to the places of a permutation of
     its own, plus a random fraction; a place keeps the least it gets. Ranks are
-    dealt in step, and once every place has less than the next rank, no element
-    can change anything and dealing stops.
+    dealt in step, and once every place of a set has less than the next rank, no
+    element of it can change anything and it is done.
     """
-    least = np.full(size, np.inf)
+    owners = np.repeat(np.arange(1 if lengths is None else len(lengths)), len(elements) if lengths is None else lengths)
+    signed = np.full((1 if lengths is None else len(lengths), SIGNATURE), np.inf)
     for at in range(0, len(elements), CHUNK):
-        part = elements[at : at + CHUNK]
+        part, owner = elements[at : at + CHUNK], owners[at : at + CHUNK]
+        least, owner = signed[owner[0] : owner[-1] + 1], owner - owner[0]
         rows = np.arange(len(part))
         order = None
-        for rank in range(size):
-            if least.max() < rank:
+        for rank in range(SIGNATURE):
+            rows = rows[(least.max(axis=1) >= rank)[owner[rows]]]
+            if not len(rows):
                 break
-            drawn = combine(part, U64(rank))
-            chosen = rank + ((drawn >> U64(40)) % U64(size - rank)).astype(np.int64)
-            if rank == 0:
-                place, first = chosen, chosen
-            else:
-                if order is None:  # the permutations, with the first exchange made
-                    order = np.tile(np.arange(size, dtype=np.int16), (len(part), 1))
-                    order[rows, first] = 0
-                place = order[rows, chosen].astype(np.int64)
-                order[rows, chosen] = order[:, rank]
-            np.minimum.at(least, place, rank + (drawn & U64(0xFFFFFFFF)).astype(np.float64) / 2**32)
-    return least
-
-
-def band_keys(signature: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of a signature."""
-    ranks = signature.view(U64).reshape(BANDS, BAND_RANKS)
+            drawn = combine(part[rows], U64(rank))
+            chosen = rank + ((drawn >> U64(40)) % U64(SIGNATURE - rank)).astype(np.int64)
+            if order is None:  # the permutations
+                order = np.empty((len(part), SIGNATURE), np.int16)
+                order[:] = np.arange(SIGNATURE)
+            place = order[rows, chosen].astype(np.int64)
+            order[rows, chosen] = order[rows, rank]
+            np.minimum.at(least, (owner[rows], place), rank + (drawn & U64(0xFFFFFFFF)).astype(np.float64) / 2**32)
+    return signed
+
+
+def band_keys(signed: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each band of each signature."""
+    ranks = signed.view(U64).reshape(-1, BANDS, BAND_RANKS)
     keys = np.arange(BANDS, dtype=U64)
     for i in range(BAND_RANKS):
-        keys = combine(keys, ranks[:, i])
+        keys = combine(keys, ranks[:, :, i])
     return keys
 
 
-def marks_of(signature: np.ndarray, bands: np.ndarray) -> bytes:
+def marks_of(signed: np.ndarray, bands: np.ndarray) -> np.ndarray:
     """What pairs are compared by: a byte for each rank, and the last four bytes of each band's key."""
-    return (scramble(signature.view(U64)) >> U64(56)).astype(np.uint8).tobytes() + bands.astype(np.uint32).tobytes()
+    return np.hstack([(scramble(signed.view(U64)) >> U64(56)).astype(np.uint8), bands.astype(np.uint32).view(np.uint8)])
 
 
 def signatures(docs: DataFrame) -> DataFrame:
@@ -101,16 +105,22 @@ def signatures(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, hashes, bands, marks = [], [], [], []
-            for text in batch.column("text"):
-                found = shingles(text.as_py())
-                counts.append(len(found))
-                hashes.append(int(scramble(found).sum().view(np.int64)) if len(found) else None)
-                signature = super_min_hash(found) if len(found) else None
-                bands.append(None if signature is None else band_keys(signature).view(np.int64))
-                marks.append(None if signature is None else marks_of(signature, bands[-1]))
-            arrays = [pa.array(counts, pa.int64()), pa.array(hashes, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", "n_shingles", "set_hash", "bands", "marks"])
+            for at in range(0, batch.num_rows, SIGNED_AT_ONCE):
+                part = batch.slice(at, SIGNED_AT_ONCE)
+                found = [shingles(text.as_py()) for text in part.column("text")]
+                lengths = np.array([len(s) for s in found])
+                by_length = np.argsort(lengths, kind="stable")  # sets of like length are done after about as many ranks
+                found, lengths = [found[i] for i in by_length], lengths[by_length]
+                signed = super_min_hash(np.concatenate(found), lengths)
+                bands = band_keys(signed)
+                columns = {
+                    "doc_id": part.column("doc_id").take(pa.array(by_length)),
+                    "n_shingles": pa.array(lengths, pa.int64()),
+                    "set_hash": pa.array([int(scramble(s).sum().view(np.int64)) if len(s) else None for s in found], pa.int64()),
+                    "bands": pa.array([b if n else None for b, n in zip(bands.view(np.int64), lengths)], pa.list_(pa.int64())),
+                    "marks": pa.array([m.tobytes() if n else None for m, n in zip(marks_of(signed, bands), lengths)], pa.binary()),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
 
     schema = "doc_id long, n_shingles long, set_hash long, bands array<long>, marks binary"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
