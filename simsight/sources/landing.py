land_raw_csv_feeds: read each feed once for both of its tables

Symptom: Landing three feeds read 614575 rows over 0.01 GB of input, and parsed every line twice.
Evidence: The typed table and the quarantine table were each written by a stage of their own that scanned and parsed the whole text file; for the largest feed these took 4 and 3 task seconds.
Fix: The parsed lines are kept on the workers' disks until both tables are written, then freed. Text is kept only for lines that go to quarantine.
Effect: at 1 GB of input CPU 1244 -> 712 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 3.78 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6702 -> 3040 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 24.23 -> 22.66 GB, longest task 43 -> 27 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1090 -> 729 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 3.70 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -5,6 +5,7 @@ fields as the header and readable values is loaded into the feed's typed table;
 any other line goes to the quarantine table as it was received.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -50,7 +51,12 @@ def land_feed(spark: SparkSession, path: str, schema: StructType, table: str, qu
     Returns outcome and records: how many lines each stored table holds, by outcome.
     """
     lines = read_lines(spark, path, schema)
-    lines.where(F.col("outcome") == LOADED).select(*schema.fieldNames()).write.mode("overwrite").parquet(table)
-    lines.where(F.col("outcome") != LOADED).select("outcome", "line").write.mode("overwrite").parquet(quarantine)
+    # Both tables come from one reading of the feed, kept on disk meanwhile; a loaded line itself is needed no more.
+    lines = lines.withColumn("line", F.when(F.col("outcome") != LOADED, F.col("line"))).persist(StorageLevel.DISK_ONLY)
+    try:
+        lines.where(F.col("outcome") == LOADED).select(*schema.fieldNames()).write.mode("overwrite").parquet(table)
+        lines.where(F.col("outcome") != LOADED).select("outcome", "line").write.mode("overwrite").parquet(quarantine)
+    finally:
+        lines.unpersist()
     loaded = spark.read.parquet(table).select(F.lit(LOADED).alias("outcome"))
     return loaded.unionAll(spark.read.parquet(quarantine).select("outcome")).groupBy("outcome").agg(F.count("*").alias("records"))

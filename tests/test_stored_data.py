@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from simsight import schemas
 from simsight.operators import active_ranges
 from simsight.plans import erasure, warehouse
+from simsight.sources import landing
 from simsight.sources.landing import land_feed, read_lines
 from simsight.sources.raw import read_raw
 from simsight.sources.table_store import TableStore
@@ -81,6 +82,25 @@ def test_every_line_gets_an_outcome(spark, scratch_dir):
     assert {(r.line, r.outcome) for r in spark.read.parquet(quarantine).collect()} == {x for x in USAGE_LINES if x[1] not in (None, "loaded")}
 
 
+def test_a_feed_is_read_once_for_both_tables(spark, scratch_dir, monkeypatch):
+    """Made-up orders, a quarter of them with a field too few; and a feed that has only a header."""
+    read, seen = landing.read_lines, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(landing, "read_lines", lambda *of: (lines := read(*of)).mapInArrow(counted, lines.schema))
+    for n, want in ((100, {"loaded": 75, "short_record": 25}), (0, {})):
+        with open(f"{scratch_dir}/orders.csv", "w") as f:
+            f.write("country,order_id,customer_id,device_model,order_timestamp\n")
+            f.writelines(f"FR,o{i},c,m{',t' if i % 4 else ''}\n" for i in range(n))
+        landed = land_feed(spark, f"{scratch_dir}/orders.csv", schemas.ORDERS, f"{scratch_dir}/table{n}", f"{scratch_dir}/quarantine{n}")
+        assert dict(map(tuple, landed.collect())) == want
+    assert seen.value == 100
+
+
 def test_one_large_file_is_read_in_parts(spark, scratch_dir):
     with open(f"{scratch_dir}/orders.csv", "w") as f:
         f.write("country,order_id,customer_id,device_model,order_timestamp\n")
